@@ -21,10 +21,17 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def in_year(date_col: Column | str, year: int) -> Column:
+def year_start(year: int | Column) -> Column:
+    """January 1 of ``year`` (a Python int or a Column, such as a scalar subquery)."""
+    if isinstance(year, Column):
+        return F.make_date(year, F.lit(1), F.lit(1))
+    return F.lit(dt.date(year, 1, 1))
+
+
+def in_year(date_col: Column | str, year: int | Column) -> Column:
     """``year(date) = year`` written as a half-open range so Parquet can prune it."""
     d = col(date_col)
-    return (d >= F.lit(dt.date(year, 1, 1))) & (d < F.lit(dt.date(year + 1, 1, 1)))
+    return (d >= year_start(year)) & (d < year_start(year + 1))
 
 
 def in_years(date_col: Column | str, first: int, last: int) -> Column:

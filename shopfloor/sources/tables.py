@@ -235,6 +235,14 @@ class Tables:
         """Products that appear as a parent in the bill of materials."""
         return self.bom_rows.select(F.col("parent_id").alias("product_id")).distinct()
 
+    def last_date(self) -> Column:
+        """The latest invoice date, as a scalar subquery."""
+        return self.raw("invoices").select(F.max("invoice_date")).scalar()
+
+    def last_year(self) -> Column:
+        """The data's last year: the year of the latest invoice date."""
+        return self.raw("invoices").select(F.year(F.max("invoice_date"))).scalar()
+
     def fixed(self, name: str) -> DataFrame:
         """A fixed-size dimension table, marked for broadcast."""
         if name not in FIXED_TABLES:
