@@ -1 +1 @@
-"""Roll-ups over the reporting tree and the bill of materials, stock positions and commissions."""
+"""Hierarchy, bill-of-materials and stock-position jobs computed for every key in one plan."""
