@@ -1 +1 @@
-"""Business rules: audits returning one row per violation, and validation logs."""
+"""Business rules: batch checks returning violations, and logs of invoices and customer changes."""

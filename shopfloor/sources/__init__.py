@@ -2,6 +2,7 @@
 
 from shopfloor.sources.tables import (
     CODE_COLUMNS,
+    CUSTOMER_STATE,
     FIXED_TABLES,
     INVOICE_KEY,
     SCHEMAS,
@@ -15,6 +16,7 @@ from shopfloor.sources.tables import (
 
 __all__ = [
     "CODE_COLUMNS",
+    "CUSTOMER_STATE",
     "FIXED_TABLES",
     "INVOICE_KEY",
     "SCHEMAS",
