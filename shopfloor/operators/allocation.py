@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.operators.ranking import numbered
+
 STOCK = T.DecimalType(22, 2)
 
 
@@ -59,20 +61,37 @@ def least_loaded(
     item_order: Sequence[Column],
     candidate_id: str,
     load: str,
+    capacity: int | None = None,
 ) -> DataFrame:
     """Assign items to candidates of the same ``group``, least loaded first.
 
     ``items`` has ``group`` plus its own columns and is handled in
     ``item_order``; ``candidates`` has (group, candidate_id, load).  Each item
     goes to the candidate whose current load (initial load plus items already
-    given) is smallest, ties to the lowest candidate id.  Returns ``items``
-    with ``candidate_id`` added (null when the group has no candidate).
+    given) is smallest, ties to the lowest candidate id.  With ``capacity`` a
+    candidate never goes above it and items left over get no candidate.
+    Returns ``items`` with ``candidate_id`` added (null when the group has no
+    candidate with room).
+
+    The k-th item takes the k-th smallest (level, candidate) slot, where a
+    candidate offers levels load + 1, load + 2, ...  Levels above
+    max(load) + ceil(items / candidates) are never needed, so the slots
+    generated stay linear in the number of items.
     """
     ranked = items.withColumn("_k", F.row_number().over(Window.partitionBy(group).orderBy(*item_order)))
     need = ranked.groupBy(group).agg(F.max("_k").alias("_need"))
+    shape = candidates.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_cands"), F.max(load).alias("_top")
+    )
+    top = F.col("_top") + F.ceil(F.col("_need") / F.col("_cands"))
+    if capacity is not None:
+        top = F.least(top, F.lit(capacity))
     slots = (
         candidates.join(need, group, "inner")
-        .withColumn("_slot", F.explode(F.sequence(F.col(load) + 1, F.col(load) + F.col("_need"))))
+        .join(shape, group, "inner")
+        .withColumn("_hi", top.cast("int"))
+        .filter(F.col("_hi") > F.col(load))
+        .withColumn("_slot", F.explode(F.sequence((F.col(load) + 1).cast("int"), F.col("_hi"))))
         .withColumn(
             "_k",
             F.row_number().over(Window.partitionBy(group).orderBy(F.col("_slot"), F.col(candidate_id))),
@@ -81,3 +100,33 @@ def least_loaded(
         .select(group, "_k", candidate_id)
     )
     return ranked.join(slots, [group, "_k"], "left").drop("_k")
+
+
+def least_loaded_overall(
+    items: DataFrame,
+    candidates: DataFrame,
+    item_order: Sequence[Column],
+    candidate_id: str,
+    load: str,
+    capacity: int | None = None,
+) -> DataFrame:
+    """``least_loaded`` with one pool of candidates shared by all items.
+
+    Items and slots are numbered with range partitioning instead of a single
+    window, so a large batch of items is never sorted in one task.
+    """
+    n_items = items.select(F.count(F.lit(1))).scalar()
+    n_cands = candidates.select(F.count(F.lit(1))).scalar()
+    top_load = candidates.select(F.max(load)).scalar()
+    top = top_load + F.ceil(n_items / n_cands)
+    if capacity is not None:
+        top = F.least(top, F.lit(capacity))
+    ranked = numbered(items, item_order, "_k")
+    slots = (
+        candidates.withColumn("_hi", top.cast("int"))
+        .filter(F.col("_hi") > F.col(load))
+        .withColumn("_slot", F.explode(F.sequence((F.col(load) + 1).cast("int"), F.col("_hi"))))
+        .select(candidate_id, "_slot")
+    )
+    slots = numbered(slots, [F.col("_slot"), F.col(candidate_id)], "_k").filter(F.col("_k") <= n_items)
+    return ranked.join(slots.select("_k", candidate_id), "_k", "left").drop("_k")

@@ -94,3 +94,22 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = "row_number") -
         name, (F.col("_offset") + F.col("_local")).cast("int")
     )
     return out.drop("_mid", "_part", "_local", "_offset")
+
+
+def numbered_within(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "row_number"
+) -> DataFrame:
+    """Row numbers 1, 2, ... restarting in every group of ``by``, without a
+    per-group window.
+
+    Rows are numbered globally in (by, order) order with range partitioning,
+    and each group's first number is subtracted; a group holding a third of
+    all rows is therefore spread over many tasks instead of sorted in one.
+    ``order`` must break every tie inside a group.
+    """
+    keys = [F.col(c) for c in by]
+    glob = numbered(df, [*keys, *order], "_g")
+    firsts = glob.groupBy(*by).agg(F.min("_g").alias("_g0"))
+    return glob.join(firsts, list(by)).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop(
+        "_g", "_g0"
+    )

@@ -1 +1 @@
-"""Bulk corrections: each returns the new state of the table it changes."""
+"""Bulk corrections: jobs returning the new state of a table, never changing their input."""

@@ -15,6 +15,7 @@ which reduces each day to a subtotal before windowing.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from shopfloor.functions import key_text, month_index
 from shopfloor.operators.hierarchy import reachable_pairs, reporting_edges, rolled_prices, subordinates
 from shopfloor.operators.running import running_total
 from shopfloor.sources import INVOICE_KEY, Tables, table_operator
+from shopfloor.sources.snapshots import publish
 
 VIOLATIONS = T.StructType(
     [
@@ -353,21 +355,8 @@ def audit_business_rules(m: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, [rule(m) for rule in BATCH_RULES])
 
 
-def publish_violations(violations_df: DataFrame, path: str, snapshot: str) -> None:
-    """Write the violations of one snapshot under ``path``, partitioned by snapshot.
-
-    Only the partition of ``snapshot`` is overwritten, so a rerun replaces that
-    snapshot's violations and leaves the others in place.
-    """
-    spark = violations_df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            violations_df.withColumn("snapshot", F.lit(snapshot))
-            .write.mode("overwrite")
-            .partitionBy("snapshot")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def publish_violations(violations_df: DataFrame, root: str, snapshot: str) -> str:
+    """Publish the violations of one data snapshot as a new version under
+    ``root/snapshot=<snapshot>``; readers take the newest version, so a rerun
+    replaces that snapshot's violations without touching the others."""
+    return publish(violations_df, os.path.join(root, f"snapshot={snapshot}"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.sources import CUSTOMER_STATE, INVOICE_KEY, Tables, revenue_of, table_operator
+from shopfloor.sources.snapshots import publish
 
 AUDIT_COLUMNS = [
     "statement_id",
@@ -151,6 +152,6 @@ def coupon_eligibility(m: Tables, categories: tuple[str, ...] = ("0001", "0002")
     )
 
 
-def write_coupons(coupons: DataFrame, path: str) -> None:
-    """Write the coupons table at ``path``, replacing the previous one."""
-    coupons.write.mode("overwrite").parquet(path)
+def write_coupons(coupons: DataFrame, root: str) -> str:
+    """Publish the coupons table as a new version under ``root`` (readers take the newest)."""
+    return publish(coupons, root)
