@@ -46,7 +46,7 @@ def publish(
     spark = df.sparkSession
     key = f"{time.time_ns():020d}" if version is None else f"{int(version):020d}"
     if version is not None:
-        for existing in _complete_versions(spark, root):
+        for existing in complete_versions(spark, root):
             if _key(os.path.basename(existing)) == key:
                 return existing
     path = os.path.join(root, _name(key))
@@ -63,7 +63,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _complete_versions(spark: SparkSession, root: str) -> list[str]:
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -77,7 +77,7 @@ def _complete_versions(spark: SparkSession, root: str) -> list[str]:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version under ``root``, or None."""
-    versions = _complete_versions(spark, root)
+    versions = complete_versions(spark, root)
     if not versions:
         return None
     return max(versions, key=lambda v: _key(os.path.basename(v)))
