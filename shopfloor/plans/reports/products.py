@@ -302,10 +302,11 @@ def top_family_by_year(m: Tables) -> DataFrame:
     """Each year's top family by revenue with its categories, leading product,
     invoices, top buyer and share of the year's revenue."""
     s = m.sales.withColumn("year", F.year("invoice_date"))
-    year_rev = s.groupBy("year").agg(revenue_of().alias("year_revenue"))
     fam = m.products.select("product_id", "family_id")
     per_prod = s.groupBy("year", "product_id").agg(revenue_of().alias("revenue")).join(fam, "product_id")
     per_fam = per_prod.groupBy("year", "family_id").agg(F.sum("revenue").alias("revenue"))
+    # Lines of products missing from the catalogue are left out, of the year's total too.
+    year_rev = per_fam.groupBy("year").agg(F.sum("revenue").alias("year_revenue"))
     best = winner(per_fam, ["year"], "family_id", "revenue").join(per_fam, ["year", "family_id"])
     top_prod = winner(
         per_prod.join(best.select("year", "family_id"), ["year", "family_id"], "left_semi"),
