@@ -38,6 +38,9 @@ VIOLATIONS = T.StructType(
     ]
 )
 
+# How the price-drift bounds are stated in its violations.
+PRICE_DRIFT_ALLOWED = "0 to {monthly} above last month's mean, at most {yearly} above the mean 12 months back"
+
 # Finer and finer levels used to order invoices inside a customer-month.
 INVOICE_ORDER_LEVELS = [["invoice_date"], ["invoice_type", "branch"], ["invoice_number"]]
 
@@ -121,7 +124,8 @@ def rule_boss_tenure_and_span(
         .filter((F.col("tenure") < years) | (F.col("subs") > F.lit(share) * staff))
     )
     observed = F.concat(F.lit("tenure="), F.col("tenure").cast("string"), F.lit(" subordinates="), F.col("subs").cast("string"))
-    allowed = F.concat(F.lit(f"tenure>={years} subordinates<="), (F.lit(share) * staff).cast("string"))
+    span_limit = (F.lit(share).cast("decimal(10,4)") * staff).cast("decimal(20,2)")
+    allowed = F.concat(F.lit(f"tenure>={years} subordinates<="), span_limit.cast("string"))
     return violations(bad, "rule_boss_tenure_and_span", ["employee_id"], observed, allowed)
 
 
@@ -174,7 +178,7 @@ def rule_monthly_credit(m: Tables) -> DataFrame:
     limits = m.customers.select("customer_id", "credit_limit")
     bad = (
         running.join(limits, "customer_id", "left")
-        .withColumn("_limit", F.coalesce("credit_limit", F.lit(0)))
+        .withColumn("_limit", F.coalesce("credit_limit", F.lit(0)).cast("decimal(12,2)"))
         .filter(F.col("_billed") > F.col("_limit"))
     )
     return violations(bad, "rule_monthly_credit", INVOICE_KEY, F.col("_billed"), F.col("_limit"))
@@ -274,14 +278,9 @@ def rule_price_drift(m: Tables, monthly: float = 0.05, yearly: float = 0.5) -> D
         .join(m12, ["product_id", "_month"], "left")
         .filter(monthly_bad | yearly_bad)
         .groupBy(*INVOICE_KEY, "product_id")
-        .agg(F.min("unit_price").alias("_p"), F.first("_m1").alias("_m1"), F.first("_m12").alias("_m12"))
-    )
-    allowed = F.concat(
-        F.lit("month mean "),
-        F.coalesce(F.col("_m1").cast("decimal(16,2)").cast("string"), F.lit("none")),
-        F.lit(", year-ago mean "),
-        F.coalesce(F.col("_m12").cast("decimal(16,2)").cast("string"), F.lit("none")),
+        .agg(F.min("unit_price").alias("_p"))
     )
+    allowed = F.lit(PRICE_DRIFT_ALLOWED.format(monthly=monthly, yearly=yearly))
     return violations(bad, "rule_price_drift", [*INVOICE_KEY, "product_id"], F.col("_p"), allowed)
 
 

@@ -73,16 +73,30 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+def _groups(rows):
+    """Rows grouped by their non-float values, each group sorted by its floats."""
+    out: dict = {}
+    for r in rows:
+        exact = tuple(None if isinstance(x, float) else x for x in r)
+        out.setdefault(repr(exact), []).append(r)
+    for k in out:
+        out[k].sort(key=lambda r: tuple(x for x in r if isinstance(x, float)))
+    return out
+
+
 def assert_same(spark_df, con, sql: str) -> int:
-    """Same column names and the same multiset of rows (numbers within 1e-9 relative)."""
+    """Same column names and the same multiset of rows (floats within 1e-9 relative)."""
     s_cols, s_rows = rows_of_spark(spark_df)
     d_cols, d_rows = rows_of_sql(con, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    s_sorted, d_sorted = sorted(s_rows, key=_key), sorted(d_rows, key=_key)
-    if len(s_sorted) != len(d_sorted) or not all(_same_row(a, b) for a, b in zip(s_sorted, d_sorted)):
-        only_s = [r for r in s_sorted if not any(_same_row(r, x) for x in d_sorted)][:5]
-        only_d = [r for r in d_sorted if not any(_same_row(r, x) for x in s_sorted)][:5]
+    s_groups, d_groups = _groups(s_rows), _groups(d_rows)
+    bad = [k for k in set(s_groups) | set(d_groups)
+           if len(s_groups.get(k, [])) != len(d_groups.get(k, []))
+           or not all(_same_row(a, b) for a, b in zip(s_groups.get(k, []), d_groups.get(k, [])))]
+    if bad:
+        sample = sorted(bad)[:3]
         raise AssertionError(
-            f"{len(s_rows)} spark rows vs {len(d_rows)} reference rows; spark only: {only_s}; reference only: {only_d}"
+            f"{len(s_rows)} spark rows vs {len(d_rows)} reference rows; "
+            + "; ".join(f"spark {s_groups.get(k, [])[:2]} vs reference {d_groups.get(k, [])[:2]}" for k in sample)
         )
     return len(s_rows)
