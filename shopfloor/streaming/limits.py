@@ -2,23 +2,32 @@
 credit limit and the monthly per-product unit cap.
 
 A rejected invoice consumes nothing, so admission is a fold over a
-customer-month's invoices in arrival order, not a running sum.  It is kept
-as Structured Streaming state per (customer, month) with
-``applyInPandasWithState``: the state is the admitted total and the admitted
-units per product of that customer-month.  Invoices loaded more than ``late``
-days after their month ended are marked 'late' before they reach the state
-and consume nothing.  The state of a month is dropped once the watermark on
-loaded_at passes the month's end plus ``late`` days, since every later
-invoice of that month is late anyway.
+customer-month's invoices in arrival order, not a running sum.  Each
+micro-batch is handled in ``foreachBatch``:
+
+1. Invoices loaded more than ``late`` days after their month ended are
+   'late' and consume nothing.
+2. The other invoices, with their units per product (static lines) and the
+   customer's credit limit, are put together with the admitted state of their
+   customer-months as left by the previous batch.
+3. Rows are hash-partitioned by (customer, month) and sorted by state first,
+   then loaded_at and invoice key, and one ``mapInPandas`` pass walks each
+   partition in order with a small accumulator per customer-month.  There is
+   no per-group Python call, and a hot customer-month is streamed through in
+   order, never materialized.
+4. Decisions and the new admitted state (totals and units per product of the
+   touched customer-months, plus the untouched ones whose month is still
+   open) are written as folders keyed by the batch id.  A replayed batch
+   recomputes from the previous batch's state and finds its folders already
+   committed, so decisions are taken once.
 
 Invoices arrive as a stream; their lines are expected to be in place when
 the invoice arrives (an invoice is written after its lines), so they are
-read through a stream-static join.
+read through a join with the static lines table.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from decimal import Decimal
@@ -27,10 +36,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopfloor.sources import INVOICE_KEY
-from shopfloor.sources.snapshots import publish
+from shopfloor.sources.snapshots import complete_versions, publish
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming.common import batch_folders, new_work_dir, run_until_drained, table_path, table_stream
 
@@ -45,49 +53,162 @@ OUT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+# Admitted state of a customer-month: one row with product_id null for the
+# admitted total, one row per product for its admitted units.
 STATE_SCHEMA = T.StructType(
-    [T.StructField("admitted_total", T.StringType()), T.StructField("admitted_units", T.StringType())]
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("amount", T.StringType()),
+        T.StructField("deadline", T.TimestampType()),
+    ]
 )
+FOLD_IN = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("seed_rank", T.IntegerType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("invoice_type", T.StringType()),
+        T.StructField("branch", T.StringType()),
+        T.StructField("invoice_number", T.StringType()),
+        T.StructField("total", T.StringType()),
+        T.StructField("credit_limit", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("amount", T.StringType()),
+        T.StructField("deadline", T.TimestampType()),
+    ]
+)
+FOLD_OUT = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        *OUT_SCHEMA.fields,
+        T.StructField("product_id", T.StringType()),
+        T.StructField("amount", T.StringType()),
+        T.StructField("deadline", T.TimestampType()),
+    ]
+)
+FOLD_ORDER = ["customer_id", "month", "seed_rank", "loaded_at", *INVOICE_KEY, "product_id"]
+
 
+def admit(cap: Decimal):
+    """The per-partition fold: rows arrive sorted by FOLD_ORDER."""
+    columns = FOLD_OUT.fieldNames()
 
-def _admission(cap: Decimal):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        customer_id, month = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            total_s, units_s = state.get
-            total, units = Decimal(total_s), {p: Decimal(u) for p, u in json.loads(units_s).items()}
-        else:
-            total, units = Decimal(0), {}
-        out = []
-        lines: dict[tuple, dict[str, Decimal]] = {}
-        sold = rows[rows["product_id"].notna()]
-        for k, p, q in zip(zip(sold["invoice_type"], sold["branch"], sold["invoice_number"]), sold["product_id"], sold["units"]):
-            per = lines.setdefault(k, {})
-            per[p] = per.get(p, Decimal(0)) + Decimal(q)
-        invoices = rows.drop_duplicates(INVOICE_KEY).sort_values(["loaded_at", *INVOICE_KEY], kind="stable")
-        for inv in invoices.itertuples(index=False):
-            own_units = lines.get((inv.invoice_type, inv.branch, inv.invoice_number), {})
-            limit = Decimal(inv.credit_limit) if isinstance(inv.credit_limit, str) else Decimal(0)
-            amount = Decimal(inv.total)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group = None
+        total, units, deadline = Decimal(0), {}, None
+        inv_key, inv = None, None
+        out: list[tuple] = []
+
+        def close_invoice():
+            nonlocal total
+            if inv is None:
+                return
+            customer, month, amount, limit, own = inv
             if total + amount > limit:
                 status, reason = "rejected", "credit"
-            elif any(units.get(p, Decimal(0)) + u > cap for p, u in own_units.items()):
+            elif any(units.get(p, Decimal(0)) + u > cap for p, u in own.items()):
                 status, reason = "rejected", "units"
             else:
                 status, reason = "admitted", None
                 total += amount
-                for p, u in own_units.items():
+                for p, u in own.items():
                     units[p] = units.get(p, Decimal(0)) + u
-            out.append((inv.invoice_type, inv.branch, inv.invoice_number, customer_id, int(month), status, reason))
-        state.update((str(total), json.dumps({p: str(u) for p, u in units.items()})))
-        state.setTimeoutTimestamp(int(invoices["_expires_ms"].max()))
-        yield pd.DataFrame(out, columns=OUT_SCHEMA.fieldNames())
+            out.append(("decision", *inv_key, customer, month, status, reason, None, None, None))
+
+        def close_group():
+            if group is None:
+                return
+            customer, month = group
+            out.append(("state", None, None, None, customer, month, None, None, None, str(total), deadline))
+            for p, u in units.items():
+                out.append(("state", None, None, None, customer, month, None, None, p, str(u), deadline))
+
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                g = (row.customer_id, row.month)
+                if g != group:
+                    close_invoice()
+                    inv_key, inv = None, None
+                    close_group()
+                    group, total, units, deadline = g, Decimal(0), {}, None
+                if row.deadline is not None and not pd.isna(row.deadline):
+                    deadline = row.deadline if deadline is None else max(deadline, row.deadline)
+                if row.seed_rank == 0:
+                    if row.product_id is None:
+                        total += Decimal(row.amount)
+                    else:
+                        units[row.product_id] = units.get(row.product_id, Decimal(0)) + Decimal(row.amount)
+                    continue
+                key = (row.invoice_type, row.branch, row.invoice_number)
+                if key != inv_key:
+                    close_invoice()
+                    limit = Decimal(row.credit_limit) if isinstance(row.credit_limit, str) else Decimal(0)
+                    inv_key, inv = key, (row.customer_id, int(row.month), Decimal(row.total), limit, {})
+                if row.product_id is not None:
+                    own = inv[4]
+                    own[row.product_id] = own.get(row.product_id, Decimal(0)) + Decimal(row.amount)
+            if len(out) > 10_000:
+                yield pd.DataFrame(out, columns=columns)
+                out = []
+        close_invoice()
+        close_group()
+        yield pd.DataFrame(out, columns=columns)
+
+    return run
+
 
-    return fold
+def decide_batch(
+    spark: SparkSession,
+    heads: DataFrame,
+    units: DataFrame,
+    limits: DataFrame,
+    prior_state: DataFrame,
+    cap: float,
+) -> tuple[DataFrame, DataFrame]:
+    """Decisions for the on-time invoices ``heads`` given the admitted state
+    ``prior_state``; returns (decisions, new state of the touched customer-months)."""
+    rows = (
+        heads.join(units, INVOICE_KEY, "left")
+        .join(limits, "customer_id", "left")
+        .select(
+            "customer_id",
+            "month",
+            F.lit(1).alias("seed_rank"),
+            "loaded_at",
+            *INVOICE_KEY,
+            F.col("total").cast("string").alias("total"),
+            "credit_limit",
+            "product_id",
+            "units",
+            "deadline",
+        )
+        .withColumnRenamed("units", "amount")
+    )
+    touched = heads.select("customer_id", "month").distinct()
+    seeds = prior_state.join(touched, ["customer_id", "month"], "left_semi").select(
+        "customer_id",
+        "month",
+        F.lit(0).alias("seed_rank"),
+        F.lit(None).cast("timestamp").alias("loaded_at"),
+        *[F.lit(None).cast("string").alias(c) for c in INVOICE_KEY],
+        F.lit(None).cast("string").alias("total"),
+        F.lit(None).cast("string").alias("credit_limit"),
+        "product_id",
+        "amount",
+        "deadline",
+    )
+    folded = (
+        rows.unionByName(seeds)
+        .repartition("customer_id", "month")
+        .sortWithinPartitions(*FOLD_ORDER)
+        .mapInPandas(admit(Decimal(str(cap))), FOLD_OUT)
+    )
+    decisions = folded.filter(F.col("kind") == "decision").select(*OUT_SCHEMA.fieldNames())
+    state = folded.filter(F.col("kind") == "state").select(*STATE_SCHEMA.fieldNames())
+    return decisions, state
 
 
 def start_monthly_limits(
@@ -108,55 +229,54 @@ def start_monthly_limits(
         .agg(F.sum("qty").cast("string").alias("units"))
     )
     limits = customers.select("customer_id", F.col("credit_limit").cast("string").alias("credit_limit"))
-    month_end = F.last_day("invoice_date")
+    decisions_dir = os.path.join(work_dir, "decisions")
+    state_dir = os.path.join(work_dir, "state")
     heads = (
         invoices.dropDuplicates(INVOICE_KEY)
         .withColumn("month", (F.year("invoice_date") * 100 + F.month("invoice_date")).cast("int"))
-        .withColumn("_deadline", F.date_add(month_end, late + 1).cast("timestamp"))
-        .withColumn("_late", F.col("loaded_at") >= F.col("_deadline"))
-    )
-    late_rows = heads.filter(F.col("_late")).select(
-        *INVOICE_KEY, "customer_id", "month", F.lit("late").alias("status"), F.lit(None).cast("string").alias("reason")
+        .withColumn("deadline", F.date_add(F.last_day("invoice_date"), late + 1).cast("timestamp"))
+        .select(*INVOICE_KEY, "customer_id", "month", "loaded_at", "total", "deadline")
     )
-    on_time = (
-        heads.filter(~F.col("_late"))
-        .withWatermark("loaded_at", f"{late} days")
-        .join(units, INVOICE_KEY, "left")
-        .join(limits, "customer_id", "left")
-        .select(
-            *INVOICE_KEY,
-            "customer_id",
-            "month",
-            "loaded_at",
-            F.col("total").cast("string").alias("total"),
-            "credit_limit",
-            "product_id",
-            "units",
-            (F.unix_timestamp("_deadline") * 1000).alias("_expires_ms"),
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        late_rows = batch.filter(F.col("loaded_at") >= F.col("deadline")).select(
+            *INVOICE_KEY, "customer_id", "month", F.lit("late").alias("status"), F.lit(None).cast("string").alias("reason")
         )
+        on_time = batch.filter(F.col("loaded_at") < F.col("deadline"))
+        prior = _state_before(spark, state_dir, batch_id)
+        decided, touched_state = decide_batch(spark, on_time, units, limits, prior, cap)
+        publish(decided.unionByName(late_rows), decisions_dir, version=batch_id)
+        # Keep untouched customer-months while their month can still get on-time invoices.
+        horizon = batch.select(F.max("loaded_at")).scalar()
+        kept = prior.join(touched_state.select("customer_id", "month").distinct(), ["customer_id", "month"], "left_anti")
+        kept = kept.filter(F.col("deadline") > horizon)
+        publish(kept.unionByName(touched_state), state_dir, version=batch_id)
+        batch.unpersist()
+
+    writer = (
+        heads.writeStream.outputMode("append")
+        .foreachBatch(per_batch)
+        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
     )
-    decided = on_time.groupBy("customer_id", "month").applyInPandasWithState(
-        _admission(Decimal(str(cap))), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    decisions_dir = os.path.join(work_dir, "decisions")
-    queries = []
-    for name, frame in (("admission", decided), ("late", late_rows)):
-        queries.append(
-            frame.writeStream.outputMode("append")
-            .foreachBatch(lambda b, i, n=name: publish(b, os.path.join(decisions_dir, n), version=i))
-            .option("checkpointLocation", os.path.join(work_dir, f"checkpoint_{name}"))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-    return queries
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """The admitted state written by the latest batch before ``batch_id``."""
+    earlier = [
+        p for p in complete_versions(spark, state_dir)
+        if int(os.path.basename(p)[len("version="):].split(".", 1)[0]) < batch_id
+    ]
+    if not earlier:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    latest = max(earlier, key=lambda p: os.path.basename(p))
+    return spark.read.schema(STATE_SCHEMA).parquet(latest)
 
 
 def admission_decisions(spark: SparkSession, work_dir: str) -> DataFrame:
     """Every decision taken so far, one row per invoice."""
-    root = os.path.join(work_dir, "decisions")
-    return batch_folders(spark, os.path.join(root, "admission"), OUT_SCHEMA).unionByName(
-        batch_folders(spark, os.path.join(root, "late"), OUT_SCHEMA)
-    )
+    return batch_folders(spark, os.path.join(work_dir, "decisions"), OUT_SCHEMA)
 
 
 def stream_monthly_limits(
@@ -165,7 +285,7 @@ def stream_monthly_limits(
     """Read invoices under ``root`` as a stream until drained and return the
     admission decision of every invoice."""
     work_dir = work_dir or new_work_dir(spark, "monthly_limits")
-    queries = start_monthly_limits(
+    query = start_monthly_limits(
         spark,
         table_stream(spark, table_path(root, "invoices"), "invoices"),
         read_table(spark, root, "invoice_lines"),
@@ -174,6 +294,5 @@ def stream_monthly_limits(
         cap,
         late,
     )
-    for q in queries:
-        run_until_drained(q)
+    run_until_drained(query)
     return admission_decisions(spark, work_dir)
