@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.session import cut_lineage
+
 
 def winner_expr(candidate: str, measure: Column | str, prefer: str = "high", ties: str = "low") -> Column:
     """Aggregate expression selecting ``candidate`` by ``measure``.
@@ -76,10 +78,17 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = "row_number") -
     Rows are range-partitioned and sorted by the order keys; inside a sorted
     partition ``monotonically_increasing_id`` counts rows in order, and each
     partition is shifted by the row counts of the partitions before it (a
-    per-partition table, broadcast).  ``order`` must break every tie.
+    per-partition table, broadcast).  ``order`` must break every tie.  The
+    numbered rows are materialized once (checkpointed to the shared checkpoint
+    folder when one is configured), so the numbers are stable however often the
+    result is read.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    # The ids depend on how the range exchange was split into partitions, which
+    # adaptive execution may decide differently for each consumer of the plan;
+    # materializing once makes every consumer see the same ids.
+    ordered = cut_lineage(ordered)
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33))
     ordered = ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), 33) + 1)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -94,3 +94,67 @@ def stock_ledger(folder: str) -> dict[tuple, Decimal | None]:
                 whs[w] = (whs[w] or Decimal(0)) - give
             remaining -= give
     return {(p, w): q for p, whs in stock.items() for w, q in whs.items()}
+
+
+def _round_cents(amount: Decimal, qty: Decimal) -> Decimal | None:
+    if qty == 0:
+        return None
+    return (amount / qty).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+
+
+def compose_lines(folder: str) -> dict[tuple, tuple]:
+    """(invoice key, product) -> (qty, price) after composing bundles invoice by invoice."""
+    invoices = {_key(r) for r in _rows(folder, "invoices")}
+    prices = {r["product_id"].rstrip(): r["price"] for r in _rows(folder, "products")}
+    bom: dict[str, dict[str, Decimal]] = {}
+    for r in _rows(folder, "bom"):
+        if r["qty"] > 0:
+            bom.setdefault(r["parent_id"].rstrip(), {}).setdefault(r["component_id"].rstrip(), r["qty"])
+    pairs = {(p, c) for p, cs in bom.items() for c in cs}
+    reach = set(pairs)
+    while True:
+        more = {(a, d) for a, b in reach for c, d in pairs if b == c} - reach
+        if not more:
+            break
+        reach |= more
+    cyclic = {a for a, d in reach if a == d}
+    bundles = {p: cs for p, cs in bom.items() if p not in cyclic}
+    merged: dict[tuple, list] = {}
+    for r in _distinct(_rows(folder, "invoice_lines")):
+        k = _key(r)
+        if k not in invoices:
+            continue
+        q, amt, priced = merged.setdefault((k, r["product_id"].rstrip()), [Decimal(0), Decimal(0), Decimal(0)])
+        merged[(k, r["product_id"].rstrip())][0] = q + r["qty"]
+        if r["unit_price"] is not None:
+            merged[(k, r["product_id"].rstrip())][1] = amt + r["qty"] * r["unit_price"]
+            merged[(k, r["product_id"].rstrip())][2] = priced + r["qty"]
+    lines: dict[tuple, dict[str, list]] = {}
+    for (k, p), (q, amt, priced) in merged.items():
+        price = _round_cents(amt, priced) if priced else None
+        lines.setdefault(k, {})[p] = [q, price]
+    out = {}
+    for k, items in lines.items():
+        while True:
+            feasible = [
+                b for b, cs in sorted(bundles.items())
+                if all(c in items and items[c][0] >= bq for c, bq in cs.items())
+            ]
+            if not feasible:
+                break
+            b = feasible[0]
+            times = min(int(items[c][0] // bq) for c, bq in bundles[b].items())
+            for c, bq in bundles[b].items():
+                items[c][0] -= times * bq
+            q0, p0 = items.get(b, [Decimal(0), None])
+            listed = prices.get(b)
+            if listed is None:
+                items[b] = [q0 + times, p0]
+            else:
+                amount = (q0 * p0 if p0 is not None else Decimal(0)) + times * listed
+                priced = (q0 if p0 is not None else Decimal(0)) + times
+                items[b] = [q0 + times, _round_cents(amount, priced)]
+        for p, (q, price) in items.items():
+            if q != 0:
+                out[(k, p)] = (q, price)
+    return out
