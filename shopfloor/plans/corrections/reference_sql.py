@@ -100,3 +100,23 @@ SELECT invoice_type, branch, invoice_number, product_id, CAST(q AS DECIMAL(22,2)
        END AS unit_price
 FROM g
 """
+
+UNMET_DEMAND_SQL = SALES_VIEWS + """
+SELECT product_id, CAST(sum(qty) AS DECIMAL(22,2)) AS demand FROM sales
+WHERE product_id NOT IN (SELECT product_id FROM stk) GROUP BY 1
+"""
+
+ORPHAN_INVOICE_LINES_SQL = SALES_VIEWS + """
+SELECT * FROM lin l WHERE NOT EXISTS (
+    SELECT 1 FROM inv i WHERE i.invoice_type = l.invoice_type AND i.branch = l.branch AND i.invoice_number = l.invoice_number)
+"""
+
+INVOICES_WITH_UNKNOWN_PARTIES_SQL = SALES_VIEWS + """
+, c AS (SELECT DISTINCT rtrim(customer_id) AS customer_id FROM customers),
+e AS (SELECT DISTINCT employee_id FROM employees)
+SELECT i.invoice_type, i.branch, i.invoice_number, i.customer_id, i.seller_id,
+       i.customer_id NOT IN (SELECT customer_id FROM c) AS unknown_customer,
+       (i.seller_id IS NOT NULL AND i.seller_id NOT IN (SELECT employee_id FROM e)) AS unknown_seller
+FROM inv i
+WHERE i.customer_id NOT IN (SELECT customer_id FROM c) OR (i.seller_id IS NOT NULL AND i.seller_id NOT IN (SELECT employee_id FROM e))
+"""

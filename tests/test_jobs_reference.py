@@ -57,6 +57,9 @@ CASES = {
     "reassign_customer_sellers": (staff.reassign_customer_sellers, fix_ref.REASSIGN_CUSTOMER_SELLERS_SQL),
     "spread_warehouse_managers": (staff.spread_warehouse_managers, fix_ref.SPREAD_WAREHOUSE_MANAGERS_SQL),
     "deplete_stock": (stock.deplete_stock, fix_ref.DEPLETE_STOCK_SQL),
+    "unmet_demand": (stock.unmet_demand, fix_ref.UNMET_DEMAND_SQL),
+    "orphan_invoice_lines": (lines.orphan_invoice_lines, fix_ref.ORPHAN_INVOICE_LINES_SQL),
+    "invoices_with_unknown_parties": (lines.invoices_with_unknown_parties, fix_ref.INVOICES_WITH_UNKNOWN_PARTIES_SQL),
 }
 
 STREAMS = {
