@@ -23,7 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions import key_text, month_index
-from shopfloor.operators.hierarchy import reachable_pairs, reporting_edges, rolled_prices, subordinates
+from shopfloor.operators.hierarchy import (
+    reporting_edges,
+    shared_bom_reach,
+    shared_rolled_prices,
+    shared_subordinates,
+)
 from shopfloor.operators.running import running_total
 from shopfloor.sources import INVOICE_KEY, Tables, table_operator
 from shopfloor.sources.snapshots import publish
@@ -72,7 +77,7 @@ def _as_date(value: str | dt.date) -> dt.date:
 def rule_acyclic_bom(m: Tables) -> DataFrame:
     """Reject bill-of-materials edges whose component is, or contains at any depth, its parent."""
     edges = m.bom_rows.select("parent_id", "component_id")
-    reach = reachable_pairs(edges, "parent_id", "component_id")
+    reach = shared_bom_reach(m)
     back = reach.select(F.col("ancestor").alias("component_id"), F.col("descendant").alias("parent_id"))
     bad = edges.filter(F.col("parent_id") == F.col("component_id")).unionByName(
         edges.join(back, ["parent_id", "component_id"], "left_semi")
@@ -88,7 +93,7 @@ def rule_boss_salary(m: Tables, ratio: float = 0.2) -> DataFrame:
     emps = m.employees.select("employee_id", "boss_id", "salary")
     bosses = reporting_edges(emps).select(F.col("boss_id").alias("employee_id")).distinct()
     payroll = (
-        subordinates(emps)
+        shared_subordinates(m)
         .join(emps.select(F.col("employee_id").alias("subordinate_id"), F.col("salary").alias("_s")), "subordinate_id")
         .groupBy("employee_id")
         .agg(F.sum("_s").alias("payroll"))
@@ -113,7 +118,7 @@ def rule_boss_tenure_and_span(
     emps = m.employees.select("employee_id", "boss_id", "hire_date")
     staff = emps.select(F.count(F.lit(1))).scalar()
     bosses = reporting_edges(emps).select(F.col("boss_id").alias("employee_id")).distinct()
-    span = subordinates(emps).groupBy("employee_id").agg(F.count(F.lit(1)).alias("subs"))
+    span = shared_subordinates(m).groupBy("employee_id").agg(F.count(F.lit(1)).alias("subs"))
     tenure = F.lit(when.year) - F.year("hire_date")
     bad = (
         emps.filter(F.col("boss_id").isNotNull())
@@ -133,7 +138,7 @@ def rule_boss_tenure_and_span(
 def rule_bundle_price_floor(m: Tables, floor: float = 0.5) -> DataFrame:
     """Warn on bundle sales below the rolled-up component price and reject those
     below ``floor`` times it (lowest price per invoice and bundle)."""
-    rolled = rolled_prices(m.products, m.bom_rows).filter(F.col("rolled_price").isNotNull())
+    rolled = shared_rolled_prices(m).filter(F.col("rolled_price").isNotNull())
     lowest = (
         m.sales.filter(F.col("unit_price").isNotNull())
         .join(m.bundles, "product_id", "left_semi")
@@ -174,8 +179,18 @@ def rule_monthly_credit(m: Tables) -> DataFrame:
     inv = m.invoices.select(*INVOICE_KEY, "invoice_date", "customer_id", "total").withColumn(
         "_month", month_index("invoice_date")
     )
-    running = running_total(inv, ["customer_id", "_month"], INVOICE_ORDER_LEVELS, "total", "_billed")
     limits = m.customers.select("customer_id", "credit_limit")
+    # A customer-month whose totals are never negative and sum to at most the
+    # limit cannot have a prefix above it; only the others need running totals.
+    contested = (
+        inv.groupBy("customer_id", "_month")
+        .agg(F.sum("total").alias("_sum"), F.min("total").alias("_min"))
+        .join(limits, "customer_id", "left")
+        .filter((F.col("_sum") > F.coalesce("credit_limit", F.lit(0))) | (F.col("_min") < 0))
+        .select("customer_id", "_month")
+    )
+    inv = inv.join(contested, ["customer_id", "_month"], "left_semi")
+    running = running_total(inv, ["customer_id", "_month"], INVOICE_ORDER_LEVELS, "total", "_billed")
     bad = (
         running.join(limits, "customer_id", "left")
         .withColumn("_limit", F.coalesce("credit_limit", F.lit(0)).cast("decimal(12,2)"))
@@ -193,7 +208,17 @@ def rule_monthly_units(m: Tables, cap: float = 100) -> DataFrame:
         .agg(F.sum("qty").alias("_qty"))
         .withColumn("_month", month_index("invoice_date"))
     )
-    running = running_total(per, ["customer_id", "product_id", "_month"], INVOICE_ORDER_LEVELS, "_qty", "_units")
+    # A group whose quantities are never negative and sum to at most the cap
+    # cannot have a prefix above it; only the others need running totals.
+    group = ["customer_id", "product_id", "_month"]
+    contested = (
+        per.groupBy(*group)
+        .agg(F.sum("_qty").alias("_sum"), F.min("_qty").alias("_min"))
+        .filter((F.col("_sum") > F.lit(cap)) | (F.col("_min") < 0))
+        .select(*group)
+    )
+    per = per.join(contested, group, "left_semi")
+    running = running_total(per, group, INVOICE_ORDER_LEVELS, "_qty", "_units")
     bad = (
         running.filter(F.col("_units") > F.lit(cap))
         .groupBy(*INVOICE_KEY)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.operators.hierarchy import subordinates
+from shopfloor.operators.hierarchy import shared_subordinates
 from shopfloor.sources import Tables, table_operator
 
 
@@ -19,7 +19,7 @@ def subordinate_counts(m: Tables, only_higher_id: bool = False) -> DataFrame:
     """Direct and indirect reports of every employee.  With ``only_higher_id``
     only subordinates whose id is above their own direct boss's id count."""
     emps = m.employees.select("employee_id", "boss_id")
-    pairs = subordinates(emps)
+    pairs = shared_subordinates(m)
     if only_higher_id:
         higher = emps.filter(F.col("employee_id") > F.col("boss_id")).select(
             F.col("employee_id").alias("subordinate_id")
@@ -36,7 +36,7 @@ def subordinate_payroll(m: Tables) -> DataFrame:
     """Total salary of every employee's direct and indirect reports."""
     emps = m.employees.select("employee_id", "boss_id", "salary")
     pay = (
-        subordinates(emps)
+        shared_subordinates(m)
         .join(emps.select(F.col("employee_id").alias("subordinate_id"), "salary"), "subordinate_id")
         .groupBy("employee_id")
         .agg(F.sum("salary").alias("payroll"))

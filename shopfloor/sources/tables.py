@@ -169,12 +169,22 @@ class Tables:
 
     def with_table(self, name: str, df: DataFrame) -> Tables:
         """A copy of the bundle with one table replaced (used for what-if runs)."""
-        frames = dict(self._frames)
+        frames = {k: v for k, v in self._frames.items() if not k.startswith("_")}
         frames[name] = clean_codes(df)
-        for derived in ("_invoices", "_lines", "_sales", "_stock", "_bom"):
-            frames.pop(derived, None)
         return Tables(self.spark, self.root, frames)
 
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A frame derived from this bundle's tables, built once per bundle.
+
+        Used for results that several jobs share, such as the reporting-tree
+        and bill-of-materials closures, so that a combined audit resolves each
+        graph once.
+        """
+        key = f"_derived:{name}"
+        if key not in self._frames:
+            self._frames[key] = build()
+        return self._frames[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.raw(name)
