@@ -192,11 +192,27 @@ class Tables:
 
     @property
     def invoices(self) -> DataFrame:
-        """One row per invoice key (rows sharing a key are identical repeats)."""
+        """One row per invoice key.
+
+        Rows sharing a key are identical repeats, so a whole-row ``distinct``
+        is used rather than ``dropDuplicates`` on the key: filters on any
+        column (such as a year range on invoice_date) can then be pushed below
+        it into the Parquet scan.  Rows are hash-partitioned on the key first,
+        which is also the partitioning the join to the lines needs.
+        """
         if "_invoices" not in self._frames:
-            self._frames["_invoices"] = self.raw("invoices").dropDuplicates(INVOICE_KEY)
+            self._frames["_invoices"] = self.raw("invoices").repartition(*INVOICE_KEY).distinct()
         return self._frames["_invoices"]
 
+    def invoices_with(self, *columns: str) -> DataFrame:
+        """One row per invoice key with only ``columns`` besides the key.
+
+        Rows sharing a key are identical, so the distinct projection still has
+        one row per key; reading only the needed columns keeps the scan narrow
+        while filters on them still reach the Parquet reader.
+        """
+        return self.raw("invoices").select(*INVOICE_KEY, *columns).repartition(*INVOICE_KEY).distinct()
+
     @property
     def lines(self) -> DataFrame:
         """Distinct line rows.
@@ -213,7 +229,7 @@ class Tables:
     def sales(self) -> DataFrame:
         """Line-level sales: distinct lines whose invoice exists."""
         if "_sales" not in self._frames:
-            inv = self.invoices.select(*INVOICE_KEY, "invoice_date", "customer_id", "seller_id")
+            inv = self.invoices_with("invoice_date", "customer_id", "seller_id")
             self._frames["_sales"] = self.lines.join(inv, INVOICE_KEY, "inner").select(
                 *INVOICE_KEY,
                 "invoice_date",
@@ -228,16 +244,18 @@ class Tables:
 
     @property
     def stock_rows(self) -> DataFrame:
-        """One row per (product, warehouse); rows sharing that key are copies."""
+        """One row per (product, warehouse); rows sharing that key are copies,
+        so a whole-row ``distinct`` keeps filters pushable."""
         if "_stock" not in self._frames:
-            self._frames["_stock"] = self.raw("stock").dropDuplicates(["product_id", "warehouse_id"])
+            self._frames["_stock"] = self.raw("stock").distinct()
         return self._frames["_stock"]
 
     @property
     def bom_rows(self) -> DataFrame:
-        """One row per (parent, component) edge; rows sharing that key are copies."""
+        """One row per (parent, component) edge; rows sharing that key are copies,
+        so a whole-row ``distinct`` keeps filters pushable."""
         if "_bom" not in self._frames:
-            self._frames["_bom"] = self.raw("bom").dropDuplicates(["parent_id", "component_id"])
+            self._frames["_bom"] = self.raw("bom").distinct()
         return self._frames["_bom"]
 
     @property
