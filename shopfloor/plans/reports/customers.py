@@ -115,7 +115,9 @@ def returning_customers(m: Tables, months: int = 5, gap: str = "second") -> Data
     purchase date is at least ``months`` calendar months after their first."""
     if gap not in ("second", "last"):
         raise ValueError("gap must be 'second' or 'last'")
-    dates = m.invoices.select("customer_id", "invoice_date")
+    # One row per (customer, day) first: the walk-in customer shrinks to at
+    # most one row per calendar day before any join on the customer.
+    dates = m.invoices_with("customer_id", "invoice_date").select("customer_id", "invoice_date").distinct()
     first = dates.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")
     )
