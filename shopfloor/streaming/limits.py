@@ -211,6 +211,13 @@ def decide_batch(
     return decisions, state
 
 
+def _utc_midnight(day):
+    """Midnight UTC at the start of ``day``, whatever the session time zone."""
+    return F.make_timestamp(
+        F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+
+
 def start_monthly_limits(
     spark: SparkSession,
     invoices: DataFrame,
@@ -234,7 +241,7 @@ def start_monthly_limits(
     heads = (
         invoices.dropDuplicates(INVOICE_KEY)
         .withColumn("month", (F.year("invoice_date") * 100 + F.month("invoice_date")).cast("int"))
-        .withColumn("deadline", F.date_add(F.last_day("invoice_date"), late + 1).cast("timestamp"))
+        .withColumn("deadline", _utc_midnight(F.date_add(F.last_day("invoice_date"), late + 1)))
         .select(*INVOICE_KEY, "customer_id", "month", "loaded_at", "total", "deadline")
     )
 
