@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from shopfloor.sources.snapshots import read_latest
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming import audit, gate, ledger, limits, top_products
 from shopfloor.streaming.common import run_until_drained, table_stream
@@ -112,3 +113,30 @@ def test_monthly_limits_resume_from_checkpoint(spark, data_root):
     run_until_drained(limits.start_monthly_limits(spark, table_stream(spark, inv_dir, "invoices", max_files_per_trigger=1), *args))
     run_until_drained(limits.start_monthly_limits(spark, table_stream(spark, inv_dir, "invoices"), *args))
     assert _rows(limits.admission_decisions(spark, work)) == whole
+
+
+def test_stock_ledger_same_for_any_batch_split_and_restart(spark, data_root):
+    path = _folder(data_root, "sf0.01")
+    want = replays.stock_ledger(path)
+    # Lines arrive in the order their invoices were loaded.
+    inv = pq.read_table(os.path.join(path, "invoices.parquet")).to_pandas()
+    loaded = inv.drop_duplicates(["invoice_type", "branch", "invoice_number"]).set_index(
+        ["invoice_type", "branch", "invoice_number"]
+    )["loaded_at"]
+    lines_df = pq.read_table(os.path.join(path, "invoice_lines.parquet")).to_pandas()
+    keys = list(zip(lines_df.invoice_type, lines_df.branch, lines_df.invoice_number))
+    lines_df["_at"] = [loaded.get(k) for k in keys]
+    lines_df = lines_df.sort_values(["_at", "invoice_type", "branch", "invoice_number", "product_id", "qty"], na_position="last")
+    out = tempfile.mkdtemp(prefix="lines-")
+    parts = 4
+    step = -(-len(lines_df) // parts)
+    for i in range(parts):
+        chunk = lines_df.iloc[i * step:(i + 1) * step].drop(columns=["_at"])
+        chunk.to_parquet(os.path.join(out, f"part-{i:03d}.parquet"), index=False)
+    work = tempfile.mkdtemp(prefix="ledger-split-")
+    stock_rows = read_table(spark, path, "stock")
+    invoices = read_table(spark, path, "invoices")
+    run_until_drained(ledger.start_stock_ledger(spark, table_stream(spark, out, "invoice_lines", max_files_per_trigger=1), invoices, stock_rows, work))
+    run_until_drained(ledger.start_stock_ledger(spark, table_stream(spark, out, "invoice_lines"), invoices, stock_rows, work))
+    got = {(r.product_id, r.warehouse_id): r.qty for r in read_latest(spark, os.path.join(work, "stock")).collect()}
+    assert got == want
