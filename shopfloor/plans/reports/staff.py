@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import AMOUNT, BILLED, UNITS, in_year, month_index, ratio, units_of
-from shopfloor.operators.ranking import numbered, top_n, winner, winner_expr
+from shopfloor.operators.ranking import top_n, winner, winner_expr
 from shopfloor.sources import INVOICE_KEY, Tables, revenue_of, table_operator
 
 

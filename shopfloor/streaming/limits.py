@@ -64,22 +64,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("deadline", T.TimestampType()),
     ]
 )
-FOLD_IN = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("seed_rank", T.IntegerType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField("invoice_type", T.StringType()),
-        T.StructField("branch", T.StringType()),
-        T.StructField("invoice_number", T.StringType()),
-        T.StructField("total", T.StringType()),
-        T.StructField("credit_limit", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("amount", T.StringType()),
-        T.StructField("deadline", T.TimestampType()),
-    ]
-)
 FOLD_OUT = T.StructType(
     [
         T.StructField("kind", T.StringType()),

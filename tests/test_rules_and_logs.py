@@ -145,3 +145,9 @@ def test_publish_keeps_versions_and_replays_nothing(spark):
     batch = publish(spark.range(2).withColumn("b", F.lit(1)), os.path.join(root, "batches"), version=7)
     again = publish(spark.range(9).withColumn("b", F.lit(2)), os.path.join(root, "batches"), version=7)
     assert again == batch and spark.read.parquet(batch).count() == 2
+
+
+def test_every_rule_returns_the_violations_layout(spark, data_root):
+    m = Tables(spark, os.path.join(data_root, "sf0.001"))
+    for rule in checks.BATCH_RULES:
+        assert [(f.name, f.dataType) for f in rule(m).schema.fields] == [(f.name, f.dataType) for f in checks.VIOLATIONS.fields]
