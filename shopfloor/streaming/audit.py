@@ -6,7 +6,7 @@ Whether a statement is a rejected bulk change depends on all of its rows,
 which may arrive in different batches, so each batch also writes the
 smallest and largest customer id it saw per statement; a statement is bulk
 exactly when the overall smallest and largest differ.  The final audit joins
-the rows with that verdict, so it does not depend on the batch split.
+the rows with that decision, so it does not depend on the batch split.
 """
 
 from __future__ import annotations
