@@ -287,3 +287,13 @@ def stream_monthly_limits(
     )
     run_until_drained(query)
     return admission_decisions(spark, work_dir)
+
+
+def admitted_invoices(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The invoices admitted so far."""
+    return admission_decisions(spark, work_dir).filter(F.col("status") == "admitted")
+
+
+def quarantined_invoices(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The invoices rejected (with reason 'credit' or 'units') or late so far."""
+    return admission_decisions(spark, work_dir).filter(F.col("status") != "admitted")

@@ -85,15 +85,24 @@ def test_gate_and_audit_same_for_any_batch_split(spark, data_root):
     path = _folder(data_root, "odd")
     whole_gate = _rows(gate.stream_rule_gate(spark, path, work_dir=tempfile.mkdtemp(prefix="gate-")))
     work = tempfile.mkdtemp(prefix="gate-split-")
-    q = gate.start_rule_gate(
+    queries = gate.start_rule_gate(
         spark,
         table_stream(spark, _split(path, "invoices", 3), "invoices", max_files_per_trigger=1),
         table_stream(spark, _split(path, "invoice_lines", 5), "invoice_lines", max_files_per_trigger=1),
         read_table(spark, path, "products"),
         work,
     )
-    run_until_drained(q)
+    for q in queries:
+        run_until_drained(q)
     assert _rows(gate.gate_status(spark, work)) == whole_gate
+    out = gate.publish_gate_outputs(
+        spark, work, read_table(spark, path, "products"), read_table(spark, path, "customers"), os.path.join(work, "out")
+    )
+    accepted = {r[:3] for r in whole_gate if r[3] == "accepted"}
+    assert {tuple(r)[:3] for r in spark.read.parquet(out["accepted_invoices"]).collect()} == accepted
+    logged = {tuple(r)[:3] for r in spark.read.parquet(out["invoice_validation_log"]).collect()}
+    assert logged == accepted
+    assert {tuple(r)[:3] for r in spark.read.parquet(out["coupons"]).collect()} <= accepted
 
     whole_audit = _rows(audit.stream_customer_audit(spark, path, work_dir=tempfile.mkdtemp(prefix="audit-")))
     work = tempfile.mkdtemp(prefix="audit-split-")
