@@ -159,6 +159,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._published_sales = False
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -173,6 +174,24 @@ class Tables:
         frames[name] = clean_codes(df)
         return Tables(self.spark, self.root, frames)
 
+    def with_published_sales(self, snapshot_root: str) -> Tables:
+        """A copy of the bundle whose invoices, lines and sales come from a
+        snapshot written by ``publish_sales_snapshot`` under ``snapshot_root``.
+
+        The published tables are already typed, trimmed and free of repeats,
+        so jobs skip the de-duplication shuffles; the other tables are still
+        read from this bundle's folder.
+        """
+        from shopfloor.sources.snapshots import read_latest
+
+        frames = {k: v for k, v in self._frames.items() if not k.startswith("_")}
+        frames["_invoices"] = read_latest(self.spark, os.path.join(snapshot_root, "invoices"))
+        frames["_lines"] = read_latest(self.spark, os.path.join(snapshot_root, "invoice_lines"))
+        frames["_sales"] = read_latest(self.spark, os.path.join(snapshot_root, "sales"))
+        out = Tables(self.spark, self.root, frames)
+        out._published_sales = True
+        return out
+
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A frame derived from this bundle's tables, built once per bundle.
 
@@ -211,6 +230,8 @@ class Tables:
         one row per key; reading only the needed columns keeps the scan narrow
         while filters on them still reach the Parquet reader.
         """
+        if self._published_sales:
+            return self.invoices.select(*INVOICE_KEY, *columns)
         return self.raw("invoices").select(*INVOICE_KEY, *columns).repartition(*INVOICE_KEY).distinct()
 
     @property
