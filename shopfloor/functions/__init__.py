@@ -8,6 +8,7 @@ from shopfloor.functions.columns import (
     in_year,
     in_years,
     key_text,
+    mean_of,
     month_index,
     period,
     ratio,
@@ -24,6 +25,7 @@ __all__ = [
     "in_year",
     "in_years",
     "key_text",
+    "mean_of",
     "month_index",
     "period",
     "ratio",

@@ -80,3 +80,11 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     return F.rtrim(col(c))
+
+
+def mean_of(c: Column | str) -> Column:
+    """Mean of the non-null values as a double: the exact decimal sum converted
+    once, divided by the count (null when there is none).  Every engine that
+    converts the same exact sum gets the same double."""
+    x = col(c)
+    return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions import AMOUNT, BILLED, UNITS, in_year, month_index, trimmed, units_of
+from shopfloor.functions import AMOUNT, BILLED, UNITS, in_year, mean_of, month_index, trimmed, units_of
 from shopfloor.operators.ranking import numbered, top_n, winner
 from shopfloor.sources import INVOICE_KEY, Tables, revenue_of, table_operator
 
@@ -37,7 +37,7 @@ def customer_last_year_stats(m: Tables) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("invoices"),
-            F.avg(F.col("total").cast("double")).alias("avg_total"),
+            mean_of("total").alias("avg_total"),
             F.max("total").alias("max_total"),
         )
     )

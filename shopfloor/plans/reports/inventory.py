@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions import UNITS, in_year, trimmed, units_of
+from shopfloor.functions import UNITS, in_year, mean_of, trimmed, units_of
 from shopfloor.operators.ranking import winner
 from shopfloor.sources import Tables, table_operator
 
@@ -42,7 +42,7 @@ def well_stocked_products(m: Tables, min_avg: float = 100) -> DataFrame:
     number of direct components."""
     avg = (
         m.stock_rows.groupBy("product_id")
-        .agg(F.avg(F.col("qty").cast("double")).alias("avg_stock"))
+        .agg(mean_of("qty").alias("avg_stock"))
         .filter(F.col("avg_stock") > F.lit(float(min_avg)))
     )
     comps = m.bom_rows.groupBy(F.col("parent_id").alias("product_id")).agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions import AMOUNT, UNITS, in_year, in_years, period, trimmed, units_of
+from shopfloor.functions import AMOUNT, UNITS, in_year, in_years, mean_of, period, trimmed, units_of
 from shopfloor.functions import ratio as safe_ratio
 from shopfloor.operators.baskets import frequent_pairs
 from shopfloor.operators.ranking import rank_within, top_n, winner, winner_expr
@@ -109,7 +109,7 @@ def product_price_spread(m: Tables) -> DataFrame:
         .agg(F.max("unit_price").alias("max_price"), F.min("unit_price").alias("min_price"))
         .withColumn(
             "spread_pct",
-            safe_ratio(F.col("max_price").cast("double") - F.col("min_price").cast("double"), "min_price") * 100.0,
+            safe_ratio(F.col("max_price") - F.col("min_price"), "min_price") * 100.0,
         )
     )
 
@@ -165,7 +165,7 @@ def product_buyers_and_stock(m: Tables, year: int = 2012) -> DataFrame:
             F.max(this).alias("_sold"),
             revenue_of(F.when(this, F.col("amount"))).alias("revenue"),
             F.count_distinct("customer_id").alias("buyers"),
-            F.avg("unit_price").cast("double").alias("avg_price"),
+            mean_of("unit_price").alias("avg_price"),
         )
         .filter(F.col("_sold"))
     )
@@ -449,7 +449,7 @@ def top_product_components(m: Tables, year: int = 2012, bundles_only: bool = Fal
         .agg(
             units_of().alias("units"),
             F.count_distinct(*INVOICE_KEY).alias("invoices"),
-            F.avg("unit_price").cast("double").alias("avg_price"),
+            mean_of("unit_price").alias("avg_price"),
             revenue_of().alias("revenue"),
         )
     )

@@ -70,7 +70,7 @@ WHERE revenue > 20000
 
 PRODUCT_BUYERS_AND_STOCK_SQL = SALES_VIEWS + """
 , ps AS (SELECT product_id, sum(CASE WHEN year(invoice_date) = 2012 THEN coalesce(amount, 0) ELSE 0 END) AS revenue,
-                count(DISTINCT customer_id) AS buyers, avg(CAST(unit_price AS DOUBLE)) AS avg_price,
+                count(DISTINCT customer_id) AS buyers, CAST(sum(unit_price) AS DOUBLE) / count(unit_price) AS avg_price,
                 max(CASE WHEN year(invoice_date) = 2012 THEN 1 ELSE 0 END) AS sold
          FROM sales GROUP BY 1),
 st AS (SELECT product_id, count(*) FILTER (WHERE qty > 0) AS warehouses, sum(qty) AS total_stock FROM stk GROUP BY 1)
@@ -182,7 +182,7 @@ TOP_PRODUCT_COMPONENTS_SQL = SALES_VIEWS + """
 , ys AS (SELECT * FROM sales WHERE year(invoice_date) = 2012),
 tp AS (SELECT product_id FROM ys GROUP BY product_id ORDER BY sum(qty) DESC, product_id LIMIT 1),
 cs AS (SELECT DISTINCT b.parent_id AS top_product_id, b.component_id FROM bm b JOIN tp ON b.parent_id = tp.product_id),
-st AS (SELECT product_id, sum(qty) AS units, count(DISTINCT ik) AS invoices, avg(CAST(unit_price AS DOUBLE)) AS avg_price,
+st AS (SELECT product_id, sum(qty) AS units, count(DISTINCT ik) AS invoices, CAST(sum(unit_price) AS DOUBLE) / count(unit_price) AS avg_price,
               sum(coalesce(amount, 0)) AS rev FROM ys GROUP BY 1)
 SELECT cs.top_product_id, cs.component_id, CAST(coalesce(st.units, 0) AS DECIMAL(22,2)) AS units,
        CAST(coalesce(st.invoices, 0) AS BIGINT) AS invoices, st.avg_price, CAST(coalesce(st.rev, 0) AS DECIMAL(38,4)) AS revenue
@@ -283,7 +283,7 @@ FROM prod p LEFT JOIN stk s USING (product_id) GROUP BY p.product_id
 """
 
 WELL_STOCKED_PRODUCTS_SQL = SALES_VIEWS + """
-, a AS (SELECT product_id, avg(CAST(qty AS DOUBLE)) AS avg_stock FROM stk GROUP BY 1),
+, a AS (SELECT product_id, CAST(sum(qty) AS DOUBLE) / count(qty) AS avg_stock FROM stk GROUP BY 1),
 cc AS (SELECT parent_id AS product_id, count(DISTINCT component_id) AS n FROM bm GROUP BY 1)
 SELECT p.product_id, rtrim(p.product_name) AS product_name, a.avg_stock, CAST(coalesce(cc.n, 0) AS BIGINT) AS component_count
 FROM prod p JOIN a USING (product_id) LEFT JOIN cc USING (product_id) WHERE a.avg_stock > 100
@@ -353,7 +353,7 @@ SELECT rtrim(customer_id) AS customer_id, customer_name FROM customers WHERE cre
 """
 
 CUSTOMER_LAST_YEAR_STATS_SQL = SALES_VIEWS + """
-, ic AS (SELECT customer_id, count(*) AS n, avg(CAST(total AS DOUBLE)) AS a, max(total) AS m FROM inv
+, ic AS (SELECT customer_id, count(*) AS n, CAST(sum(total) AS DOUBLE) / count(total) AS a, max(total) AS m FROM inv
          WHERE year(invoice_date) = (SELECT y FROM ly) GROUP BY 1),
 pc AS (SELECT customer_id, count(DISTINCT product_id) AS n FROM sales WHERE year(invoice_date) = (SELECT y FROM ly) GROUP BY 1)
 SELECT rtrim(c.customer_id) AS customer_id, CAST(coalesce(ic.n, 0) AS BIGINT) AS invoices, coalesce(ic.a, 0.0) AS avg_total,
@@ -551,7 +551,7 @@ ch AS (SELECT e.employee_id, coalesce(asg.n, 0) AS assigned FROM employees e
        ORDER BY assigned, coalesce(rv.r, 0) DESC, e.employee_id LIMIT 5),
 il AS (SELECT ik, seller_id, count(*) AS nl, sum(qty) AS u, sum(coalesce(amount, 0)) AS r FROM sales
        WHERE year(invoice_date) = (SELECT y FROM ly) GROUP BY 1, 2 HAVING count(*) > 2),
-st AS (SELECT il.seller_id, count(*) AS n, sum(il.u) AS u, avg(CAST(i.total AS DOUBLE)) AS a, sum(il.r) AS r
+st AS (SELECT il.seller_id, count(*) AS n, sum(il.u) AS u, CAST(sum(i.total) AS DOUBLE) / count(i.total) AS a, sum(il.r) AS r
        FROM il JOIN inv i USING (ik) GROUP BY 1)
 SELECT ch.employee_id, CAST(ch.assigned AS BIGINT) AS assigned, CAST(coalesce(st.n, 0) AS BIGINT) AS invoices,
        CAST(coalesce(st.u, 0) AS DECIMAL(22,2)) AS units, st.a AS avg_total, CAST(coalesce(st.r, 0) AS DECIMAL(38,4)) AS revenue

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions import AMOUNT, BILLED, UNITS, in_year, month_index, ratio, units_of
+from shopfloor.functions import AMOUNT, BILLED, UNITS, in_year, mean_of, month_index, ratio, units_of
 from shopfloor.operators.ranking import top_n, winner, winner_expr
 from shopfloor.sources import INVOICE_KEY, Tables, revenue_of, table_operator
 
@@ -328,7 +328,7 @@ def sellers_with_fewest_customers(m: Tables, n: int = 5, more_than_lines: int =
     stats = per_invoice.groupBy(F.col("seller_id").alias("employee_id")).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("units").alias("units"),
-        F.avg(F.col("total").cast("double")).alias("avg_total"),
+        mean_of("total").alias("avg_total"),
         F.sum("revenue").alias("revenue"),
     )
     return (

@@ -53,8 +53,11 @@ def _key(row):
     )
 
 
+EXACT = os.environ.get("REFERENCE_EXACT") == "1"
+
+
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, float) and isinstance(b, float) and not EXACT:
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return a == b
 
