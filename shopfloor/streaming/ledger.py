@@ -3,22 +3,26 @@
 Unlike the batch ``deplete_stock``, which takes a product's summed demand at
 once, the ledger replays lines one at a time: each line is taken from the
 product's warehouses fullest first, so the order of lines matters.  That is a
-sequential fold per product, kept as Structured Streaming state with
-``applyInPandasWithState``: the state is only that product's warehouse
-quantities (bounded by the number of warehouses), and a group holds only the
-lines of one micro-batch, so a hot product never needs its whole history in
-one task.
-
-Opening balances travel with each line through a stream-static join (one
-small list per product) and seed the state the first time a product is seen.
-Every batch writes the warehouse rows it changed and the demand it could not
-place into its own batch folder, then publishes the full stock snapshot as of
-that batch.
+sequential fold per product.  Each micro-batch is handled in
+``foreachBatch``:
+
+1. The batch's new distinct lines (de-duplicated against everything seen, in
+   stream state) get their invoice's loaded_at from the static invoices.
+2. The stock rows of the touched products, as left by the previous batch
+   (the opening stock for the first one), are put in front of them.
+3. Rows are hash-partitioned by product and sorted by stock rows first, then
+   loaded_at, invoice key and qty; one ``mapInPandas`` pass walks each
+   partition in order, keeping only the current product's warehouse
+   quantities.  A hot product's lines stream through; they are never gathered
+   into one frame.
+4. The changed stock rows and the unplaced demand are written as folders keyed
+   by the batch id, and the full stock snapshot as of the batch is published.
+   A replayed batch starts again from the previous batch's snapshot and finds
+   its folders already committed.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from decimal import Decimal
@@ -27,10 +31,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopfloor.sources import INVOICE_KEY
-from shopfloor.sources.snapshots import publish, read_latest
+from shopfloor.sources.snapshots import complete_versions, publish, read_latest
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming.common import batch_folders, new_work_dir, run_until_drained, table_path, table_stream
 
@@ -44,7 +47,6 @@ OUT_SCHEMA = T.StructType(
     ]
 )
 CHANGE_SCHEMA = T.StructType([*OUT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-STATE_SCHEMA = T.StructType([T.StructField("warehouses", T.StringType())])
 CENT = Decimal("0.01")
 
 
@@ -70,39 +72,67 @@ def take_line(warehouses: dict[str, Decimal | None], qty: Decimal) -> set[str]:
     return changed
 
 
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (product_id,) = key
-    lines = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        stored = json.loads(state.get[0])
-    else:
-        opening = lines["opening"].dropna()
-        stored = json.loads(opening.iloc[0]) if len(opening) else {}
-    warehouses = {w: (Decimal(q) if q is not None else None) for w, q in stored.items()}
-    lines["_q"] = lines["qty"].map(Decimal)
-    lines = lines.sort_values(["loaded_at", *INVOICE_KEY, "_q"], kind="stable")
-    changed: set[str] = set()
-    unmet = Decimal(0)
-    for q in lines["_q"]:
-        if warehouses:
-            changed |= take_line(warehouses, q)
-        else:
-            unmet += q
-    if warehouses:
-        state.update((json.dumps({w: (str(v) if v is not None else None) for w, v in warehouses.items()}),))
-    rows = [("stock", product_id, w, warehouses[w].quantize(CENT)) for w in sorted(changed)]
-    if unmet != 0:
-        rows.append(("unmet", product_id, None, unmet.quantize(CENT)))
-    yield pd.DataFrame(rows, columns=OUT_SCHEMA.fieldNames())
-
-
-def opening_balances(stock: DataFrame) -> DataFrame:
-    """(product_id, opening): each product's warehouse quantities as one JSON object."""
-    rows = stock.dropDuplicates(["product_id", "warehouse_id"])
-    return rows.groupBy("product_id").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("warehouse_id", F.col("qty").cast("string"))))).alias(
-            "opening"
-        )
+FOLD_ORDER = ["product_id", "seed_rank", "loaded_at", *INVOICE_KEY, "qty_sort"]
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The per-partition fold: rows arrive sorted by FOLD_ORDER."""
+    columns = OUT_SCHEMA.fieldNames()
+    product, warehouses, changed, unmet = None, {}, set(), Decimal(0)
+    out: list[tuple] = []
+
+    def close() -> None:
+        if product is None:
+            return
+        out.extend(("stock", product, w, warehouses[w].quantize(CENT)) for w in sorted(changed))
+        if unmet != 0:
+            out.append(("unmet", product, None, unmet.quantize(CENT)))
+
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.product_id != product:
+                close()
+                product, warehouses, changed, unmet = row.product_id, {}, set(), Decimal(0)
+            if row.seed_rank == 0:
+                warehouses[row.warehouse_id] = Decimal(row.qty) if isinstance(row.qty, str) else None
+            elif warehouses:
+                changed |= take_line(warehouses, Decimal(row.qty))
+            else:
+                unmet += Decimal(row.qty)
+        if len(out) > 10_000:
+            yield pd.DataFrame(out, columns=columns)
+            out = []
+    close()
+    yield pd.DataFrame(out, columns=columns)
+
+
+def replay_batch(lines: DataFrame, loaded: DataFrame, stock_before: DataFrame) -> DataFrame:
+    """Changed stock rows and unplaced demand after replaying ``lines`` (with
+    their invoice's loaded_at from ``loaded``) against ``stock_before``."""
+    replay = lines.join(loaded, INVOICE_KEY).select(
+        "product_id",
+        F.lit(1).alias("seed_rank"),
+        "loaded_at",
+        *INVOICE_KEY,
+        F.lit(None).cast("string").alias("warehouse_id"),
+        F.col("qty").cast("string").alias("qty"),
+        F.col("qty").cast(QTY).alias("qty_sort"),
+    )
+    touched = replay.select("product_id").distinct()
+    seeds = stock_before.join(touched, "product_id", "left_semi").select(
+        "product_id",
+        F.lit(0).alias("seed_rank"),
+        F.lit(None).cast("timestamp").alias("loaded_at"),
+        *[F.lit(None).cast("string").alias(c) for c in INVOICE_KEY],
+        "warehouse_id",
+        F.col("qty").cast("string").alias("qty"),
+        F.lit(None).cast(QTY).alias("qty_sort"),
+    )
+    return (
+        replay.unionByName(seeds)
+        .repartition("product_id")
+        .sortWithinPartitions(*FOLD_ORDER, "warehouse_id")
+        .mapInPandas(_replay, OUT_SCHEMA)
     )
 
 
@@ -116,40 +146,42 @@ def start_stock_ledger(
 ):
     """Start replaying streaming ``lines`` against ``stock``; ``invoices`` is static
     and gives each line its loaded_at (lines without an invoice are skipped)."""
+    keys = ["product_id", "warehouse_id"]
     loaded = invoices.dropDuplicates(INVOICE_KEY).select(*INVOICE_KEY, "loaded_at")
-    replay = (
-        lines.dropDuplicates()
-        .join(loaded, INVOICE_KEY)
-        .join(opening_balances(stock), "product_id", "left")
-        .select("product_id", "loaded_at", *INVOICE_KEY, F.col("qty").cast("string").alias("qty"), "opening")
-    )
-    moves = replay.groupBy("product_id").applyInPandasWithState(
-        _fold, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    opening = stock.dropDuplicates(keys).select(*keys, F.col("qty").cast(QTY).alias("qty"))
     changes_dir = os.path.join(work_dir, "changes")
     snapshot_dir = os.path.join(work_dir, "stock")
-    keys = ["product_id", "warehouse_id"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), changes_dir, version=batch_id)
-        latest = (
-            batch_folders(spark, changes_dir, CHANGE_SCHEMA)
-            .filter(F.col("kind") == "stock")
-            .groupBy(*keys)
-            .agg(F.max_by("qty", "batch_id").alias("_new"))
+        before = _snapshot_before(spark, snapshot_dir, batch_id, opening)
+        moves = replay_batch(batch, loaded, before).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        path = publish(moves, changes_dir, version=batch_id)
+        changed = spark.read.schema(CHANGE_SCHEMA).parquet(path).filter(F.col("kind") == "stock")
+        snapshot = before.join(changed.select(*keys, F.col("qty").alias("_new")), keys, "left").select(
+            *keys, F.coalesce("_new", "qty").cast(QTY).alias("qty")
         )
-        base = stock.dropDuplicates(keys).select(*keys, F.col("qty").cast(QTY).alias("qty"))
-        snapshot = base.join(latest, keys, "left").select(*keys, F.coalesce("_new", "qty").cast(QTY).alias("qty"))
         publish(snapshot, snapshot_dir, version=batch_id)
 
     writer = (
-        moves.writeStream.outputMode("append")
+        lines.dropDuplicates()
+        .writeStream.outputMode("append")
         .foreachBatch(per_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _snapshot_before(spark: SparkSession, snapshot_dir: str, batch_id: int, opening: DataFrame) -> DataFrame:
+    """The stock snapshot published by the latest batch before ``batch_id``, or the opening stock."""
+    earlier = [
+        p for p in complete_versions(spark, snapshot_dir)
+        if int(os.path.basename(p)[len("version="):].split(".", 1)[0]) < batch_id
+    ]
+    if not earlier:
+        return opening
+    return spark.read.parquet(max(earlier, key=os.path.basename))
+
+
 def unmet_demand(spark: SparkSession, work_dir: str) -> DataFrame:
     """Units of lines whose product had no stock row, per product."""
     return (
