@@ -73,3 +73,29 @@ def test_report_matches_reference(spark, data_root, folder, name):
         pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     assert_same(job(spark, path), duck(path), sql)
+
+
+VARIANTS = {
+    "returning_customers_last": (
+        lambda s, p: customers.returning_customers(s, p, gap="last"),
+        ref.RETURNING_CUSTOMERS_SQL.replace(
+            "min(d) FILTER (WHERE rn = 2) AS d2", "max(d) FILTER (WHERE rn >= 2) AS d2"
+        ),
+    ),
+    "top_product_components_bundles_only": (
+        lambda s, p: products.top_product_components(s, p, bundles_only=True),
+        ref.TOP_PRODUCT_COMPONENTS_SQL.replace(
+            "tp AS (SELECT product_id FROM ys GROUP BY",
+            "tp AS (SELECT product_id FROM ys WHERE product_id IN (SELECT product_id FROM bundles) GROUP BY",
+        ),
+    ),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(VARIANTS))
+def test_report_variant_matches_reference(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    job, sql = VARIANTS[name]
+    assert sql != ref.RETURNING_CUSTOMERS_SQL and sql != ref.TOP_PRODUCT_COMPONENTS_SQL
+    assert_same(job(spark, path), duck(path), sql)
