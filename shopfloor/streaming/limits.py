@@ -7,8 +7,8 @@ micro-batch is handled in ``foreachBatch``:
 
 1. Invoices loaded more than ``late`` days after their month ended are
    'late' and consume nothing.
-2. The other invoices, with their units per product (static lines) and the
-   customer's credit limit, are put together with the admitted state of their
+2. The other invoices, with their units per product (the lines the join
+   matched to them in this batch) and the customer's credit limit, are put together with the admitted state of their
    customer-months as left by the previous batch.
 3. Rows are hash-partitioned by (customer, month) and sorted by state first,
    then loaded_at and invoice key, and one ``mapInPandas`` pass walks each
@@ -21,9 +21,9 @@ micro-batch is handled in ``foreachBatch``:
    recomputes from the previous batch's state and finds its folders already
    committed, so decisions are taken once.
 
-Invoices arrive as a stream; their lines are expected to be in place when
-the invoice arrives (an invoice is written after its lines), so they are
-read through a join with the static lines table.
+Invoices and lines both arrive as streams and meet in a stream-stream join,
+where lines wait in state for their invoice; an invoice is expected to
+arrive after all its lines (it is written after them).
 """
 
 from __future__ import annotations
@@ -212,13 +212,14 @@ def start_monthly_limits(
     late: int = 7,
     trigger: dict | None = None,
 ):
-    """Start admission over streaming ``invoices``; ``lines`` and ``customers``
-    are static.  Returns the running query; decisions go to per-batch folders."""
-    units = (
-        lines.distinct()
-        .groupBy(*INVOICE_KEY, "product_id")
-        .agg(F.sum("qty").cast("string").alias("units"))
-    )
+    """Start admission over streaming ``invoices`` and ``lines``; ``customers`` is
+    static.  Returns the running query; decisions go to per-batch folders.
+
+    Lines wait in the state of a stream-stream join until their invoice
+    arrives, so a batch never scans the whole lines table.  Each batch sees its
+    new invoices (heads) and the lines matched to them; lines matched to an
+    invoice decided in an earlier batch arrived after it and are ignored.
+    """
     limits = customers.select("customer_id", F.col("credit_limit").cast("string").alias("credit_limit"))
     decisions_dir = os.path.join(work_dir, "decisions")
     state_dir = os.path.join(work_dir, "state")
@@ -228,25 +229,40 @@ def start_monthly_limits(
         .withColumn("deadline", _utc_midnight(F.date_add(F.last_day("invoice_date"), late + 1)))
         .select(*INVOICE_KEY, "customer_id", "month", "loaded_at", "total", "deadline")
     )
+    matched = heads.select(*INVOICE_KEY).join(lines.dropDuplicates(), INVOICE_KEY).select(
+        *INVOICE_KEY, F.lit(False).alias("is_head"), "product_id", "qty",
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          [("customer_id", "string"), ("month", "int"), ("loaded_at", "timestamp"), ("total", "decimal(12,2)"), ("deadline", "timestamp")]],
+    )
+    events = heads.select(
+        *INVOICE_KEY, F.lit(True).alias("is_head"), F.lit(None).cast("string").alias("product_id"),
+        F.lit(None).cast("decimal(12,2)").alias("qty"), "customer_id", "month", "loaded_at", "total", "deadline",
+    ).unionByName(matched)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        late_rows = batch.filter(F.col("loaded_at") >= F.col("deadline")).select(
+        head_rows = batch.filter(F.col("is_head")).drop("is_head", "product_id", "qty")
+        units = (
+            batch.filter(~F.col("is_head"))
+            .groupBy(*INVOICE_KEY, "product_id")
+            .agg(F.sum("qty").cast("string").alias("units"))
+        )
+        late_rows = head_rows.filter(F.col("loaded_at") >= F.col("deadline")).select(
             *INVOICE_KEY, "customer_id", "month", F.lit("late").alias("status"), F.lit(None).cast("string").alias("reason")
         )
-        on_time = batch.filter(F.col("loaded_at") < F.col("deadline"))
+        on_time = head_rows.filter(F.col("loaded_at") < F.col("deadline"))
         prior = _state_before(spark, state_dir, batch_id)
         decided, touched_state = decide_batch(spark, on_time, units, limits, prior, cap)
         publish(decided.unionByName(late_rows), decisions_dir, version=batch_id)
         # Keep untouched customer-months while their month can still get on-time invoices.
-        horizon = batch.select(F.max("loaded_at")).scalar()
+        horizon = head_rows.select(F.max("loaded_at")).scalar()
         kept = prior.join(touched_state.select("customer_id", "month").distinct(), ["customer_id", "month"], "left_anti")
-        kept = kept.filter(F.col("deadline") > horizon)
+        kept = kept.filter(F.coalesce(F.col("deadline") > horizon, F.lit(True)))
         publish(kept.unionByName(touched_state), state_dir, version=batch_id)
         batch.unpersist()
 
     writer = (
-        heads.writeStream.outputMode("append")
+        events.writeStream.outputMode("append")
         .foreachBatch(per_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
     )
@@ -273,13 +289,13 @@ def admission_decisions(spark: SparkSession, work_dir: str) -> DataFrame:
 def stream_monthly_limits(
     spark: SparkSession, root: str, work_dir: str | None = None, cap: float = 100, late: int = 7
 ) -> DataFrame:
-    """Read invoices under ``root`` as a stream until drained and return the
-    admission decision of every invoice."""
+    """Read invoices and invoice_lines under ``root`` as streams until drained
+    and return the admission decision of every invoice."""
     work_dir = work_dir or new_work_dir(spark, "monthly_limits")
     query = start_monthly_limits(
         spark,
         table_stream(spark, table_path(root, "invoices"), "invoices"),
-        read_table(spark, root, "invoice_lines"),
+        table_stream(spark, table_path(root, "invoice_lines"), "invoice_lines"),
         read_table(spark, root, "customers"),
         work_dir,
         cap,

@@ -117,10 +117,17 @@ def test_monthly_limits_resume_from_checkpoint(spark, data_root):
     whole = _rows(limits.stream_monthly_limits(spark, path, work_dir=tempfile.mkdtemp(prefix="limits-")))
     # Admission follows arrival, so the pieces arrive in loaded_at order.
     inv_dir = _split(path, "invoices", 3, ["loaded_at", "invoice_type", "branch", "invoice_number"])
+    lines_dir = _split(path, "invoice_lines", 2)
     work = tempfile.mkdtemp(prefix="limits-split-")
-    args = (read_table(spark, path, "invoice_lines"), read_table(spark, path, "customers"), work)
-    run_until_drained(limits.start_monthly_limits(spark, table_stream(spark, inv_dir, "invoices", max_files_per_trigger=1), *args))
-    run_until_drained(limits.start_monthly_limits(spark, table_stream(spark, inv_dir, "invoices"), *args))
+    customers = read_table(spark, path, "customers")
+
+    def run(max_files):
+        invoices = table_stream(spark, inv_dir, "invoices", max_files_per_trigger=max_files)
+        lines = table_stream(spark, lines_dir, "invoice_lines")
+        run_until_drained(limits.start_monthly_limits(spark, invoices, lines, customers, work))
+
+    run(1)
+    run(None)
     assert _rows(limits.admission_decisions(spark, work)) == whole
 
 
