@@ -35,7 +35,14 @@ from pyspark.sql import types as T
 from shopfloor.sources import INVOICE_KEY
 from shopfloor.sources.snapshots import complete_versions, publish, read_latest
 from shopfloor.sources.tables import read_table
-from shopfloor.streaming.common import batch_folders, new_work_dir, run_until_drained, table_path, table_stream
+from shopfloor.streaming.common import (
+    batch_folders,
+    fold_partitions,
+    new_work_dir,
+    run_until_drained,
+    table_path,
+    table_stream,
+)
 
 QTY = T.DecimalType(22, 2)
 OUT_SCHEMA = T.StructType(
@@ -130,7 +137,7 @@ def replay_batch(lines: DataFrame, loaded: DataFrame, stock_before: DataFrame) -
     )
     return (
         replay.unionByName(seeds)
-        .repartition("product_id")
+        .repartition(fold_partitions(lines.sparkSession), "product_id")
         .sortWithinPartitions(*FOLD_ORDER, "warehouse_id")
         .mapInPandas(_replay, OUT_SCHEMA)
     )

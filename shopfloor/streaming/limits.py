@@ -37,10 +37,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.session import cut_lineage
 from shopfloor.sources import INVOICE_KEY
 from shopfloor.sources.snapshots import complete_versions, publish
 from shopfloor.sources.tables import read_table
-from shopfloor.streaming.common import batch_folders, new_work_dir, run_until_drained, table_path, table_stream
+from shopfloor.streaming.common import (
+    batch_folders,
+    fold_partitions,
+    new_work_dir,
+    run_until_drained,
+    table_path,
+    table_stream,
+)
 
 OUT_SCHEMA = T.StructType(
     [
@@ -186,10 +194,12 @@ def decide_batch(
     )
     folded = (
         rows.unionByName(seeds)
-        .repartition("customer_id", "month")
+        .repartition(fold_partitions(spark), "customer_id", "month")
         .sortWithinPartitions(*FOLD_ORDER)
         .mapInPandas(admit(Decimal(str(cap))), FOLD_OUT)
     )
+    # Decisions and the new state come out of one pass; materialize it once.
+    folded = cut_lineage(folded)
     decisions = folded.filter(F.col("kind") == "decision").select(*OUT_SCHEMA.fieldNames())
     state = folded.filter(F.col("kind") == "state").select(*STATE_SCHEMA.fieldNames())
     return decisions, state
