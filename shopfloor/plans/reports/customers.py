@@ -308,3 +308,22 @@ def diverse_even_year_customers(m: Tables, year: int = 2012, more_than: int = 3)
     return numbered(out, [F.col("total_units").desc(), F.col("customer_id")]).select(
         "row_number", "customer_id", "total_units", "top_family_id"
     ).orderBy("row_number")
+
+
+@table_operator
+def monthly_credit_usage(m: Tables) -> DataFrame:
+    """Per customer and calendar month with invoices: billed, the credit limit
+    (0 for a customer missing from customers) and billed as a share of it
+    (null when the limit is 0)."""
+    billed = (
+        m.invoices.groupBy("customer_id", (F.year("invoice_date") * 100 + F.month("invoice_date")).cast("int").alias("month"))
+        .agg(F.sum("total").cast(BILLED).alias("billed"))
+    )
+    limits = m.customers.select("customer_id", "credit_limit")
+    return billed.join(limits, "customer_id", "left").select(
+        "customer_id",
+        "month",
+        "billed",
+        F.coalesce("credit_limit", F.lit(0)).cast("decimal(12,2)").alias("credit_limit"),
+        F.try_divide(F.col("billed").cast("double"), F.col("credit_limit").cast("double")).alias("usage"),
+    )

@@ -236,3 +236,23 @@ def zone_leaders(m: Tables, year: int = 2012, min_warehouses: int = 3) -> DataFr
         )
         .orderBy(F.col("best_billed").desc_nulls_last(), "zone_id")
     )
+
+
+@table_operator
+def reorder_suggestions(m: Tables) -> DataFrame:
+    """Stock rows below their reorder point, with the quantity to order: up to
+    the warehouse maximum when it is known and above the reorder point,
+    otherwise up to the reorder point.  A null qty counts as 0."""
+    qty = F.coalesce(F.col("qty"), F.lit(0))
+    target = F.when(F.col("max_qty") > F.col("reorder_point"), F.col("max_qty")).otherwise(F.col("reorder_point"))
+    return (
+        m.stock_rows.filter(F.col("reorder_point").isNotNull() & (qty < F.col("reorder_point")))
+        .select(
+            "product_id",
+            "warehouse_id",
+            qty.cast(UNITS).alias("qty"),
+            "reorder_point",
+            (target - qty).cast(UNITS).alias("order_qty"),
+        )
+        .orderBy("product_id", "warehouse_id")
+    )

@@ -575,3 +575,19 @@ SELECT product_id, CAST(sum(qty) AS DECIMAL(22,2)) AS units, count(DISTINCT ik)
 FROM sales WHERE seller_id IN (SELECT employee_id FROM ch) AND product_id IN (SELECT product_id FROM bundles)
 GROUP BY 1 HAVING count(DISTINCT ik) >= 5
 """
+
+REORDER_SUGGESTIONS_SQL = SALES_VIEWS + """
+SELECT product_id, warehouse_id, CAST(coalesce(qty, 0) AS DECIMAL(22,2)) AS qty, reorder_point,
+       CAST(CASE WHEN max_qty > reorder_point THEN max_qty ELSE reorder_point END - coalesce(qty, 0) AS DECIMAL(22,2)) AS order_qty
+FROM stk WHERE reorder_point IS NOT NULL AND coalesce(qty, 0) < reorder_point
+"""
+
+MONTHLY_CREDIT_USAGE_SQL = SALES_VIEWS + """
+, b AS (SELECT customer_id, CAST(year(invoice_date) * 100 + month(invoice_date) AS INTEGER) AS month,
+               CAST(sum(total) AS DECIMAL(38,2)) AS billed FROM inv GROUP BY 1, 2),
+l AS (SELECT rtrim(customer_id) AS customer_id, credit_limit FROM customers)
+SELECT b.customer_id, b.month, b.billed, CAST(coalesce(l.credit_limit, 0) AS DECIMAL(12,2)) AS credit_limit,
+       CASE WHEN l.credit_limit IS NULL OR l.credit_limit = 0 THEN NULL
+            ELSE CAST(b.billed AS DOUBLE) / CAST(l.credit_limit AS DOUBLE) END AS usage
+FROM b LEFT JOIN l USING (customer_id)
+"""

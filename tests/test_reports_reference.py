@@ -43,6 +43,8 @@ CASES = {
     "stockouts_with_surplus": (inventory.stockouts_with_surplus, ref.STOCKOUTS_WITH_SURPLUS_SQL),
     "zone_coverage": (inventory.zone_coverage, ref.ZONE_COVERAGE_SQL),
     "zone_leaders": (inventory.zone_leaders, ref.ZONE_LEADERS_SQL),
+    "reorder_suggestions": (inventory.reorder_suggestions, ref.REORDER_SUGGESTIONS_SQL),
+    "monthly_credit_usage": (customers.monthly_credit_usage, ref.MONTHLY_CREDIT_USAGE_SQL),
     "customers_by_credit": (customers.customers_by_credit, ref.CUSTOMERS_BY_CREDIT_SQL),
     "customer_last_year_stats": (customers.customer_last_year_stats, ref.CUSTOMER_LAST_YEAR_STATS_SQL),
     "low_spend_customers": (customers.low_spend_customers, ref.LOW_SPEND_CUSTOMERS_SQL),
