@@ -91,6 +91,26 @@ VARIANTS = {
             "tp AS (SELECT product_id FROM ys WHERE product_id IN (SELECT product_id FROM bundles) GROUP BY",
         ),
     ),
+    # Lower thresholds so that the comparison is made on rows, not on two empty results.
+    "product_pairs_low": (
+        lambda s, p: products.product_pairs(s, p, more_than=20),
+        ref.PRODUCT_PAIRS_SQL.replace("HAVING count(*) > 500", "HAVING count(*) > 20"),
+    ),
+    "large_family_product_sales_low": (
+        lambda s, p: products.large_family_product_sales(s, p, more_than=2),
+        ref.LARGE_FAMILY_PRODUCT_SALES_SQL.replace("HAVING count(*) > 20", "HAVING count(*) > 2"),
+    ),
+    "bundles_by_shape_three_three": (
+        lambda s, p: products.bundles_by_shape(s, p, components=3, categories=3),
+        ref.BUNDLES_BY_SHAPE_SQL.replace(
+            "count(DISTINCT component_id) = 3 AND count(DISTINCT category_id) = 2",
+            "count(DISTINCT component_id) = 3 AND count(DISTINCT category_id) = 3",
+        ),
+    ),
+    "large_category_profile_low": (
+        lambda s, p: products.large_category_profile(s, p, more_than=5),
+        ref.LARGE_CATEGORY_PROFILE_SQL.replace("HAVING count(*) > 100", "HAVING count(*) > 5"),
+    ),
 }
 
 
@@ -99,5 +119,8 @@ VARIANTS = {
 def test_report_variant_matches_reference(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     job, sql = VARIANTS[name]
-    assert sql != ref.RETURNING_CUSTOMERS_SQL and sql != ref.TOP_PRODUCT_COMPONENTS_SQL
-    assert_same(job(spark, path), duck(path), sql)
+    assert sql not in (
+        ref.RETURNING_CUSTOMERS_SQL, ref.TOP_PRODUCT_COMPONENTS_SQL, ref.PRODUCT_PAIRS_SQL,
+        ref.LARGE_FAMILY_PRODUCT_SALES_SQL, ref.BUNDLES_BY_SHAPE_SQL, ref.LARGE_CATEGORY_PROFILE_SQL,
+    )
+    assert assert_same(job(spark, path), duck(path), sql) > 0
