@@ -170,3 +170,49 @@ def test_numbering_is_gapless_and_ordered(spark):
     within = numbered_within(df, ["g"], [F.col("k")], "n").collect()
     for g, rows in itertools.groupby(sorted((r.g, r.k, r.n) for r in within), key=lambda r: r[0]):
         assert [n for _, _, n in rows] == list(range(1, len([1 for r in within if r.g == g]) + 1))
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.integers(0, 6), min_size=1, max_size=5),
+    st.integers(0, 25),
+    st.one_of(st.none(), st.integers(1, 8)),
+)
+def test_least_loaded_property(spark, loads, n_items, capacity):
+    loads_by = {f"c{i}": l for i, l in enumerate(loads)}
+    items = [f"i{j:03d}" for j in range(n_items)]
+    cands = spark.createDataFrame([("g", c, l) for c, l in loads_by.items()], "grp string, cand string, load int")
+    its = spark.createDataFrame([("g", i) for i in items], "grp string, item string")
+    got = {r.item: r.cand for r in least_loaded(its, cands, "grp", [F.col("item")], "cand", "load", capacity).collect()}
+    assert got == _greedy_assign(items, loads_by, capacity)
+
+
+def _rolled_python(prices, edges):
+    parents = {a for a, _ in edges}
+    children = {}
+    for (a, b), q in edges.items():
+        children.setdefault(a, []).append((b, q))
+    reach = _closure(set(edges))
+    cyclic = {a for a, d in reach if a == d}
+    bad = cyclic | {a for a, d in reach if d in cyclic}
+
+    def value(p):
+        if p not in parents:
+            return Decimal(prices.get(p, 0))
+        return sum((q * value(c) for c, q in children[p]), Decimal(0))
+
+    return {p: (None if p in bad else value(p)) for p in prices}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.data())
+def test_rolled_prices_property(spark, data):
+    names = [f"P{i}" for i in range(7)]
+    pairs = data.draw(st.sets(st.tuples(st.sampled_from(names), st.sampled_from(names)), max_size=12))
+    edges = {(a, b): Decimal(data.draw(st.integers(1, 3))) for a, b in pairs}
+    prices = {n: data.draw(st.integers(1, 9)) for n in names}
+    products = spark.createDataFrame([(n, Decimal(p)) for n, p in prices.items()], "product_id string, price decimal(12,2)")
+    bom = spark.createDataFrame([(a, b, q) for (a, b), q in edges.items()], "parent_id string, component_id string, qty decimal(12,2)")
+    got = {r.product_id: r.rolled_price for r in rolled_prices(products, bom).collect()}
+    want = _rolled_python(prices, edges)
+    assert {p: got[p] for p in want} == want
