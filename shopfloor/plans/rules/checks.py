@@ -203,21 +203,25 @@ def rule_monthly_credit(m: Tables) -> DataFrame:
 def rule_monthly_units(m: Tables, cap: float = 100) -> DataFrame:
     """Reject invoices that take a customer above ``cap`` units of one product in
     a calendar month (running total by date, then invoice key); one row per invoice."""
-    per = (
-        m.sales.groupBy(*INVOICE_KEY, "invoice_date", "customer_id", "product_id")
-        .agg(F.sum("qty").alias("_qty"))
-        .withColumn("_month", month_index("invoice_date"))
-    )
-    # A group whose quantities are never negative and sum to at most the cap
-    # cannot have a prefix above it; only the others need running totals.
+    # A customer-product-month whose line quantities are never negative and
+    # sum to at most the cap cannot have a prefix above it; those groups are
+    # found from the lines directly, and only the others are aggregated per
+    # invoice and get running totals.
     group = ["customer_id", "product_id", "_month"]
+    lines = m.sales.select(*INVOICE_KEY, "invoice_date", "customer_id", "product_id", "qty").withColumn(
+        "_month", month_index("invoice_date")
+    )
     contested = (
-        per.groupBy(*group)
-        .agg(F.sum("_qty").alias("_sum"), F.min("_qty").alias("_min"))
+        lines.groupBy(*group)
+        .agg(F.sum("qty").alias("_sum"), F.min("qty").alias("_min"))
         .filter((F.col("_sum") > F.lit(cap)) | (F.col("_min") < 0))
         .select(*group)
     )
-    per = per.join(contested, group, "left_semi")
+    per = (
+        lines.join(contested, group, "left_semi")
+        .groupBy(*INVOICE_KEY, "invoice_date", *group)
+        .agg(F.sum("qty").alias("_qty"))
+    )
     running = running_total(per, group, INVOICE_ORDER_LEVELS, "_qty", "_units")
     bad = (
         running.filter(F.col("_units") > F.lit(cap))
