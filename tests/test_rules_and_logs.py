@@ -151,3 +151,15 @@ def test_every_rule_returns_the_violations_layout(spark, data_root):
     m = Tables(spark, os.path.join(data_root, "sf0.001"))
     for rule in checks.BATCH_RULES:
         assert [(f.name, f.dataType) for f in rule(m).schema.fields] == [(f.name, f.dataType) for f in checks.VIOLATIONS.fields]
+
+
+def test_violations_rerun_replaces_the_same_snapshot_only(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="violations-"), "violations")
+    rows = [("r", "k1", "reject", "1", "0")]
+    first = spark.createDataFrame(rows, checks.VIOLATIONS)
+    checks.publish_violations(first, root, "2012-12")
+    checks.publish_violations(spark.createDataFrame(rows * 0 + [("r", "k2", "warn", "2", "0")], checks.VIOLATIONS), root, "2012-12")
+    checks.publish_violations(first, root, "2013-01")
+    latest_dec = read_latest(spark, os.path.join(root, "snapshot=2012-12"))
+    assert [r.entity_key for r in latest_dec.collect()] == ["k2"]
+    assert [r.entity_key for r in read_latest(spark, os.path.join(root, "snapshot=2013-01")).collect()] == ["k1"]
