@@ -97,7 +97,8 @@ def shard_rows(docs: DataFrame, dimensions: list[str], ties: list[str], shards:
     cell holding many rows.
     """
     order = ["curve", *ties]
-    rows = docs.withColumn("curve", curve_index(quantised(docs, dimensions, bits), bits))
+    # Written once: the range exchange reads its input twice, first for the bounds.
+    rows = materialized(docs.withColumn("curve", curve_index(quantised(docs, dimensions, bits), bits)))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
     rows = materialized(rows).withColumn("part", F.shiftright("at", 33))
     parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n"))  # one row for each partition
