@@ -13,7 +13,6 @@ import os
 import re
 import struct
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -41,8 +40,8 @@ CHECKSUMS = 0x80
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words with the blanks before them: no token reaches from a word into blanks.
 _PIECE = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-#: Words whose ids a process remembers (about 120 MB), and their characters at most.
-REMEMBERED, WORD = 600_000, 64
+#: Words whose ids a process remembers (about 300 MB), and their characters at most.
+REMEMBERED, WORD = 1_500_000, 64
 
 
 class WordEncoder:
@@ -56,17 +55,26 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()  # a character for each byte
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian integers of ``width`` bytes."""
         words = _PIECE.findall(text)
-        new = {w for w in words if w not in self.known}
+        new = [w for w in dict.fromkeys(words) if w not in self.known]
         if new and len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = set(words)
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array("H" if self.width == 2 else "I", found.ids).tobytes()
+            new = list(dict.fromkeys(words))
+        if new:
+            # In their order, new words still stand apart: all but the text's first begin with a blank.
+            found = self.tokenizer.encode_batch_fast(["".join(new)], add_special_tokens=False)[0].ids
+            ids = np.array(found, f"<u{self.width}")
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in new])) + 1
+            data, start = ids.tobytes(), 0
+            for word, end in zip(new, (ends * self.width).tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end
         ids = b"".join(map(self.known.__getitem__, words))
         for word in new:
             if len(word) > WORD:
