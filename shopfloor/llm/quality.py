@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.storage import materialized
+from shopfloor.llm.storage import bounded, materialized
 from shopfloor.llm.texts import map_texts, only, text_key
 
 SYMBOLS = b"#*$%&|<>"
@@ -163,21 +163,20 @@ def core_estimates(rows: DataFrame, floors: list[float], core: float = CORE, rou
 
     for _ in range(rounds):
         sums = (
-            rows.join(estimates, "part")
+            rows.join(bounded(estimates), "part")
             .withColumn("class", F.floor(16 * F.log2(_square_distance(size) + 1e-6)))
-            .groupBy("part", "class")
+            .groupBy("part", "class", "centre", "inverse")
             .agg(
-                F.first("centre").alias("centre"),
-                F.first("inverse").alias("inverse"),
                 F.count(F.lit(1)).alias("n"),
                 *[F.sum(off[i]).alias(f"s{i}") for i in range(size)],
                 *[F.sum(off[i] * off[j]).alias(f"p{i}_{j}") for i, j in pairs],
             )
         )
         before = estimates
-        estimates = materialized(sums.groupBy("part").applyInPandas(concentrate, start.schema))
+        # The exchange by part comes after the sums are complete, else it would carry those of every task.
+        estimates = materialized(sums.repartition("part").groupBy("part").applyInPandas(concentrate, start.schema))
     # The last round's scale belongs to the distances before it.
-    return before.drop("scale").join(estimates.select("part", "scale"), "part")
+    return materialized(before.drop("scale").join(estimates.select("part", "scale"), "part"))
 
 
 def verdicts(found: DataFrame) -> DataFrame:
@@ -193,7 +192,7 @@ def verdicts(found: DataFrame) -> DataFrame:
     passed = passed.withColumn("place", F.to_json(F.struct("lang", "source")))
     for part in ("place", "language"):
         sizes = passed.groupBy(part).agg((F.count(F.lit(1)) >= SOURCE_ROWS).alias(f"large_{part}"))
-        passed = passed.join(sizes, part)
+        passed = passed.join(bounded(materialized(sizes)), part)
     parts = F.array(F.when(F.col("large_place"), F.col("place")), F.when(F.col("large_language"), F.col("language")), F.lit("all"))
     rows = passed.select(*found.columns, F.array_compact(parts).alias("parts"), F.array(*[F.expr(f) for f in FEATURES]).alias("x"))
     rows = materialized(rows)
@@ -201,7 +200,7 @@ def verdicts(found: DataFrame) -> DataFrame:
     weight = F.col("n_words") / (F.col("n_words") + FEW_WORDS)
     distance = F.sqrt(weight * _square_distance(len(FEATURES)) / F.col("scale"))
     limit = chi_square(1 - REJECTED, len(FEATURES)) ** 0.5
-    judged = rows.withColumn("part", F.col("parts")[0]).join(estimates, "part").withColumn("distance", distance).withColumn("kept", F.col("distance") <= limit)
+    judged = rows.withColumn("part", F.col("parts")[0]).join(bounded(estimates), "part").withColumn("distance", distance).withColumn("kept", F.col("distance") <= limit)
     rest = found.where("base_failed").withColumn("distance", F.lit(None).cast("double")).withColumn("kept", F.lit(False))
     return rest.unionByName(judged.select(rest.columns))
 
