@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.bpe import RANKS, load_encoding, pieces
+from shopfloor.llm.storage import materialized
 from shopfloor.llm.texts import map_texts
 
 
@@ -62,4 +63,4 @@ def context_limits(histogram: DataFrame, block: int = 4096) -> DataFrame:
 def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals, losses and quantiles of the documents for every context limit."""
     histogram = length_histogram(spark.read.parquet(f"{folder}/documents.parquet"))
-    return context_limits(histogram)
+    return context_limits(materialized(histogram))
