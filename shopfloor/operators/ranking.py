@@ -72,8 +72,8 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def numbered(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """Global row numbers 1, 2, ... in ``order`` without gathering rows in one task.
+def numbered(df: DataFrame, order: Sequence[Column], name: str = "row_number", kind: str = "bigint") -> DataFrame:
+    """Global row numbers 1, 2, ... of type ``kind`` in ``order`` without gathering rows in one task.
 
     Rows are range-partitioned and sorted by the order keys; inside a sorted
     partition ``monotonically_increasing_id`` counts rows in order, and each
@@ -100,7 +100,7 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = "row_number") -
         ).alias("_offset"),
     )
     out = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("int")
+        name, (F.col("_offset") + F.col("_local")).cast(kind)
     )
     return out.drop("_mid", "_part", "_local", "_offset")
 
@@ -119,6 +119,6 @@ def numbered_within(
     keys = [F.col(c) for c in by]
     glob = numbered(df, [*keys, *order], "_g")
     firsts = glob.groupBy(*by).agg(F.min("_g").alias("_g0"))
-    return glob.join(firsts, list(by)).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop(
+    return glob.join(firsts, list(by)).withColumn(name, F.col("_g") - F.col("_g0") + 1).drop(
         "_g", "_g0"
     )

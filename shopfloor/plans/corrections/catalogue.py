@@ -86,7 +86,8 @@ def place_new_products(m: Tables, arrivals: DataFrame, cap: int = 20) -> DataFra
     own arrivals while it has fewer than ``cap`` products (counting the
     catalogue in ``m`` minus the arriving ids); the others overflow, in product
     id order, to the category with the fewest products at that moment (ties
-    to the lowest category id), with a notice.  Returns (product_id,
+    to the lowest category id), with a notice.  Once every category is full, the
+    rest stays without a category, with a notice too.  Returns (product_id,
     requested_category_id, category_id, notice).
     """
     arriving = arrivals.select("product_id", F.col("category_id").alias("requested_category_id")).dropDuplicates(
@@ -117,6 +118,7 @@ def place_new_products(m: Tables, arrivals: DataFrame, cap: int = 20) -> DataFra
         [F.col("product_id")],
         "_target",
         "_load",
+        capacity=cap,
     )
     return kept.select(
         "product_id",
@@ -131,8 +133,8 @@ def place_new_products(m: Tables, arrivals: DataFrame, cap: int = 20) -> DataFra
             F.concat(
                 F.lit("category "),
                 F.coalesce(F.col("requested_category_id"), F.lit("?")),
-                F.lit(" is full; placed in "),
-                F.col("_target"),
+                F.lit(" is full; "),
+                F.coalesce(F.concat(F.lit("placed in "), F.col("_target")), F.lit("no category has room")),
             ).alias("notice"),
         )
     )

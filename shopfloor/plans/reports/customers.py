@@ -142,7 +142,7 @@ def returning_customers(m: Tables, months: int = 5, gap: str = "second") -> Data
         F.coalesce("distinct_products", F.lit(0)).cast("bigint").alias("distinct_products"),
         F.coalesce("revenue", F.lit(0)).cast(AMOUNT).alias("revenue"),
     )
-    return numbered(out, [F.col("distinct_products").desc(), F.col("customer_id")]).select(
+    return numbered(out, [F.col("distinct_products").desc(), F.col("customer_id")], kind="int").select(
         "row_number", "customer_id", "distinct_products", "revenue"
     ).orderBy("row_number")
 
@@ -216,7 +216,7 @@ def even_year_customers(m: Tables) -> DataFrame:
             F.coalesce("last_year_units", F.lit(0)).cast(UNITS).alias("last_year_units"),
         )
     )
-    return numbered(out, [F.col("total_units").desc(), F.col("customer_id")]).select(
+    return numbered(out, [F.col("total_units").desc(), F.col("customer_id")], kind="int").select(
         "row_number", "customer_id", "total_units", "top_product_name", "last_year_units"
     ).orderBy("row_number")
 
@@ -305,7 +305,7 @@ def diverse_even_year_customers(m: Tables, year: int = 2012, more_than: int = 3)
         F.coalesce("total_units", F.lit(0)).cast(UNITS).alias("total_units"),
         "top_family_id",
     )
-    return numbered(out, [F.col("total_units").desc(), F.col("customer_id")]).select(
+    return numbered(out, [F.col("total_units").desc(), F.col("customer_id")], kind="int").select(
         "row_number", "customer_id", "total_units", "top_family_id"
     ).orderBy("row_number")
 

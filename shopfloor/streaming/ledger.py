@@ -59,15 +59,16 @@ CENT = Decimal("0.01")
 
 def take_line(warehouses: dict[str, Decimal | None], qty: Decimal) -> set[str]:
     """Take ``qty`` from ``warehouses`` (warehouse_id -> qty, None when unknown)
-    fullest first (ties to the lowest id); the last one takes what remains and
-    may go negative.  Null and negative quantities count as nothing available;
+    fullest first by their current quantity, null as 0 (ties to the lowest id);
+    the last one takes what remains and may go negative.  Null and negative
+    quantities count as nothing available;
     a warehouse that gives something starts from 0 if it was null.  Updates
     ``warehouses`` in place and returns the ids that changed."""
     def available(w: str) -> Decimal:
         q = warehouses[w]
         return max(q, Decimal(0)) if q is not None else Decimal(0)
 
-    order = sorted(warehouses, key=lambda w: (-available(w), w))
+    order = sorted(warehouses, key=lambda w: (-(warehouses[w] or Decimal(0)), w))
     changed = set()
     remaining = qty
     for i, w in enumerate(order):

@@ -87,7 +87,7 @@ def stock_ledger(folder: str) -> dict[tuple, Decimal | None]:
             q = whs[w]
             return max(q, Decimal(0)) if q is not None else Decimal(0)
 
-        order = sorted(whs, key=lambda w: (-avail(w), w))
+        order = sorted(whs, key=lambda w: (-(whs[w] or Decimal(0)), w))
         for i, w in enumerate(order):
             give = remaining if i == len(order) - 1 else min(avail(w), max(remaining, Decimal(0)))
             if give != 0:

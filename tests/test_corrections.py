@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.operators.hierarchy import leaf_paths
 from shopfloor.plans.corrections import catalogue, lines, staff, stock
 from shopfloor.sources import Tables
 from shopfloor.sources.tables import SCHEMAS
@@ -126,8 +127,11 @@ def test_place_new_products_fills_then_spreads(spark, data_root):
     assert out.count() == m.products.count()
     kept = out.filter(F.col("notice").isNull())
     assert kept.filter(F.col("category_id") != F.col("requested_category_id")).count() == 0
-    loads = sorted(r["count"] for r in out.groupBy("category_id").count().collect())
-    assert loads[-1] - loads[0] <= 1 or loads[0] >= 5
+    placed = out.filter(F.col("category_id").isNotNull())
+    loads = [r["count"] for r in placed.groupBy("category_id").count().collect()]
+    assert max(loads) <= 5
+    assert placed.count() == min(out.count(), 5 * m.fixed("categories").count())
+    assert {r[0].split("; ")[1] for r in out.filter("category_id is null").select("notice").collect()} <= {"no category has room"}
 
 
 def test_span_of_control_keeps_non_root_bosses_under_cap(spark, data_root):
@@ -163,3 +167,11 @@ def test_repair_single_root_is_idempotent(spark, data_root):
     twice = staff.repair_single_root(m.with_table("employees", emps))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.filter(F.col("boss_id").isNull()).count() == 1
+
+
+def test_direct_explosion_leaves_bundles_on_or_above_a_cycle(spark):
+    """A and B hold each other and C holds A; only D, made of X, can be split."""
+    bom = [("A", "B"), ("B", "A"), ("C", "A"), ("D", "X")]
+    rows = spark.createDataFrame([(p, c, Decimal(2)) for p, c in bom], "parent_id string, component_id string, qty decimal(12,2)")
+    for recursive in (True, False):
+        assert [(r[0], r[1], r[2]) for r in leaf_paths(rows, recursive).collect()] == [("D", "X", Decimal(2))]

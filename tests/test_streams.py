@@ -4,6 +4,7 @@ do not depend on how the input is split into batches or on restarts."""
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 import tempfile
 
 import pyarrow.parquet as pq
@@ -156,3 +157,12 @@ def test_stock_ledger_same_for_any_batch_split_and_restart(spark, data_root):
     run_until_drained(ledger.start_stock_ledger(spark, table_stream(spark, out, "invoice_lines"), invoices, stock_rows, work))
     got = {(r.product_id, r.warehouse_id): r.qty for r in read_latest(spark, os.path.join(work, "stock")).collect()}
     assert got == want
+
+
+def test_used_up_stock_goes_to_the_lowest_warehouse():
+    """Worked by hand: once nothing is left, the warehouse with the least takes every further line."""
+    stock = {"01": Decimal(-50), "02": Decimal(3), "03": None}
+    assert ledger.take_line(stock, Decimal(5)) == {"01", "02"}
+    assert stock == {"01": Decimal(-52), "02": Decimal(0), "03": None}
+    assert ledger.take_line(stock, Decimal(4)) == {"01"}
+    assert stock == {"01": Decimal(-56), "02": Decimal(0), "03": None}
