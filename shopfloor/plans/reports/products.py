@@ -724,3 +724,30 @@ def bundle_price_vs_components(m: Tables, more_than: int = 2) -> DataFrame:
         .select("product_id", trimmed("product_name").alias("product_name"), "price", "component_count", "components_price")
         .orderBy(F.col("component_count").desc(), "product_id")
     )
+
+
+@table_operator
+def sales_cube(m: Tables) -> DataFrame:
+    """Sales by year, branch and category with every subtotal, for dashboards.
+
+    "all" in a column means that the row covers all its values; the category of
+    products missing from the catalogue is "unknown".  Invoices and customers
+    count once in each row.  Lines are summed per invoice and category before
+    they are multiplied by the eight groupings.
+    """
+    category = F.coalesce(F.col("category_id"), F.lit("unknown")).alias("category_id")
+    base = (
+        m.sales.join(m.products.select("product_id", "category_id"), "product_id", "left")
+        .groupBy(F.year("invoice_date").cast("string").alias("year"), *INVOICE_KEY, "customer_id", category)
+        .agg(F.sum("qty").alias("qty"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    )
+    keys = ["year", "branch", "category_id"]
+    base = base.withColumn("_invoice", F.struct(*INVOICE_KEY))
+    cube = base.cube(*keys).agg(
+        F.sum("qty").cast(UNITS).alias("units"),
+        F.sum("amount").cast("decimal(38,4)").alias("revenue"),
+        F.count_distinct("_invoice").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    # No key is null in the data, so null stands for a subtotal.
+    return cube.select(*[F.coalesce(k, F.lit("all")).alias(k) for k in keys], "units", "revenue", "invoices", "customers")

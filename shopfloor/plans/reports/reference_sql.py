@@ -591,3 +591,12 @@ SELECT b.customer_id, b.month, b.billed, CAST(coalesce(l.credit_limit, 0) AS DEC
             ELSE CAST(b.billed AS DOUBLE) / CAST(l.credit_limit AS DOUBLE) END AS usage
 FROM b LEFT JOIN l USING (customer_id)
 """
+
+SALES_CUBE_SQL = SALES_VIEWS + """
+, rows AS (SELECT CAST(year(invoice_date) AS VARCHAR) AS y, branch AS b, coalesce(category_id, 'unknown') AS c, ik, customer_id, qty, amount
+           FROM sales LEFT JOIN prod USING (product_id))
+SELECT coalesce(y, 'all') AS year, coalesce(b, 'all') AS branch, coalesce(c, 'all') AS category_id,
+       CAST(sum(qty) AS DECIMAL(22,2)) AS units, CAST(sum(coalesce(amount, 0)) AS DECIMAL(38,4)) AS revenue,
+       count(DISTINCT ik) AS invoices, count(DISTINCT customer_id) AS customers
+FROM rows GROUP BY CUBE (y, b, c)
+"""

@@ -108,8 +108,7 @@ def compose_lines(folder: str) -> dict[tuple, tuple]:
     prices = {r["product_id"].rstrip(): r["price"] for r in _rows(folder, "products")}
     bom: dict[str, dict[str, Decimal]] = {}
     for r in _rows(folder, "bom"):
-        if r["qty"] > 0:
-            bom.setdefault(r["parent_id"].rstrip(), {}).setdefault(r["component_id"].rstrip(), r["qty"])
+        bom.setdefault(r["parent_id"].rstrip(), {}).setdefault(r["component_id"].rstrip(), r["qty"])
     pairs = {(p, c) for p, cs in bom.items() for c in cs}
     reach = set(pairs)
     while True:
@@ -117,8 +116,8 @@ def compose_lines(folder: str) -> dict[tuple, tuple]:
         if not more:
             break
         reach |= more
-    cyclic = {a for a, d in reach if a == d}
-    bundles = {p: cs for p, cs in bom.items() if p not in cyclic}
+    grounded = {a for a, d in reach if d not in bom}
+    bundles = {p: cs for p, cs in bom.items() if p in grounded and min(cs.values()) > 0}
     merged: dict[tuple, list] = {}
     for r in _distinct(_rows(folder, "invoice_lines")):
         k = _key(r)

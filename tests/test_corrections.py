@@ -175,3 +175,15 @@ def test_direct_explosion_leaves_bundles_on_or_above_a_cycle(spark):
     rows = spark.createDataFrame([(p, c, Decimal(2)) for p, c in bom], "parent_id string, component_id string, qty decimal(12,2)")
     for recursive in (True, False):
         assert [(r[0], r[1], r[2]) for r in leaf_paths(rows, recursive).collect()] == [("D", "X", Decimal(2))]
+
+
+def test_bundles_on_a_cycle_are_composed_when_they_use_something_up(spark):
+    """A = B + D and B = A + C: an invoice with one B and one D ends with one A."""
+    m = _bundle(
+        spark,
+        products=[(p, p, Decimal(7), "01", "001", 1) for p in "ABCD"],
+        bom=[("A", "B", Decimal(1)), ("A", "D", Decimal(1)), ("B", "A", Decimal(1)), ("B", "C", Decimal(1))],
+        invoices=[_invoice("00000001")],
+        invoice_lines=[("A", "0001", "00000001", p, Decimal(1), Decimal(7)) for p in "BD"],
+    )
+    assert [(r["product_id"], r["qty"], r["unit_price"]) for r in lines.compose_bundle_lines(m).collect()] == [("A", Decimal(1), Decimal(7))]

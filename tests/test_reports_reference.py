@@ -11,6 +11,7 @@ from shopfloor.plans.reports import reference_sql as ref
 from tests.reference import assert_same, duck
 
 CASES = {
+    "sales_cube": (products.sales_cube, ref.SALES_CUBE_SQL),
     "category_leaders": (products.category_leaders, ref.CATEGORY_LEADERS_SQL),
     "products_sold_in_year": (products.products_sold_in_year, ref.PRODUCTS_SOLD_IN_YEAR_SQL),
     "products_growing_yoy": (products.products_growing_yoy, ref.PRODUCTS_GROWING_YOY_SQL),
