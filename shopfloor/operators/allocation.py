@@ -109,23 +109,25 @@ def least_loaded_overall(
     candidate_id: str,
     load: str,
     capacity: int | None = None,
+    size: int = 1,
 ) -> DataFrame:
     """``least_loaded`` with one pool of candidates shared by all items.
 
     Items and slots are numbered with range partitioning instead of a single
-    window, so a large batch of items is never sorted in one task.
+    window, so a large batch of items is never sorted in one task.  Each item
+    adds ``size`` to the load of its candidate.
     """
     n_items = items.select(F.count(F.lit(1))).scalar()
     n_cands = candidates.select(F.count(F.lit(1))).scalar()
     top_load = candidates.select(F.max(load)).scalar()
-    top = top_load + F.ceil(n_items / n_cands)
+    top = top_load + F.ceil(n_items / n_cands) * size
     if capacity is not None:
         top = F.least(top, F.lit(capacity))
     ranked = numbered(items, item_order, "_k")
     slots = (
         candidates.withColumn("_hi", top.cast("int"))
-        .filter(F.col("_hi") > F.col(load))
-        .withColumn("_slot", F.explode(F.sequence((F.col(load) + 1).cast("int"), F.col("_hi"))))
+        .filter(F.col("_hi") >= F.col(load) + size)
+        .withColumn("_slot", F.explode(F.sequence((F.col(load) + size).cast("int"), F.col("_hi"), F.lit(size).cast("int"))))
         .select(candidate_id, "_slot")
     )
     slots = numbered(slots, [F.col("_slot"), F.col(candidate_id)], "_k").filter(F.col("_k") <= n_items)

@@ -1,19 +1,22 @@
 """Bulk corrections of staff, warehouse managers and customer sellers.
 
 Each job returns the new state of the table it corrects (the key and the
-corrected columns) and leaves its input unchanged; ``publish`` from
-``shopfloor.sources.snapshots`` writes it as a new snapshot version.
+corrected columns) and leaves its input unchanged; ``publish_correction`` from
+``shopfloor.plans.corrections.writing`` writes the whole table as a new version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import BILLED, in_year
 from shopfloor.operators.allocation import least_loaded, least_loaded_overall
-from shopfloor.operators.hierarchy import subordinates
 from shopfloor.operators.ranking import numbered, winner, winner_expr
+from shopfloor.operators.running import running_total
+from shopfloor.session import cut_lineage
 from shopfloor.sources import Tables, table_operator
 
 
@@ -191,52 +194,94 @@ def reassign_customer_sellers(m: Tables) -> DataFrame:
     )
 
 
+def _judge_teams(reports: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
+    """Decide bottom-up which ``reports`` (employee_id, boss_id, changed) stay with their boss.
+
+    A boss is decided once the teams of all direct reports are, so a round
+    handles a whole layer of the tree.  Returns the reports that must leave with
+    the size of their ``team`` (themselves included), and every decided boss
+    with theirs.  Reports on a cycle are never decided and stay.
+    """
+    bosses = reports.select(F.col("boss_id").alias("employee_id")).distinct().withColumn("_leads", F.lit(True))
+    pending = cut_lineage(
+        reports.join(bosses, "employee_id", "left").withColumn("team", F.when(F.col("_leads").isNull(), F.lit(1).cast("long"))).drop("_leads")
+    )
+    leaving, teams = [], []
+    while True:
+        waiting = pending.filter(F.col("team").isNull()).select("boss_id").distinct()
+        ready = pending.join(waiting, "boss_id", "left_anti").withColumn("_block", F.floor(F.col("employee_id") / 100_000))
+        total = running_total(ready, ["boss_id"], [["changed"], ["_block"], ["employee_id"]], "team", "_total")
+        judged = cut_lineage(total.withColumn("stays", ~F.col("changed") | (F.col("_total") <= cap)).drop("_total", "_block"))
+        leaving.append(judged.filter(~F.col("stays")).select("employee_id", "team"))
+        sizes = judged.groupBy(F.col("boss_id").alias("employee_id")).agg(
+            (1 + F.coalesce(F.sum(F.when(F.col("stays"), F.col("team"))), F.lit(0))).alias("_team")
+        )
+        teams.append(sizes.withColumnRenamed("_team", "team"))
+        if judged.isEmpty():
+            return functools.reduce(DataFrame.unionByName, leaving), functools.reduce(DataFrame.unionByName, teams)
+        pending = cut_lineage(
+            pending.join(waiting, "boss_id", "left_semi")
+            .join(sizes, "employee_id", "left")
+            .select("employee_id", "boss_id", "changed", F.coalesce("team", "_team").alias("team"))
+        )
+
+
 def limit_span_of_control(employees: DataFrame, changes: DataFrame, cap: int = 20) -> DataFrame:
     """Apply proposed (employee_id, boss_id) moves or hires while keeping every
-    non-root boss at no more than ``cap`` direct reports.
-
-    Under a boss who would exceed the cap, the unchanged reports stay and the
-    changed ones are kept in employee id order up to the cap.  The others move,
-    in employee id order, to the boss with fewest direct reports among the
-    non-root bosses with room (ties to the lowest id), never to a boss inside
-    a moving employee's own subtree; when no boss has room they go to the root
-    (the bossless employee with the lowest id).  Returns the new
-    (employee_id, boss_id, moved) snapshot.
+    non-root boss at no more than ``cap`` reports, direct and indirect.
+
+    Under each boss, the unchanged reports stay with their teams; the changed
+    ones stay in employee id order as long as all teams so far fit the cap.
+    The others move with their team, larger teams first, then in employee id
+    order, to the boss with fewest reports that has room for the team (ties to
+    the lowest id), else to the root (the bossless employee with the lowest
+    id).  Only bosses right below the root are considered: further down, a team
+    would also count for every boss above.  Returns the new (employee_id,
+    boss_id, moved) snapshot.
     """
     proposal = changes.select("employee_id", F.col("boss_id").alias("_proposed")).dropDuplicates(["employee_id"])
-    state = (
+    state = cut_lineage(
         employees.select("employee_id", "boss_id")
+        .distinct()
         .join(proposal, "employee_id", "full")
         .select(
             "employee_id",
             F.coalesce("_proposed", "boss_id").alias("boss_id"),
-            F.col("_proposed").isNotNull().alias("_changed"),
+            F.col("_proposed").isNotNull().alias("changed"),
         )
     )
-    root = state.filter(F.col("boss_id").isNull()).select(F.min("employee_id")).scalar()
-    ranked = state.filter(F.col("boss_id").isNotNull() & (F.col("boss_id") != root)).select(
-        "employee_id", "boss_id", "_changed"
-    )
-    w = Window.partitionBy("boss_id").orderBy(F.col("_changed"), F.col("employee_id"))
-    ranked = ranked.withColumn("_pos", F.row_number().over(w))
-    over = ranked.filter(F.col("_changed") & (F.col("_pos") > cap)).select("employee_id")
-    staying = state.join(over, "employee_id", "left_anti")
-    loads = (
-        staying.filter(F.col("boss_id").isNotNull())
-        .groupBy(F.col("boss_id").alias("candidate"))
-        .agg(F.count(F.lit(1)).alias("_load"))
-        .filter((F.col("_load") < cap) & (F.col("candidate") != root))
-    )
-    below_movers = (
-        subordinates(state.select("employee_id", "boss_id"))
-        .join(over, "employee_id", "left_semi")
-        .select(F.col("subordinate_id").alias("candidate"))
-        .unionByName(over.select(F.col("employee_id").alias("candidate")))
-        .distinct()
+    root = F.lit(state.filter(F.col("boss_id").isNull()).agg(F.min("employee_id")).first()[0]).cast("long")
+    below_root = F.col("boss_id").eqNullSafe(root)
+    leaving, teams = _judge_teams(state.filter(F.col("boss_id").isNotNull() & ~below_root), cap)
+    leaving = cut_lineage(leaving)
+    loads = cut_lineage(
+        state.filter(below_root)
+        .join(teams, "employee_id")
+        .select(F.col("employee_id").alias("candidate"), (F.col("team") - 1).alias("_load"))
     )
-    candidates = loads.join(below_movers, "candidate", "left_anti")
-    placed = least_loaded_overall(over, candidates, [F.col("employee_id")], "candidate", "_load", cap)
-    moved = placed.select("employee_id", F.coalesce(F.col("candidate"), F.lit(root)).alias("boss_id"))
-    return staying.select("employee_id", "boss_id", F.lit(False).alias("moved")).unionByName(
-        moved.withColumn("moved", F.lit(True))
+    placed = []
+    # A team that leaves has at most cap + 1 members unless it was too large before.
+    sizes = leaving.filter(F.col("team") <= cap).select("team").distinct().orderBy(F.desc("team")).collect()
+    for (size,) in sizes:
+        room = loads.filter(F.col("_load") + size <= cap)
+        if room.isEmpty():
+            continue
+        found = least_loaded_overall(
+            leaving.filter(F.col("team") == size).select("employee_id"), room, [F.col("employee_id")], "candidate", "_load", cap, size
+        )
+        found = cut_lineage(found.filter(F.col("candidate").isNotNull()))
+        placed.append(found.select("employee_id", "candidate"))
+        added = found.groupBy("candidate").agg((F.count(F.lit(1)) * size).alias("_added"))
+        loads = cut_lineage(
+            loads.join(added, "candidate", "left").select("candidate", (F.col("_load") + F.coalesce("_added", F.lit(0))).alias("_load"))
+        )
+    moved = leaving.select("employee_id", F.lit(True).alias("moved"), root.alias("_to"))
+    if placed:
+        moved = moved.join(functools.reduce(DataFrame.unionByName, placed), "employee_id", "left").select(
+            "employee_id", "moved", F.coalesce("candidate", "_to").alias("_to")
+        )
+    return state.join(moved, "employee_id", "left").select(
+        "employee_id",
+        F.when(F.col("moved"), F.col("_to")).otherwise(F.col("boss_id")).alias("boss_id"),
+        F.coalesce("moved", F.lit(False)).alias("moved"),
     )

@@ -43,15 +43,6 @@ def unmet_demand(m: Tables) -> DataFrame:
     return product_demand(m).join(m.stock_rows.select("product_id"), "product_id", "left_anti")
 
 
-def stock_after(stock: DataFrame, changed: DataFrame) -> DataFrame:
-    """The whole stock snapshot with ``changed`` (product_id, warehouse_id, qty) rows replacing theirs."""
-    keys = ["product_id", "warehouse_id"]
-    return stock.join(changed.select(*keys), keys, "left_anti").unionByName(
-        stock.join(changed.withColumnRenamed("qty", "_new"), keys).withColumn("qty", F.col("_new")).drop("_new"),
-        allowMissingColumns=True,
-    )
-
-
 def propagate_bundle_changes(m: Tables, changes: DataFrame) -> DataFrame:
     """Move component stock to follow changes in bundle stock.
 

@@ -1,6 +1,10 @@
 """Rule outputs that are logs rather than violations: invoice validation,
-customer change audit and coupon eligibility, plus the writers that append
-them and apply accepted customer changes."""
+customer change audit and coupon eligibility, plus the customers after the
+accepted changes.
+
+A log grows by runs: ``publish(log, root, version=run)`` adds a run's rows once,
+however often it is repeated, and ``read_log`` reads the rows of all runs.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.sources import CUSTOMER_STATE, INVOICE_KEY, Tables, revenue_of, table_operator
-from shopfloor.sources.snapshots import publish
 
 AUDIT_COLUMNS = [
     "statement_id",
@@ -75,11 +78,6 @@ def invoice_validation_log(
     return validate_invoices(m.invoices, m.sales, as_of, include_tax, deleted_lines)
 
 
-def append_log(log: DataFrame, path: str) -> None:
-    """Append log rows to the Parquet table at ``path``."""
-    log.write.mode("append").parquet(path)
-
-
 def audit_changes(changes: DataFrame) -> DataFrame:
     """Audit rows for customer change rows (repeats count once).
 
@@ -150,8 +148,3 @@ def coupon_eligibility(m: Tables, categories: tuple[str, ...] = ("0001", "0002")
         .select(*INVOICE_KEY, "customer_id")
         .distinct()
     )
-
-
-def write_coupons(coupons: DataFrame, root: str) -> str:
-    """Publish the coupons table as a new version under ``root`` (readers take the newest)."""
-    return publish(coupons, root)

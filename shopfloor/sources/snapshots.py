@@ -89,3 +89,11 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no published version under {root}")
     return spark.read.parquet(path)
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a log whose runs were published under ``root``; a repeated run counts once."""
+    runs = {_key(os.path.basename(path)): path for path in sorted(complete_versions(spark, root))}
+    if not runs:
+        raise FileNotFoundError(f"no published version under {root}")
+    return spark.read.parquet(*runs.values())

@@ -146,16 +146,16 @@ def publish_gate_outputs(spark: SparkSession, work_dir: str, products: DataFrame
 
     The tables are the accepted invoices and their distinct lines (the sales
     tables), the quarantined invoices with their reason, the validation log of
-    the accepted invoices and their coupons.
+    all invoices and the coupons of the accepted ones.
     """
     status = gate_status(spark, work_dir)
     accepted = status.filter(F.col("status") == "accepted").select(*INVOICE_KEY)
+    read = {name: landed(spark, work_dir, name) for name in ("invoices", "invoice_lines")}
     m = Tables(
         spark,
         None,
         {
-            "invoices": landed(spark, work_dir, "invoices").join(accepted, INVOICE_KEY, "left_semi"),
-            "invoice_lines": landed(spark, work_dir, "invoice_lines").join(accepted, INVOICE_KEY, "left_semi"),
+            **{name: rows.join(accepted, INVOICE_KEY, "left_semi") for name, rows in read.items()},
             "products": products,
             "customers": customers,
         },
@@ -164,7 +164,7 @@ def publish_gate_outputs(spark: SparkSession, work_dir: str, products: DataFrame
         "accepted_invoices": m.invoices,
         "accepted_lines": m.lines,
         "quarantined_invoices": status.filter(F.col("status") == "quarantined"),
-        "invoice_validation_log": invoice_validation_log(m),
+        "invoice_validation_log": invoice_validation_log(Tables(spark, None, read)),
         "coupons": coupon_eligibility(m),
     }
     return {name: publish(df, os.path.join(out_root, name)) for name, df in outputs.items()}

@@ -134,14 +134,33 @@ def test_place_new_products_fills_then_spreads(spark, data_root):
     assert {r[0].split("; ")[1] for r in out.filter("category_id is null").select("notice").collect()} <= {"no category has room"}
 
 
-def test_span_of_control_keeps_non_root_bosses_under_cap(spark, data_root):
+@pytest.mark.parametrize("cap", [3, 20])
+def test_span_of_control_caps_all_reports_and_keeps_the_tree(spark, data_root, cap):
     path = _folder(data_root, "sf0.1")
     emps = spark.read.parquet(os.path.join(path, "employees.parquet")).select("employee_id", "boss_id")
-    out = staff.limit_span_of_control(emps, emps.filter(F.col("boss_id").isNotNull()), cap=3).cache()
-    assert out.count() == emps.count()
-    root = out.filter(F.col("boss_id").isNull()).agg(F.min("employee_id")).first()[0]
-    spans = out.filter(F.col("boss_id").isNotNull() & (F.col("boss_id") != root)).groupBy("boss_id").count()
-    assert spans.filter(F.col("count") > 3).count() == 0
+    out = staff.limit_span_of_control(emps, emps.filter(F.col("boss_id").isNotNull()), cap=cap)
+    boss = {r.employee_id: r.boss_id for r in out.collect()}
+    assert len(boss) == emps.count() == out.count()
+    root = min(e for e, b in boss.items() if b is None)
+    below = dict.fromkeys(boss, 0)
+    for employee in boss:
+        above, steps = boss[employee], 0
+        while above is not None:
+            below[above] += 1
+            above, steps = boss[above], steps + 1
+            assert steps <= len(boss)
+    assert max(n for e, n in below.items() if e != root) <= cap
+
+
+def test_span_of_control_moves_teams_to_where_they_fit(spark):
+    """Worked by hand, cap 3: boss 2 has 4 and 5; 6 arrives with 7 below, which makes 4 reports."""
+    emps = [(1, None), (2, 1), (3, 1), (4, 2), (5, 2), (6, 1), (7, 6), (8, 3)]
+    rows = spark.createDataFrame(emps, "employee_id long, boss_id long")
+    moves = spark.createDataFrame([(6, 2)], "employee_id long, boss_id long")
+    got = {r.employee_id: (r.boss_id, r.moved) for r in staff.limit_span_of_control(rows, moves, cap=3).collect()}
+    assert got == {e: (b, False) for e, b in emps} | {6: (3, True)}
+    got = {r.employee_id: (r.boss_id, r.moved) for r in staff.limit_span_of_control(rows, moves, cap=2).collect()}
+    assert got[6] == (1, True)
 
 
 def test_delete_unstocked_refuses_products_with_stock(spark):

@@ -102,7 +102,7 @@ def test_gate_and_audit_same_for_any_batch_split(spark, data_root):
     accepted = {r[:3] for r in whole_gate if r[3] == "accepted"}
     assert {tuple(r)[:3] for r in spark.read.parquet(out["accepted_invoices"]).collect()} == accepted
     logged = {tuple(r)[:3] for r in spark.read.parquet(out["invoice_validation_log"]).collect()}
-    assert logged == accepted
+    assert logged == {r[:3] for r in whole_gate}
     assert {tuple(r)[:3] for r in spark.read.parquet(out["coupons"]).collect()} <= accepted
 
     whole_audit = _rows(audit.stream_customer_audit(spark, path, work_dir=tempfile.mkdtemp(prefix="audit-")))
