@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 from shopfloor.functions import key_text, month_index
 from shopfloor.operators.hierarchy import (
     reporting_edges,
-    shared_bom_reach,
+    shared_cycle_pairs,
     shared_rolled_prices,
-    shared_subordinates,
+    shared_team_totals,
 )
 from shopfloor.operators.running import running_total
 from shopfloor.sources import INVOICE_KEY, Tables, table_operator
@@ -77,7 +77,7 @@ def _as_date(value: str | dt.date) -> dt.date:
 def rule_acyclic_bom(m: Tables) -> DataFrame:
     """Reject bill-of-materials edges whose component is, or contains at any depth, its parent."""
     edges = m.bom_rows.select("parent_id", "component_id")
-    reach = shared_bom_reach(m)
+    reach = shared_cycle_pairs(m)
     back = reach.select(F.col("ancestor").alias("component_id"), F.col("descendant").alias("parent_id"))
     bad = edges.filter(F.col("parent_id") == F.col("component_id")).unionByName(
         edges.join(back, ["parent_id", "component_id"], "left_semi")
@@ -92,12 +92,7 @@ def rule_boss_salary(m: Tables, ratio: float = 0.2) -> DataFrame:
     """Reject bosses paid more than ``ratio`` of the salary of everyone below them."""
     emps = m.employees.select("employee_id", "boss_id", "salary")
     bosses = reporting_edges(emps).select(F.col("boss_id").alias("employee_id")).distinct()
-    payroll = (
-        shared_subordinates(m)
-        .join(emps.select(F.col("employee_id").alias("subordinate_id"), F.col("salary").alias("_s")), "subordinate_id")
-        .groupBy("employee_id")
-        .agg(F.sum("_s").alias("payroll"))
-    )
+    payroll = shared_team_totals(m).select("employee_id", "payroll")
     limit = (F.col("payroll") * F.lit(ratio).cast("decimal(10,4)")).cast("decimal(38,2)")
     bad = (
         emps.join(bosses, "employee_id", "left_semi")
@@ -118,7 +113,7 @@ def rule_boss_tenure_and_span(
     emps = m.employees.select("employee_id", "boss_id", "hire_date")
     staff = emps.select(F.count(F.lit(1))).scalar()
     bosses = reporting_edges(emps).select(F.col("boss_id").alias("employee_id")).distinct()
-    span = shared_subordinates(m).groupBy("employee_id").agg(F.count(F.lit(1)).alias("subs"))
+    span = shared_team_totals(m).select("employee_id", F.col("subordinates").cast("bigint").alias("subs"))
     tenure = F.lit(when.year) - F.year("hire_date")
     bad = (
         emps.filter(F.col("boss_id").isNotNull())

@@ -1,8 +1,7 @@
 """Reporting-line roll-ups: subordinates and their payroll at any depth.
 
-The tree is resolved once into (employee, subordinate) pairs by iterated
-distributed joins (see ``shopfloor.operators.hierarchy.subordinates``); each
-roll-up is then one aggregate over those pairs.
+Both come from ``shopfloor.operators.hierarchy.totals_below``, which adds up
+the reporting tree layer by layer.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.operators.hierarchy import shared_subordinates
+from shopfloor.operators.hierarchy import shared_team_totals
 from shopfloor.sources import Tables, table_operator
 
 
@@ -18,29 +17,15 @@ from shopfloor.sources import Tables, table_operator
 def subordinate_counts(m: Tables, only_higher_id: bool = False) -> DataFrame:
     """Direct and indirect reports of every employee.  With ``only_higher_id``
     only subordinates whose id is above their own direct boss's id count."""
-    emps = m.employees.select("employee_id", "boss_id")
-    pairs = shared_subordinates(m)
-    if only_higher_id:
-        higher = emps.filter(F.col("employee_id") > F.col("boss_id")).select(
-            F.col("employee_id").alias("subordinate_id")
-        )
-        pairs = pairs.join(higher, "subordinate_id", "left_semi")
-    counts = pairs.groupBy("employee_id").agg(F.count(F.lit(1)).alias("subordinates"))
-    return emps.select("employee_id").join(counts, "employee_id", "left").select(
-        "employee_id", F.coalesce("subordinates", F.lit(0)).cast("bigint").alias("subordinates")
+    count = F.coalesce("higher" if only_higher_id else "subordinates", F.lit(0))
+    return m.employees.select("employee_id").join(shared_team_totals(m), "employee_id", "left").select(
+        "employee_id", count.cast("bigint").alias("subordinates")
     )
 
 
 @table_operator
 def subordinate_payroll(m: Tables) -> DataFrame:
     """Total salary of every employee's direct and indirect reports."""
-    emps = m.employees.select("employee_id", "boss_id", "salary")
-    pay = (
-        shared_subordinates(m)
-        .join(emps.select(F.col("employee_id").alias("subordinate_id"), "salary"), "subordinate_id")
-        .groupBy("employee_id")
-        .agg(F.sum("salary").alias("payroll"))
-    )
-    return emps.select("employee_id").join(pay, "employee_id", "left").select(
+    return m.employees.select("employee_id").join(shared_team_totals(m), "employee_id", "left").select(
         "employee_id", F.coalesce("payroll", F.lit(0)).cast("decimal(38,2)").alias("payroll")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.operators.allocation import deplete, least_loaded, least_loaded_overall
-from shopfloor.operators.hierarchy import cyclic_products, leaf_paths, reachable_pairs, rolled_prices, subordinates
+from shopfloor.operators.hierarchy import cyclic_products, grounded_bundles, leaf_paths, reachable_pairs, rolled_prices, totals_below
 from shopfloor.operators.ranking import numbered, numbered_within
 from shopfloor.operators.running import running_total
 from shopfloor.streaming.ledger import take_line
@@ -65,14 +65,26 @@ def test_rolled_price_counts_every_path_and_nulls_cycles(spark):
     assert leaves[("A", "C")] == Decimal(7) and ("P", "Q") not in leaves
 
 
-def test_subordinates_match_python_walk(spark):
+def test_totals_below_match_python_walk(spark):
+    """A random tree, an unknown boss, a chain, a cycle of five with a tail, and one who is their own boss."""
     rng = random.Random(7)
-    emps = [(1, None)] + [(i, rng.randint(1, i - 1)) for i in range(2, 60)] + [(60, None), (61, 60), (62, 999)]
-    df = spark.createDataFrame(emps, "employee_id bigint, boss_id bigint")
-    got = {(r.employee_id, r.subordinate_id) for r in subordinates(df).collect()}
+    emps = [(1, None)] + [(i, rng.randint(1, i - 1)) for i in range(2, 40)] + [(60, None), (61, 60), (62, 999)]
+    emps += [(i, i - 1) for i in range(63, 75)] + [(80, 84), (81, 80), (82, 81), (83, 82), (84, 83), (85, 82), (86, 85), (90, 90)]
+    pay = {e: None if e % 7 == 0 else e for e, _ in emps}
+    df = spark.createDataFrame([(e, b, pay[e]) for e, b in emps], "employee_id bigint, boss_id bigint, pay bigint")
+    got = {r.employee_id: (r.n, r.pay) for r in totals_below(df, {"n": F.lit(1), "pay": F.col("pay")}).collect()}
     known = {e for e, _ in emps}
-    edges = {(b, e) for e, b in emps if b in known}
-    assert got == _closure(edges)
+    below = {e: [] for e in known}
+    for boss, employee in _closure({(b, e) for e, b in emps if b in known}):
+        if boss != employee:
+            below[boss].append(employee)
+    paid = {e: [pay[s] for s in staff if pay[s] is not None] for e, staff in below.items()}
+    assert got == {e: (len(staff) or None, sum(paid[e]) if paid[e] else None) for e, staff in below.items()}
+
+
+def test_only_bundles_that_lead_to_a_simple_product_are_grounded(spark):
+    pairs = [("A", "B"), ("B", "A"), ("B", "X"), ("C", "D"), ("D", "C"), ("E", "A"), ("F", "C")]
+    assert {r[0] for r in grounded_bundles(_edges(spark, pairs)).collect()} == {"A", "B", "E"}
 
 
 def _greedy_deplete(rows, demand):
