@@ -133,9 +133,9 @@ def returning_customers(m: Tables, months: int = 5, gap: str = "second") -> Data
         spans = first.filter(F.col("last") > F.col("first")).withColumn("other", F.col("last"))
     chosen = spans.filter(month_index("other") - month_index("first") >= months).select("customer_id")
     stats = (
-        m.sales.join(chosen, "customer_id", "left_semi")
-        .groupBy("customer_id")
+        m.sales.groupBy("customer_id")
         .agg(F.count_distinct("product_id").alias("distinct_products"), revenue_of().alias("revenue"))
+        .join(chosen, "customer_id")
     )
     out = chosen.join(stats, "customer_id", "left").select(
         "customer_id",
@@ -193,12 +193,12 @@ def even_year_customers(m: Tables) -> DataFrame:
     chosen = _even_year_only(m)
     last = m.last_year()
     bought = (
-        m.sales.join(chosen, "customer_id", "left_semi")
-        .groupBy("customer_id", "product_id")
+        m.sales.groupBy("customer_id", "product_id")
         .agg(
             F.sum("qty").alias("units"),
             F.sum(F.when(in_year("invoice_date", last), F.col("qty")).otherwise(0)).alias("last_units"),
         )
+        .join(chosen, "customer_id")
     )
     per = bought.groupBy("customer_id").agg(
         F.sum("units").alias("total_units"),
@@ -271,7 +271,7 @@ def all_category_customers(m: Tables, year: int = 2012, band: tuple[float, float
 def diverse_even_year_customers(m: Tables, year: int = 2012, more_than: int = 3) -> DataFrame:
     """Customers buying more than ``more_than`` categories in ``year`` and never in
     an odd year, with all-time units and their top family that year."""
-    odd = m.invoices.filter(F.year("invoice_date") % 2 == 1).select("customer_id")
+    odd = m.invoices.filter(F.year("invoice_date") % 2 == 1).select("customer_id").distinct()
     cat = m.products.select("product_id", "category_id", "family_id")
     year_lines = (
         m.sales.filter(in_year("invoice_date", year))
@@ -296,9 +296,7 @@ def diverse_even_year_customers(m: Tables, year: int = 2012, more_than: int = 3)
         name="top_family_id",
     )
     total = (
-        m.sales.join(diverse, "customer_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(units_of().alias("total_units"))
+        m.sales.groupBy("customer_id").agg(units_of().alias("total_units")).join(diverse, "customer_id")
     )
     out = diverse.join(total, "customer_id", "left").join(fam, "customer_id", "left").select(
         "customer_id",

@@ -103,10 +103,11 @@ def products_growing_yoy(m: Tables, year: int = 2012) -> DataFrame:
 def product_price_spread(m: Tables) -> DataFrame:
     """Highest and lowest sale price, and their percentage spread, for products in stock."""
     in_stock = m.stock_rows.filter(F.col("qty") > 0).select("product_id").distinct()
-    priced = m.sales.filter(F.col("unit_price").isNotNull()).join(in_stock, "product_id", "left_semi")
     return (
-        priced.groupBy("product_id")
+        m.sales.filter(F.col("unit_price").isNotNull())
+        .groupBy("product_id")
         .agg(F.max("unit_price").alias("max_price"), F.min("unit_price").alias("min_price"))
+        .join(in_stock, "product_id")
         .withColumn(
             "spread_pct",
             safe_ratio(F.col("max_price") - F.col("min_price"), "min_price") * 100.0,
@@ -259,18 +260,15 @@ def top_bundle_by_year(m: Tables) -> DataFrame:
     """Each year's best-selling bundle: components, invoices, top buyer and share of the year's revenue."""
     s = m.sales.withColumn("year", F.year("invoice_date"))
     year_rev = s.groupBy("year").agg(revenue_of().alias("year_revenue"))
-    bs = s.join(m.bundles, "product_id", "left_semi")
-    per = bs.groupBy("year", "product_id").agg(
+    per = s.groupBy("year", "product_id").agg(
         units_of().alias("units"),
         revenue_of().alias("revenue"),
         F.count_distinct(*INVOICE_KEY).alias("invoices"),
-    )
+    ).join(m.bundles, "product_id")
     best = winner(per, ["year"], "product_id", "units")
     chosen = best.join(per, ["year", "product_id"])
     buyers = winner(
-        bs.join(best, ["year", "product_id"], "left_semi")
-        .groupBy("year", "product_id", "customer_id")
-        .agg(F.sum("qty").alias("units")),
+        s.groupBy("year", "product_id", "customer_id").agg(F.sum("qty").alias("units")).join(best, ["year", "product_id"]),
         ["year", "product_id"],
         "customer_id",
         "units",
@@ -540,9 +538,7 @@ def popular_products(m: Tables, year: int = 2012, ratio: float = 0.15, popular_o
     )
     chosen = per.filter(F.col("revenue") > F.lit(ratio) * threshold)
     buyers = winner(
-        ys.join(chosen.select("product_id"), "product_id", "left_semi")
-        .groupBy("product_id", "customer_id")
-        .agg(F.sum("qty").alias("units")),
+        ys.groupBy("product_id", "customer_id").agg(F.sum("qty").alias("units")).join(chosen.select("product_id"), "product_id"),
         ["product_id"],
         "customer_id",
         "units",
@@ -581,9 +577,7 @@ def bundles_by_shape(m: Tables, year: int = 2012, components: int = 3, categorie
     comp_stats = comp_lines.groupBy("product_id").agg(
         units_of().alias("component_units"), F.count_distinct(*INVOICE_KEY).alias("component_invoices")
     )
-    rev = (
-        m.sales.join(shaped, "product_id", "left_semi").groupBy("product_id").agg(revenue_of().alias("revenue"))
-    )
+    rev = m.sales.groupBy("product_id").agg(revenue_of().alias("revenue")).join(shaped, "product_id")
     return (
         shaped.join(comp_stats, "product_id", "left")
         .join(rev, "product_id", "left")

@@ -8,11 +8,11 @@ employees table, so the joins here are between reduced frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import AMOUNT, BILLED, UNITS, in_year, mean_of, month_index, ratio, units_of
-from shopfloor.operators.ranking import top_n, winner, winner_expr
+from shopfloor.operators.ranking import numbered, top_n, winner, winner_expr
 from shopfloor.sources import INVOICE_KEY, Tables, revenue_of, table_operator
 
 
@@ -275,11 +275,8 @@ def declining_sellers(m: Tables) -> DataFrame:
             "recent",
         )
     )
-    w = Window.orderBy(F.col("recent").desc(), F.col("employee_id"))
-    # The output has at most one row per employee; numbering it in one
-    # partition is bounded by the staff size, not by the sales.
-    return out.select(
-        F.row_number().over(w).cast("int").alias("row_number"),
+    return numbered(out, [F.col("recent").desc(), F.col("employee_id")], kind="int").select(
+        "row_number",
         "employee_id",
         "first_name",
         "last_name",
@@ -393,9 +390,9 @@ def top_commission_seller_bundles(m: Tables, sellers: int = 2, min_invoices: int
     ).select(F.col("employee_id").alias("seller_id"))
     return (
         m.sales.join(chosen, "seller_id", "left_semi")
-        .join(m.bundles, "product_id", "left_semi")
         .groupBy("product_id")
         .agg(units_of().alias("units"), F.count_distinct(*INVOICE_KEY).alias("invoices"))
+        .join(m.bundles, "product_id")
         .filter(F.col("invoices") >= min_invoices)
         .orderBy(F.col("units").desc(), "product_id")
     )
