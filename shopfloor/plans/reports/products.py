@@ -44,7 +44,7 @@ def category_leaders(m: Tables, days: int = 30) -> DataFrame:
             F.max(F.when(F.col("rank") == 2, F.col("product_id"))).alias("second_product_id"),
         )
     )
-    last_day = m.invoices.select(F.max("invoice_date")).scalar()
+    last_day = m.last_date()
     recent = (
         m.sales.filter(F.col("invoice_date") > F.date_sub(last_day, days))
         .groupBy("customer_id", "product_id")
@@ -408,24 +408,20 @@ def family_pairs(m: Tables, more_than: int = 10) -> DataFrame:
         .groupBy(*INVOICE_KEY, "family_id")
         .agg(revenue_of().alias("revenue"))
     )
-    pairs = frequent_pairs(inv_fam, INVOICE_KEY, "family_id", more_than).select(
-        F.col("item_a").alias("family_a"), F.col("item_b").alias("family_b")
-    )
-    frequent = pairs.select(F.col("family_a").alias("family_id")).unionByName(
-        pairs.select(F.col("family_b").alias("family_id"))
-    ).distinct()
+    frequent = inv_fam.groupBy("family_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > more_than)
     kept = inv_fam.join(frequent, "family_id", "left_semi")
     a = kept.select(*INVOICE_KEY, F.col("family_id").alias("family_a"), F.col("revenue").alias("ra"))
     b = kept.select(*INVOICE_KEY, F.col("family_id").alias("family_b"), F.col("revenue").alias("rb"))
     return (
         a.join(b, INVOICE_KEY)
-        .join(pairs, ["family_a", "family_b"], "left_semi")
+        .filter(F.col("family_a") < F.col("family_b"))
         .groupBy("family_a", "family_b")
         .agg(
             F.count(F.lit(1)).alias("invoices"),
             F.sum("ra").cast(AMOUNT).alias("revenue_a"),
             F.sum("rb").cast(AMOUNT).alias("revenue_b"),
         )
+        .filter(F.col("invoices") > more_than)
         .orderBy((F.col("revenue_a") + F.col("revenue_b")).desc(), "family_a", "family_b")
     )
 

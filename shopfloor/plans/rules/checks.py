@@ -133,10 +133,9 @@ def rule_boss_tenure_and_span(
 def rule_bundle_price_floor(m: Tables, floor: float = 0.5) -> DataFrame:
     """Warn on bundle sales below the rolled-up component price and reject those
     below ``floor`` times it (lowest price per invoice and bundle)."""
-    rolled = shared_rolled_prices(m).filter(F.col("rolled_price").isNotNull())
+    rolled = shared_rolled_prices(m).filter(F.col("rolled_price").isNotNull()).join(m.bundles, "product_id")
     lowest = (
         m.sales.filter(F.col("unit_price").isNotNull())
-        .join(m.bundles, "product_id", "left_semi")
         .groupBy(*INVOICE_KEY, "product_id")
         .agg(F.min("unit_price").alias("_p"))
         .join(rolled, "product_id")
