@@ -2,28 +2,25 @@
 credit limit and the monthly per-product unit cap.
 
 A rejected invoice consumes nothing, so admission is a fold over a
-customer-month's invoices in arrival order, not a running sum.  Each
-micro-batch is handled in ``foreachBatch``:
-
-1. Invoices loaded more than ``late`` days after their month ended are
-   'late' and consume nothing.
-2. The other invoices, with their units per product (the lines the join
-   matched to them in this batch) and the customer's credit limit, are put together with the admitted state of their
-   customer-months as left by the previous batch.
-3. Rows are hash-partitioned by (customer, month) and sorted by state first,
-   then loaded_at and invoice key, and one ``mapInPandas`` pass walks each
-   partition in order with a small accumulator per customer-month.  There is
-   no per-group Python call, and a hot customer-month is streamed through in
-   order, never materialized.
-4. Decisions and the new admitted state (totals and units per product of the
-   touched customer-months, plus the untouched ones whose month is still
-   open) are written as folders keyed by the batch id.  A replayed batch
-   recomputes from the previous batch's state and finds its folders already
-   committed, so decisions are taken once.
-
-Invoices and lines both arrive as streams and meet in a stream-stream join,
-where lines wait in state for their invoice; an invoice is expected to
-arrive after all its lines (it is written after them).
+customer-month's invoices in order of arrival, not a running sum.  Invoices and
+lines are streams that meet in a stream-stream join.  Each micro-batch:
+
+1. adds its invoices, and the lines that have met their invoice, to the event
+   log under ``work_dir/events``, ordered by month;
+2. reads the events of the customer-months that it touches, of no other months,
+   and decides all their invoices anew.  An invoice or a line that comes late
+   therefore counts as if it had come in time, and the decisions don't depend
+   on how the input was split into batches;
+3. writes those decisions to ``work_dir/decisions``.  The latest batch that
+   decided an invoice holds.
+
+Months that are over are read no more unless something still arrives for them.
+Most customer-months stay within all bounds as a whole and are admitted by one
+aggregation.  The others are hash-partitioned, sorted and walked through in
+order, with a small accumulator for each; a hot one is never materialized.
+
+Batch folders are keyed by batch id: a replayed batch finds its events
+committed and takes the same decisions.
 """
 
 from __future__ import annotations
@@ -37,9 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.session import cut_lineage
 from shopfloor.sources import INVOICE_KEY
-from shopfloor.sources.snapshots import complete_versions, publish
+from shopfloor.sources.snapshots import publish
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming.common import (
     batch_folders,
@@ -61,148 +57,106 @@ OUT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-# Admitted state of a customer-month: one row with product_id null for the
-# admitted total, one row per product for its admitted units.
-STATE_SCHEMA = T.StructType(
+DECISIONS = T.StructType([*OUT_SCHEMA.fields, T.StructField("batch", T.LongType())])
+AMOUNT = T.DecimalType(18, 4)
+# An invoice is one event without product whose amount is its total, and one
+# for each of its lines whose amount is the line's quantity.
+EVENTS = T.StructType(
     [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("amount", T.StringType()),
-        T.StructField("deadline", T.TimestampType()),
-    ]
-)
-FOLD_OUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        *OUT_SCHEMA.fields,
+        *OUT_SCHEMA.fields[:5],
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("late", T.BooleanType()),
+        T.StructField("is_line", T.BooleanType()),
         T.StructField("product_id", T.StringType()),
-        T.StructField("amount", T.StringType()),
-        T.StructField("deadline", T.TimestampType()),
+        T.StructField("amount", AMOUNT),
     ]
 )
-FOLD_ORDER = ["customer_id", "month", "seed_rank", "loaded_at", *INVOICE_KEY, "product_id"]
+GROUP = ["customer_id", "month"]
+FOLD_ORDER = [*GROUP, "loaded_at", *INVOICE_KEY, "is_line"]
 
 
 def admit(cap: Decimal):
-    """The per-partition fold: rows arrive sorted by FOLD_ORDER."""
-    columns = FOLD_OUT.fieldNames()
+    """The per-partition fold: events with ``credit_limit`` arrive sorted by FOLD_ORDER."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = None
-        total, units, deadline = Decimal(0), {}, None
-        inv_key, inv = None, None
+        group, total, units = None, Decimal(0), {}
+        invoice, own = None, {}
         out: list[tuple] = []
 
         def close_invoice():
             nonlocal total
-            if inv is None:
+            if invoice is None:
                 return
-            customer, month, amount, limit, own = inv
-            if total + amount > limit:
+            if total + invoice.amount > invoice.credit_limit:
                 status, reason = "rejected", "credit"
-            elif any(units.get(p, Decimal(0)) + u > cap for p, u in own.items()):
+            elif any(units.get(p, 0) + u > cap for p, u in own.items()):
                 status, reason = "rejected", "units"
             else:
                 status, reason = "admitted", None
-                total += amount
+                total += invoice.amount
                 for p, u in own.items():
-                    units[p] = units.get(p, Decimal(0)) + u
-            out.append(("decision", *inv_key, customer, month, status, reason, None, None, None))
-
-        def close_group():
-            if group is None:
-                return
-            customer, month = group
-            out.append(("state", None, None, None, customer, month, None, None, None, str(total), deadline))
-            for p, u in units.items():
-                out.append(("state", None, None, None, customer, month, None, None, p, str(u), deadline))
+                    units[p] = units.get(p, 0) + u
+            out.append((*invoice[:5], status, reason))
 
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                g = (row.customer_id, row.month)
-                if g != group:
-                    close_invoice()
-                    inv_key, inv = None, None
-                    close_group()
-                    group, total, units, deadline = g, Decimal(0), {}, None
-                if row.deadline is not None and not pd.isna(row.deadline):
-                    deadline = row.deadline if deadline is None else max(deadline, row.deadline)
-                if row.seed_rank == 0:
-                    if row.product_id is None:
-                        total += Decimal(row.amount)
-                    else:
-                        units[row.product_id] = units.get(row.product_id, Decimal(0)) + Decimal(row.amount)
+            for row in pdf.itertuples(index=False, name="Event"):
+                if row.is_line:
+                    own[row.product_id] = own.get(row.product_id, 0) + row.amount
                     continue
-                key = (row.invoice_type, row.branch, row.invoice_number)
-                if key != inv_key:
-                    close_invoice()
-                    limit = Decimal(row.credit_limit) if isinstance(row.credit_limit, str) else Decimal(0)
-                    inv_key, inv = key, (row.customer_id, int(row.month), Decimal(row.total), limit, {})
-                if row.product_id is not None:
-                    own = inv[4]
-                    own[row.product_id] = own.get(row.product_id, Decimal(0)) + Decimal(row.amount)
+                close_invoice()
+                if (row.customer_id, row.month) != group:
+                    group, total, units = (row.customer_id, row.month), Decimal(0), {}
+                invoice, own = row, {}
             if len(out) > 10_000:
-                yield pd.DataFrame(out, columns=columns)
+                yield pd.DataFrame(out, columns=OUT_SCHEMA.fieldNames())
                 out = []
         close_invoice()
-        close_group()
-        yield pd.DataFrame(out, columns=columns)
+        yield pd.DataFrame(out, columns=OUT_SCHEMA.fieldNames())
 
     return run
 
 
-def decide_batch(
-    spark: SparkSession,
-    heads: DataFrame,
-    units: DataFrame,
-    limits: DataFrame,
-    prior_state: DataFrame,
-    cap: float,
-) -> tuple[DataFrame, DataFrame]:
-    """Decisions for the on-time invoices ``heads`` given the admitted state
-    ``prior_state``; returns (decisions, new state of the touched customer-months)."""
-    rows = (
-        heads.join(units, INVOICE_KEY, "left")
+def decide(events: DataFrame, limits: DataFrame, cap: float = 100) -> DataFrame:
+    """The decision on every invoice in ``events``, which holds whole customer-months.
+
+    ``limits`` has ``customer_id`` and ``credit_limit``; a missing limit is 0.
+    """
+    cap = Decimal(str(cap))
+    credit = F.coalesce("credit_limit", F.lit(0)).cast(AMOUNT).alias("credit_limit")
+    # Where no amount is negative and all together stay within the bounds, so
+    # does every invoice on the way there.
+    sums = (
+        events.filter(~F.col("late"))
+        .groupBy(*GROUP, "is_line", "product_id")
+        .agg(F.sum("amount").alias("_sum"), F.min("amount").alias("_min"))
         .join(limits, "customer_id", "left")
+        .select(*GROUP, "is_line", "_sum", "_min", credit)
+    )
+    bound = F.when(F.col("is_line"), F.lit(cap)).otherwise(F.col("credit_limit"))
+    contested = (
+        sums.filter((F.col("_sum") > bound) | (F.col("_min") < 0))
+        .groupBy(*GROUP)
+        .agg(F.first("credit_limit").alias("credit_limit"))
+    )
+    simple = (
+        events.filter(~F.col("is_line"))
+        .join(contested.select(*GROUP, F.lit(True).alias("_contested")), GROUP, "left")
+        .filter(F.col("late") | F.col("_contested").isNull())
         .select(
-            "customer_id",
-            "month",
-            F.lit(1).alias("seed_rank"),
-            "loaded_at",
-            *INVOICE_KEY,
-            F.col("total").cast("string").alias("total"),
-            "credit_limit",
-            "product_id",
-            "units",
-            "deadline",
+            *OUT_SCHEMA.fieldNames()[:5],
+            F.when(F.col("late"), "late").otherwise("admitted").alias("status"),
+            F.lit(None).cast("string").alias("reason"),
         )
-        .withColumnRenamed("units", "amount")
-    )
-    touched = heads.select("customer_id", "month").distinct()
-    seeds = prior_state.join(touched, ["customer_id", "month"], "left_semi").select(
-        "customer_id",
-        "month",
-        F.lit(0).alias("seed_rank"),
-        F.lit(None).cast("timestamp").alias("loaded_at"),
-        *[F.lit(None).cast("string").alias(c) for c in INVOICE_KEY],
-        F.lit(None).cast("string").alias("total"),
-        F.lit(None).cast("string").alias("credit_limit"),
-        "product_id",
-        "amount",
-        "deadline",
     )
     folded = (
-        rows.unionByName(seeds)
-        .repartition(fold_partitions(spark), "customer_id", "month")
+        events.filter(~F.col("late"))
+        .join(contested, GROUP)
+        .select(*EVENTS.fieldNames(), "credit_limit")
+        .repartition(fold_partitions(events.sparkSession), *GROUP)
         .sortWithinPartitions(*FOLD_ORDER)
-        .mapInPandas(admit(Decimal(str(cap))), FOLD_OUT)
+        .mapInPandas(admit(cap), OUT_SCHEMA)
     )
-    # Decisions and the new state come out of one pass; materialize it once.
-    folded = cut_lineage(folded)
-    decisions = folded.filter(F.col("kind") == "decision").select(*OUT_SCHEMA.fieldNames())
-    state = folded.filter(F.col("kind") == "state").select(*STATE_SCHEMA.fieldNames())
-    return decisions, state
+    return simple.unionByName(folded)
 
 
 def _utc_midnight(day):
@@ -223,77 +177,54 @@ def start_monthly_limits(
     trigger: dict | None = None,
 ):
     """Start admission over streaming ``invoices`` and ``lines``; ``customers`` is
-    static.  Returns the running query; decisions go to per-batch folders.
+    static.  Returns the running query; ``admission_decisions`` reads its results."""
+    limits = customers.select("customer_id", "credit_limit")
+    events_dir = os.path.join(work_dir, "events")
+    deadline = _utc_midnight(F.date_add(F.last_day("invoice_date"), late + 1))
+    heads = invoices.dropDuplicates(INVOICE_KEY).select(
+        *INVOICE_KEY,
+        "customer_id",
+        (F.year("invoice_date") * 100 + F.month("invoice_date")).cast("int").alias("month"),
+        "loaded_at",
+        F.coalesce(F.col("loaded_at") >= deadline, F.lit(False)).alias("late"),
+        "total",
+    )
 
-    Lines wait in the state of a stream-stream join until their invoice
-    arrives, so a batch never scans the whole lines table.  Each batch sees its
-    new invoices (heads) and the lines matched to them; lines matched to an
-    invoice decided in an earlier batch arrived after it and are ignored.
-    """
-    limits = customers.select("customer_id", F.col("credit_limit").cast("string").alias("credit_limit"))
-    decisions_dir = os.path.join(work_dir, "decisions")
-    state_dir = os.path.join(work_dir, "state")
-    heads = (
-        invoices.dropDuplicates(INVOICE_KEY)
-        .withColumn("month", (F.year("invoice_date") * 100 + F.month("invoice_date")).cast("int"))
-        .withColumn("deadline", _utc_midnight(F.date_add(F.last_day("invoice_date"), late + 1)))
-        .select(*INVOICE_KEY, "customer_id", "month", "loaded_at", "total", "deadline")
+    def amount(column: str):
+        return F.coalesce(F.col(column), F.lit(0)).cast(AMOUNT).alias("amount")
+
+    totals = heads.select(
+        *EVENTS.fieldNames()[:7], F.lit(False).alias("is_line"), F.lit(None).cast("string").alias("product_id"), amount("total")
     )
-    matched = heads.select(*INVOICE_KEY).join(lines.dropDuplicates(), INVOICE_KEY).select(
-        *INVOICE_KEY, F.lit(False).alias("is_head"), "product_id", "qty",
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("customer_id", "string"), ("month", "int"), ("loaded_at", "timestamp"), ("total", "decimal(12,2)"), ("deadline", "timestamp")]],
+    units = lines.dropDuplicates().join(heads, INVOICE_KEY).select(
+        *EVENTS.fieldNames()[:7], F.lit(True).alias("is_line"), "product_id", amount("qty")
     )
-    events = heads.select(
-        *INVOICE_KEY, F.lit(True).alias("is_head"), F.lit(None).cast("string").alias("product_id"),
-        F.lit(None).cast("decimal(12,2)").alias("qty"), "customer_id", "month", "loaded_at", "total", "deadline",
-    ).unionByName(matched)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        head_rows = batch.filter(F.col("is_head")).drop("is_head", "product_id", "qty")
-        units = (
-            batch.filter(~F.col("is_head"))
-            .groupBy(*INVOICE_KEY, "product_id")
-            .agg(F.sum("qty").cast("string").alias("units"))
-        )
-        late_rows = head_rows.filter(F.col("loaded_at") >= F.col("deadline")).select(
-            *INVOICE_KEY, "customer_id", "month", F.lit("late").alias("status"), F.lit(None).cast("string").alias("reason")
+        # Ordered by month, so that later batches skip the files of other months.
+        new = spark.read.schema(EVENTS).parquet(
+            publish(batch.repartitionByRange(*GROUP, *INVOICE_KEY), events_dir, version=batch_id)
         )
-        on_time = head_rows.filter(F.col("loaded_at") < F.col("deadline"))
-        prior = _state_before(spark, state_dir, batch_id)
-        decided, touched_state = decide_batch(spark, on_time, units, limits, prior, cap)
-        publish(decided.unionByName(late_rows), decisions_dir, version=batch_id)
-        # Keep untouched customer-months while their month can still get on-time invoices.
-        horizon = head_rows.select(F.max("loaded_at")).scalar()
-        kept = prior.join(touched_state.select("customer_id", "month").distinct(), ["customer_id", "month"], "left_anti")
-        kept = kept.filter(F.coalesce(F.col("deadline") > horizon, F.lit(True)))
-        publish(kept.unionByName(touched_state), state_dir, version=batch_id)
-        batch.unpersist()
+        touched = new.select(*GROUP).distinct()
+        months = [r.month for r in touched.select("month").distinct().collect()]  # calendar months
+        known = batch_folders(spark, events_dir, EVENTS).filter(F.col("month").isin(months))
+        decided = decide(known.join(touched, GROUP, "left_semi"), limits, cap)
+        publish(decided.withColumn("batch", F.lit(batch_id).cast("long")), os.path.join(work_dir, "decisions"), version=batch_id)
 
     writer = (
-        events.writeStream.outputMode("append")
+        totals.unionByName(units)
+        .writeStream.outputMode("append")
         .foreachBatch(per_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    """The admitted state written by the latest batch before ``batch_id``."""
-    earlier = [
-        p for p in complete_versions(spark, state_dir)
-        if int(os.path.basename(p)[len("version="):].split(".", 1)[0]) < batch_id
-    ]
-    if not earlier:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    latest = max(earlier, key=lambda p: os.path.basename(p))
-    return spark.read.schema(STATE_SCHEMA).parquet(latest)
-
-
 def admission_decisions(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Every decision taken so far, one row per invoice."""
-    return batch_folders(spark, os.path.join(work_dir, "decisions"), OUT_SCHEMA)
+    """The latest decision on every invoice read so far."""
+    taken = batch_folders(spark, os.path.join(work_dir, "decisions"), DECISIONS)
+    latest = F.max_by(F.struct(*OUT_SCHEMA.fieldNames()[3:]), "batch").alias("latest")
+    return taken.groupBy(*INVOICE_KEY).agg(latest).select(*INVOICE_KEY, "latest.*")
 
 
 def stream_monthly_limits(

@@ -28,21 +28,29 @@ def _inv(number, day, customer="C1", seller=1, total="0", tax="0", loaded=None):
 
 
 def test_admission_skips_rejected_invoices(spark):
-    # With a limit of 100, invoices of 60, 60 and 30 admit the first and the third.
-    heads = spark.createDataFrame(
-        [("A", "0001", f"0000000{i}", "C1", 201203, dt.datetime(2012, 3, 1, 10 + i, tzinfo=UTC), Decimal(t),
-          dt.datetime(2012, 4, 8, tzinfo=UTC)) for i, t in [(1, 60), (2, 60), (3, 30)]],
-        "invoice_type string, branch string, invoice_number string, customer_id string, month int, "
-        "loaded_at timestamp, total decimal(12,2), deadline timestamp",
+    def event(number, amount, customer="C1", product=None, late=False):
+        loaded = dt.datetime(2012, 3, 1, 10 + number, tzinfo=UTC)
+        return ("A", "0001", f"0000000{number}", customer, 201203, loaded, late, product is not None, product, Decimal(amount))
+
+    events = spark.createDataFrame(
+        [
+            # With a limit of 100, totals of 60, 60 and 30 admit the first and the third.
+            event(1, 60), event(2, 60), event(3, 30), event(4, 1, late=True),
+            # The rejected 70 units leave room for 60 after the first 40.
+            event(5, 1, "C2"), event(5, 40, "C2", "P"), event(6, 1, "C2"), event(6, 30, "C2", "P"), event(6, 40, "C2", "P"),
+            event(7, 1, "C2"), event(7, 60, "C2", "P"),
+            # A customer without limit has 0.
+            event(8, 0, "C3"), event(9, 1, "C3"),
+        ],
+        limits.EVENTS,
     )
-    units = spark.createDataFrame([], "invoice_type string, branch string, invoice_number string, product_id string, units string")
-    lim = spark.createDataFrame([("C1", "100.00")], "customer_id string, credit_limit string")
-    prior = spark.createDataFrame([], limits.STATE_SCHEMA)
-    decisions, state = limits.decide_batch(spark, heads, units, lim, prior, 100)
-    got = {r.invoice_number: (r.status, r.reason) for r in decisions.collect()}
-    assert got == {"00000001": ("admitted", None), "00000002": ("rejected", "credit"), "00000003": ("admitted", None)}
-    totals = {r.product_id: r.amount for r in state.collect()}
-    assert Decimal(totals[None]) == Decimal(90)
+    lim = spark.createDataFrame([("C1", Decimal(100)), ("C2", Decimal(100))], "customer_id string, credit_limit decimal(12,2)")
+    got = {int(r.invoice_number): (r.status, r.reason) for r in limits.decide(events, lim).collect()}
+    admitted = ("admitted", None)
+    assert got == {
+        1: admitted, 2: ("rejected", "credit"), 3: admitted, 4: ("late", None),
+        5: admitted, 6: ("rejected", "units"), 7: admitted, 8: admitted, 9: ("rejected", "credit"),
+    }
 
 
 def test_monthly_credit_rule_flags_running_total_over_limit(spark):

@@ -113,23 +113,24 @@ def test_gate_and_audit_same_for_any_batch_split(spark, data_root):
     assert _rows(audit.audit_rows(spark, work)) == whole_audit
 
 
-def test_monthly_limits_resume_from_checkpoint(spark, data_root):
+def test_monthly_limits_same_for_any_batch_split_and_restart(spark, data_root):
     path = _folder(data_root, "sf0.01")
-    whole = _rows(limits.stream_monthly_limits(spark, path, work_dir=tempfile.mkdtemp(prefix="limits-")))
-    # Admission follows arrival, so the pieces arrive in loaded_at order.
-    inv_dir = _split(path, "invoices", 3, ["loaded_at", "invoice_type", "branch", "invoice_number"])
-    lines_dir = _split(path, "invoice_lines", 2)
+    want = replays.monthly_limits(path)
+    # Invoices arrive in no order, and some lines batches after their invoice.
+    inv_dir = _split(path, "invoices", 2, ["invoice_number"])
+    lines_dir = _split(path, "invoice_lines", 3)
     work = tempfile.mkdtemp(prefix="limits-split-")
     customers = read_table(spark, path, "customers")
 
     def run(max_files):
-        invoices = table_stream(spark, inv_dir, "invoices", max_files_per_trigger=max_files)
-        lines = table_stream(spark, lines_dir, "invoice_lines")
+        invoices = table_stream(spark, inv_dir, "invoices")
+        lines = table_stream(spark, lines_dir, "invoice_lines", max_files_per_trigger=max_files)
         run_until_drained(limits.start_monthly_limits(spark, invoices, lines, customers, work))
 
     run(1)
     run(None)
-    assert _rows(limits.admission_decisions(spark, work)) == whole
+    got = {tuple(r)[:3]: (r.status, r.reason) for r in limits.admission_decisions(spark, work).collect()}
+    assert got == want
 
 
 def test_stock_ledger_same_for_any_batch_split_and_restart(spark, data_root):
