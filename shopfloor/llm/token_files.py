@@ -143,7 +143,11 @@ def write_tokens(
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    # The bounds come from the ids alone; a range exchange would read all texts for them first.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)] or [0.5], 10 * parts + 10_000)).first()[0]
+    below = F.filter(F.array(*map(F.lit, cuts or [0])), lambda cut: cut < F.col("id"))
+    rows = rows.repartitionById(parts, F.size(below)).sortWithinPartitions("id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, size = load_encoder(tokenizer), TaskContext.get().partitionId(), 0
