@@ -170,7 +170,8 @@ def read_tokens(files: DataFrame) -> DataFrame:
     """Per document in the files: ``doc_id``, ``start`` (tokens of all documents
     before it), ``n_tokens`` and ``ids_crc32`` over its ids as 32-bit integers."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
-    files = files.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start")).join(files, "part")
+    starts = files.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
+    files = files.join(F.broadcast(starts), "part")  # files stay in the partitions that wrote them, and are read side by side
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
