@@ -288,17 +288,22 @@ def rule_price_drift(m: Tables, monthly: float = 0.05, yearly: float = 0.5) -> D
     the product, or more than ``yearly`` above its mean twelve months back.
     A missing mean skips its test."""
     priced = m.sales.filter(F.col("unit_price").isNotNull()).withColumn("_month", month_index("invoice_date"))
-    means = priced.groupBy("product_id", "_month").agg(F.avg("unit_price").alias("_mean"))
-    m1 = means.select("product_id", (F.col("_month") + 1).alias("_month"), F.col("_mean").alias("_m1"))
-    m12 = means.select("product_id", (F.col("_month") + 12).alias("_month"), F.col("_mean").alias("_m12"))
+    sums = priced.groupBy("product_id", "_month").agg(F.sum("unit_price").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    # What each month is compared with: the sum and count of the month before
+    # and of twelve months back, so that the sales meet them in one join.
+    back = F.explode(F.array(F.lit(1), F.lit(12))).alias("_back")
+    past = sums.select("product_id", "_month", "_s", "_n", back).groupBy("product_id", (F.col("_month") + F.col("_back")).alias("_month"))
+    past = past.agg(
+        *[F.max(F.when(F.col("_back") == k, F.col(c))).alias(f"{c}{k}") for k in (1, 12) for c in ("_s", "_n")]
+    )
     up = F.lit(1 + monthly).cast("decimal(10,4)")
     up_year = F.lit(1 + yearly).cast("decimal(10,4)")
-    p = F.col("unit_price")
-    monthly_bad = F.coalesce((p < F.col("_m1")) | (p > F.col("_m1") * up), F.lit(False))
-    yearly_bad = F.coalesce(p > F.col("_m12") * up_year, F.lit(False))
+    # Price times count against the sum is exact; a mean would be rounded.
+    p1, p12 = F.col("unit_price") * F.col("_n1"), F.col("unit_price") * F.col("_n12")
+    monthly_bad = F.coalesce((p1 < F.col("_s1")) | (p1 > F.col("_s1") * up), F.lit(False))
+    yearly_bad = F.coalesce(p12 > F.col("_s12") * up_year, F.lit(False))
     bad = (
-        priced.join(m1, ["product_id", "_month"], "left")
-        .join(m12, ["product_id", "_month"], "left")
+        priced.join(past, ["product_id", "_month"])
         .filter(monthly_bad | yearly_bad)
         .groupBy(*INVOICE_KEY, "product_id")
         .agg(F.min("unit_price").alias("_p"))

@@ -98,15 +98,15 @@ FROM sales s JOIN bm b ON b.component_id = s.product_id GROUP BY s.ik HAVING cou
 
 RULE_PRICE_DRIFT_SQL = SALES_VIEWS + """
 , pr AS (SELECT *, year(invoice_date) * 12 + month(invoice_date) AS mi FROM sales WHERE unit_price IS NOT NULL),
-mm AS (SELECT product_id, mi, avg(unit_price) AS mean FROM pr GROUP BY 1, 2),
-chk AS (SELECT pr.*, m1.mean AS m1, m12.mean AS m12 FROM pr
+mm AS (SELECT product_id, mi, sum(unit_price) AS s, count(*) AS n FROM pr GROUP BY 1, 2),
+chk AS (SELECT pr.*, m1.s AS s1, m1.n AS n1, m12.s AS s12, m12.n AS n12 FROM pr
         LEFT JOIN mm m1 ON m1.product_id = pr.product_id AND m1.mi = pr.mi - 1
         LEFT JOIN mm m12 ON m12.product_id = pr.product_id AND m12.mi = pr.mi - 12)
 SELECT 'rule_price_drift' AS rule, ik || '|' || product_id AS entity_key, 'reject' AS severity,
        CAST(min(unit_price) AS VARCHAR) AS observed,
        '0 to 0.05 above last month''s mean, at most 0.5 above the mean 12 months back' AS allowed
 FROM chk
-WHERE coalesce(unit_price < m1 OR unit_price > m1 * 1.05, false) OR coalesce(unit_price > m12 * 1.5, false)
+WHERE coalesce(unit_price * n1 < s1 OR unit_price * n1 > s1 * 1.05, false) OR coalesce(unit_price * n12 > s12 * 1.5, false)
 GROUP BY ik, product_id
 """
 
