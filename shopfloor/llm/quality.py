@@ -2,12 +2,14 @@
 
 Every text gets a few statistics.  Within each language and source, the minimum
 covariance determinant finds the centre and spread of the most concentrated
-three quarters of the documents, whatever the rest looks like.  Documents at
-an improbable Mahalanobis distance from that centre are rejected.
+three quarters of the documents, whatever the rest looks like.  The fewer
+documents a source has, the more its estimates lean on those of its language.
+Documents at an improbable Mahalanobis distance from that centre are rejected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -38,9 +40,9 @@ FEATURES = {
 CORE = 0.75
 #: Chance of rejecting a document that follows its group's normal distribution.
 REJECTED = 1e-9
-#: Documents from which on a source has estimates of its own; smaller ones share
-#: those of their language, and small languages those of all documents.
-SOURCE_ROWS = 200
+#: A source's own estimates count by n / (n + this), n its documents, and those of its
+#: language for the rest; so do a language's beside those of all documents.
+FEW_ROWS = 50
 #: A text's distance counts by n / (n + this), n its words: shares in short texts scatter more.
 FEW_WORDS = 30
 ROUNDS = 6
@@ -179,6 +181,48 @@ def core_estimates(rows: DataFrame, floors: list[float], core: float = CORE, rou
     return materialized(before.drop("scale").join(estimates.select("part", "scale"), "part"))
 
 
+def shrunk(own: tuple, wider: tuple, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance between those of a group of ``n`` documents and of the ``wider`` one around it.
+
+    The covariance lies on the geometric path between both, so that a few odd
+    documents in a small group don't widen it much.
+    """
+    weight = n / (n + FEW_ROWS)
+    root = np.linalg.cholesky(wider[1])
+    half = np.linalg.solve(root, own[1])
+    values, vectors = np.linalg.eigh(np.linalg.solve(root, half.T))
+    turned = root @ vectors
+    return weight * own[0] + (1 - weight) * wider[0], (turned * values**weight) @ turned.T
+
+
+def place_estimates(places: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``place``, ``centre`` and ``inverse`` for each of ``places`` (``place``, ``language`` and their rows ``n``, ``n_language``).
+
+    ``estimates`` are the ``core_estimates`` of places, languages and ``all``.
+    """
+    rows = places.withColumn("all", F.lit("all"))
+    for part in ("place", "language", "all"):
+        found = estimates.select(F.col("part").alias(part), F.struct("centre", "inverse", "scale").alias(f"of_{part}"))
+        rows = rows.join(found, part)
+    columns = [F.col(f"of_{part}.{name}").alias(f"{name}_{part}") for part in ("place", "language", "all") for name in ("centre", "inverse", "scale")]
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.to_dict("records"):
+
+                def estimate(part: str, row=row) -> tuple[np.ndarray, np.ndarray]:
+                    centre = np.asarray(row[f"centre_{part}"])
+                    return centre, np.linalg.inv(np.reshape(row[f"inverse_{part}"], (len(centre), -1))) * row[f"scale_{part}"]
+
+                language = shrunk(estimate("language"), estimate("all"), row["n_language"])
+                centre, spread = shrunk(estimate("place"), language, row["n"])
+                out.append((row["place"], centre, np.linalg.inv(spread).ravel()))
+            yield pd.DataFrame(out, columns=["place", "centre", "inverse"])
+
+    return rows.select("place", "n", "n_language", *columns).mapInPandas(combine, "place string, centre array<double>, inverse array<double>")
+
+
 def verdicts(found: DataFrame) -> DataFrame:
     """``found``, a materialized table of ``document_statistics``, with ``base_failed``, ``distance`` and ``kept``.
 
@@ -190,17 +234,16 @@ def verdicts(found: DataFrame) -> DataFrame:
     found = found.withColumn("base_failed", failed)
     passed = found.where("not base_failed").withColumn("language", F.to_json(F.struct("lang")))
     passed = passed.withColumn("place", F.to_json(F.struct("lang", "source")))
-    for part in ("place", "language"):
-        sizes = passed.groupBy(part).agg((F.count(F.lit(1)) >= SOURCE_ROWS).alias(f"large_{part}"))
-        passed = passed.join(bounded(materialized(sizes)), part)
-    parts = F.array(F.when(F.col("large_place"), F.col("place")), F.when(F.col("large_language"), F.col("language")), F.lit("all"))
-    rows = passed.select(*found.columns, F.array_compact(parts).alias("parts"), F.array(*[F.expr(f) for f in FEATURES]).alias("x"))
-    rows = materialized(rows)
-    estimates = core_estimates(rows.select(F.explode("parts").alias("part"), "x"), list(FEATURES.values()))
+    rows = materialized(passed.select(*found.columns, "place", "language", F.array(*[F.expr(f) for f in FEATURES]).alias("x")))
+    parts = F.explode(F.array("place", "language", F.lit("all"))).alias("part")
+    estimates = core_estimates(rows.select(parts, "x"), list(FEATURES.values()))
+    places = materialized(rows.groupBy("place", "language").agg(F.count(F.lit(1)).alias("n")))
+    places = places.join(places.groupBy("language").agg(F.sum("n").alias("n_language")), "language")
+    estimates = materialized(place_estimates(places, estimates))
     weight = F.col("n_words") / (F.col("n_words") + FEW_WORDS)
-    distance = F.sqrt(weight * _square_distance(len(FEATURES)) / F.col("scale"))
+    distance = F.sqrt(weight * _square_distance(len(FEATURES)))
     limit = chi_square(1 - REJECTED, len(FEATURES)) ** 0.5
-    judged = rows.withColumn("part", F.col("parts")[0]).join(bounded(estimates), "part").withColumn("distance", distance).withColumn("kept", F.col("distance") <= limit)
+    judged = rows.join(bounded(estimates), "place").withColumn("distance", distance).withColumn("kept", F.col("distance") <= limit)
     rest = found.where("base_failed").withColumn("distance", F.lit(None).cast("double")).withColumn("kept", F.lit(False))
     return rest.unionByName(judged.select(rest.columns))
 

@@ -96,6 +96,16 @@ def test_odd_documents_are_rejected_and_usual_ones_kept(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_kind(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(draw.randrange(2, 9))) for _ in range(3000)]
+    text = lambda between: between.join(draw.choice(words) for _ in range(draw.randrange(50, 400)))
+    rows = [(i, text(" "), "en", "prose") for i in range(600)] + [(1000 + i, text(" | "), "en", "tables") for i in range(120)]
+    stray = [(2000 + i, text(" | "), "en", "prose") for i in range(5)] + [(2100 + i, text("!! ").upper(), "en", "tables") for i in range(5)]
+    docs = spark.createDataFrame([*rows, *stray], "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {r[0] for r in rows}
+
+
 def test_core_estimates_ignore_the_rest(spark):
     rng = np.random.default_rng(0)
     core = rng.multivariate_normal([3, -1], [[1, 0.6], [0.6, 1]], 4000)
