@@ -9,8 +9,10 @@ limit or covers a whole, shorter item.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,21 +188,58 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_c
     return found.drop("text")
 
 
+def without(text: bytes, spans: list[list[int]]) -> bytes:
+    """``text`` with ``CUT`` in place of the words in ``spans``, which may overlap."""
+    apart: list[list[int]] = []
+    for first, end in sorted(spans):
+        if apart and first <= apart[-1][1]:
+            apart[-1][1] = max(end, apart[-1][1])
+        else:
+            apart.append([first, end])
+    if not apart:
+        return text
+    places = [m.span() for m in _WORD.finditer(text)]
+    starts = [0, *[places[end - 1][1] for _, end in apart]]
+    ends = [*[places[first][0] for first, _ in apart], len(text)]
+    return CUT.join(text[a:b] for a, b in zip(starts, ends, strict=True))
+
+
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
-    """``docs`` with the same rows and columns, ``CUT`` in the texts where leaked passages were."""
-    for automaton in automata(benchmark, window):
+    """``docs`` with the same rows and columns, ``CUT`` in the texts where leaked passages were.
 
-        def clean(t: bytes, automaton=automaton) -> bytes:
-            spans = automaton.value.leaks(words_of(t))[0]
-            if not spans:
-                return t
-            places = [m.span() for m in _WORD.finditer(t)]
-            starts = [0, *[places[end - 1][1] for _, end in spans]]
-            ends = [*[places[first][0] for first, _ in spans], len(t)]
-            return CUT.join(t[a:b] for a, b in zip(starts, ends, strict=True))
-
-        docs = replace_texts(docs, text, clean)
-    return docs
+    All automata read the whole text; only the last one's pass cuts it, since a
+    cut would break passages that overlap it.
+    """
+    *earlier, last = automata(benchmark, window)
+    if not earlier:
+        return replace_texts(docs, text, lambda t: without(t, last.value.leaks(words_of(t))[0]))
+    spans = "spans"
+    while spans in map(str.lower, docs.columns):
+        spans += "_"
+    marked = docs.withColumn(spans, F.expr("cast(array() as array<array<int>>)"))
+
+    def found(batch: pa.RecordBatch, automaton) -> tuple[list, list]:
+        texts = batch.column(text).cast(pa.binary()).to_pylist()
+        before = batch.column(spans).to_pylist()
+        return texts, [b + automaton.value.leaks(words_of(t or b""))[0] for t, b in zip(texts, before, strict=True)]
+
+    for automaton in earlier:
+
+        def mark(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.schema.get_field_index(spans)
+                yield batch.set_column(at, spans, pa.array(found(batch, automaton)[1], batch.column(spans).type))
+
+        marked = marked.mapInArrow(mark, marked.schema)
+    columns = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = [None if t is None else without(t, s) for t, s in zip(*found(batch, last), strict=True)]
+            at = batch.schema.get_field_index(text)
+            yield batch.set_column(at, text, pa.array(left, pa.binary()).cast(batch.column(text).type)).select(columns)
+
+    return marked.mapInArrow(cut, docs.schema)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
