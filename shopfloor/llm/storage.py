@@ -45,6 +45,13 @@ def materialized(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as a compressed table to the shared folder; for large tables that are read several times."""
+    folder = new_folder(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
 def bounded(frame: DataFrame) -> DataFrame:
     """``frame``, a materialized table, marked for broadcast if it has few enough rows."""
     return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
