@@ -30,6 +30,9 @@ PIECE = 100_000
 #: end: matches of PATTERN hold white space only at their start, or nothing else.
 _SAFE = re.compile(r"(?<=[0-9A-Za-z.,])(?=[ \n])")
 
+#: White space as PATTERN knows it, in runs too long for the matcher's stack.
+_LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @cache
 def load_encoding(path: str) -> tiktoken.Encoding:
@@ -48,10 +51,25 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[start:]
 
 
+@cache
+def _unsplit(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same ranks for texts that are a single match of the split pattern."""
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    return tiktoken.Encoding(f"{encoding.name} unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """The ids of the whole text as unsigned 32-bit integers."""
-    ids = [np.array(encoding.encode_ordinary(piece), "<u4") for piece in pieces(text)]
-    return ids[0] if len(ids) == 1 else np.concatenate(ids)
+    ids, start = [], 0
+    for blanks in _LONG_BLANKS.finditer(text) if len(text) >= 10_000 else ():
+        # Such a run is one match, except for its last character, which may begin the next one.
+        end = blanks.end() - (blanks.end() < len(text))
+        ids += [encoding.encode_ordinary(piece) for piece in pieces(text[start : blanks.start()])]
+        ids.append(_unsplit(encoding).encode_ordinary(text[blanks.start() : end]))
+        start = end
+    ids += [encoding.encode_ordinary(piece) for piece in pieces(text[start:])]
+    arrays = [np.array(part, "<u4") for part in ids]
+    return arrays[0] if len(arrays) == 1 else np.concatenate(arrays)
 
 
 def decode(encoding: tiktoken.Encoding, ids: np.ndarray) -> bytes:

@@ -196,7 +196,7 @@ def check_copies(docs: DataFrame, found: str, fields: Sequence[str] = FIELDS, id
     subroots = materialized(subroots)
     count = F.lit(subroots.count())
     upper = _layers(subroots.select(F.lit(0).cast("long").alias("tree"), count.alias("size"), (F.col("tree") - 1).alias("place"), F.col("subroot").alias("digest")))
-    top = upper[-1].select(F.lit(0).cast("long").alias("tree"), F.expr("cast(array() as array<binary>)").alias("path"), "root")
+    top = upper[-1].select("tree", F.expr("cast(array() as array<binary>)").alias("path"), "root")
     first = top.first()
     root = first["root"] if first else b""
 

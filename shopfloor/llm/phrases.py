@@ -31,11 +31,13 @@ from shopfloor.llm.storage import materialized, stored
 LONGEST, LEAST = 5, 100
 #: In pieces of over MARK_FROM words, a chunk ends after each word whose checksum is 0 modulo MARK.
 MARK_FROM, MARK = 32, 16
-#: Bits of the table that marks frequent phrases of one length (16 MB); a phrase's bit is what this shift leaves of its hash.
+#: Bits of a phrase's hash.  Phrases that share one are counted together, so that none is missed.
+KEY = 40
+#: Bits of the table that marks frequent phrases of one length (16 MB), and the shift from a hash to its bit.
 BITS = 1 << 27
-SHIFT = 65 - BITS.bit_length()
+SHIFT = KEY + 1 - BITS.bit_length()
 #: Words that a task counts at once.
-TOGETHER = 1_000_000
+TOGETHER = 2_000_000
 
 #: Ends of pieces become line ends, tabs blanks, and A-Z lower case.
 _PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 9 + b" abcdefghijklmnopqrstuvwxyz")
@@ -98,7 +100,7 @@ class Words:
             if size > 1:
                 found = np.concatenate([found[:1], found[:-1]])
             found = (found ^ found >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + words
-            yield found, self.place >= size - 1
+            yield found >> np.uint64(64 - KEY), self.place >= size - 1
 
 
 def _in_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:

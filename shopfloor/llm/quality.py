@@ -164,17 +164,18 @@ def core_estimates(rows: DataFrame, floors: list[float], core: float = CORE, rou
         )
 
     for _ in range(rounds):
+        before, near = estimates, bounded(estimates)
         sums = (
-            rows.join(bounded(estimates), "part")
+            rows.join(near, "part")
             .withColumn("class", F.floor(16 * F.log2(_square_distance(size) + 1e-6)))
-            .groupBy("part", "class", "centre", "inverse")
+            .groupBy("part", "class")
             .agg(
                 F.count(F.lit(1)).alias("n"),
                 *[F.sum(off[i]).alias(f"s{i}") for i in range(size)],
                 *[F.sum(off[i] * off[j]).alias(f"p{i}_{j}") for i, j in pairs],
             )
+            .join(near.select("part", "centre", "inverse"), "part")
         )
-        before = estimates
         # The exchange by part comes after the sums are complete, else it would carry those of every task.
         estimates = materialized(sums.repartition("part").groupBy("part").applyInPandas(concentrate, start.schema))
     # The last round's scale belongs to the distances before it.
@@ -200,23 +201,23 @@ def place_estimates(places: DataFrame, estimates: DataFrame) -> DataFrame:
 
     ``estimates`` are the ``core_estimates`` of places, languages and ``all``.
     """
-    rows = places.withColumn("all", F.lit("all"))
-    for part in ("place", "language", "all"):
+    everything = estimates.where("part = 'all'").first()  # one row, or none if there are no places
+    rows = places
+    for part in ("place", "language"):
         found = estimates.select(F.col("part").alias(part), F.struct("centre", "inverse", "scale").alias(f"of_{part}"))
         rows = rows.join(found, part)
-    columns = [F.col(f"of_{part}.{name}").alias(f"{name}_{part}") for part in ("place", "language", "all") for name in ("centre", "inverse", "scale")]
+    columns = [F.col(f"of_{part}.{name}").alias(f"{name}_{part}") for part in ("place", "language") for name in ("centre", "inverse", "scale")]
+
+    def estimate(centre, inverse, scale: float) -> tuple[np.ndarray, np.ndarray]:
+        return np.asarray(centre), np.linalg.inv(np.reshape(inverse, (len(centre), -1))) * scale
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
-
-                def estimate(part: str, row=row) -> tuple[np.ndarray, np.ndarray]:
-                    centre = np.asarray(row[f"centre_{part}"])
-                    return centre, np.linalg.inv(np.reshape(row[f"inverse_{part}"], (len(centre), -1))) * row[f"scale_{part}"]
-
-                language = shrunk(estimate("language"), estimate("all"), row["n_language"])
-                centre, spread = shrunk(estimate("place"), language, row["n"])
+                language, place = (estimate(*(row[f"{name}_{part}"] for name in ("centre", "inverse", "scale"))) for part in ("language", "place"))
+                language = shrunk(language, estimate(everything["centre"], everything["inverse"], everything["scale"]), row["n_language"])
+                centre, spread = shrunk(place, language, row["n"])
                 out.append((row["place"], centre, np.linalg.inv(spread).ravel()))
             yield pd.DataFrame(out, columns=["place", "centre", "inverse"])
 
@@ -234,7 +235,8 @@ def verdicts(found: DataFrame) -> DataFrame:
     found = found.withColumn("base_failed", failed)
     passed = found.where("not base_failed").withColumn("language", F.to_json(F.struct("lang")))
     passed = passed.withColumn("place", F.to_json(F.struct("lang", "source")))
-    rows = materialized(passed.select(*found.columns, "place", "language", F.array(*[F.expr(f) for f in FEATURES]).alias("x")))
+    # Every round below reads these rows again: as few partitions as their size asks for, however many the texts had.
+    rows = materialized(passed.select(*found.columns, "place", "language", F.array(*[F.expr(f) for f in FEATURES]).alias("x")).hint("rebalance"))
     parts = F.explode(F.array("place", "language", F.lit("all"))).alias("part")
     estimates = core_estimates(rows.select(parts, "x"), list(FEATURES.values()))
     places = materialized(rows.groupBy("place", "language").agg(F.count(F.lit(1)).alias("n")))

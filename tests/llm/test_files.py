@@ -42,6 +42,19 @@ def test_long_texts_encode_as_a_whole(tokenizers):
         assert bpe.decode(encoding, np.array(ids)) == text.encode()
 
 
+def test_long_white_space(tokenizers):
+    multi = bpe.load_encoding(f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
+    for encoding in (bpe.load_encoding(f"{tokenizers}/{bpe.RANKS}"), multi):
+        for blanks in (" ", "\n", "\t \r\n", "\u3000 ", "\xa0"):
+            run = blanks * (30_000 // len(blanks))
+            for text in (run, f"a{run}", f"{run}b", f"a.{run}b c{run}'s{run}", f"{run}\x1c{run}\n!"):
+                assert bpe.encode(encoding, text).tolist() == encoding.encode_ordinary(text)
+            text = f"start {blanks * 2_000_000}end"
+            ids = bpe.encode(encoding, text)
+            assert bpe.decode(encoding, ids) == text.encode()
+            assert ids[-5:].tolist() == encoding.encode_ordinary(f"start {blanks * 2000}end")[-5:]
+
+
 def test_encoded_documents(spark, tokenizers):
     encoding = bpe.load_encoding(f"{tokenizers}/{bpe.RANKS}")
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, n_tokens int")
