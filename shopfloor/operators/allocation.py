@@ -54,6 +54,25 @@ def deplete(stock: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
+def match_ranges(takers: DataFrame, givers: DataFrame, by: str, taker_order: Sequence[Column], giver_order: Sequence[Column]) -> DataFrame:
+    """Serve ``takers`` from ``givers`` of the same ``by`` one after the other, each emptying one giver before the next.
+
+    Both have ``by``, an id column and ``amount`` above 0.  Laid end to end in
+    their order, the amounts of either side cover ranges of one running total,
+    and where a taker's range overlaps a giver's, the overlap is what passes
+    between them.  Returns ``by``, both ids and ``amount``.
+    """
+
+    def ranges(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+        ahead = Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        start = F.coalesce(F.sum("amount").over(ahead), F.lit(0))
+        return rows.withColumn(f"_{name}_start", start).withColumn(f"_{name}_end", start + F.col("amount")).drop("amount")
+
+    pairs = ranges(takers, taker_order, "taker").join(ranges(givers, giver_order, "giver"), by)
+    overlap = F.least("_taker_end", "_giver_end") - F.greatest("_taker_start", "_giver_start")
+    return pairs.withColumn("amount", overlap).filter(F.col("amount") > 0).drop("_taker_start", "_taker_end", "_giver_start", "_giver_end")
+
+
 def least_loaded(
     items: DataFrame,
     candidates: DataFrame,

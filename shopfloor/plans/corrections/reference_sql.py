@@ -120,3 +120,21 @@ SELECT i.invoice_type, i.branch, i.invoice_number, i.customer_id, i.seller_id,
 FROM inv i
 WHERE i.customer_id NOT IN (SELECT customer_id FROM c) OR (i.seller_id IS NOT NULL AND i.seller_id NOT IN (SELECT employee_id FROM e))
 """
+
+MONTHLY_DELIVERIES_SQL = """
+WITH inv AS (
+  SELECT DISTINCT rtrim(invoice_type) AS t, rtrim(branch) AS b, rtrim(invoice_number) AS n, invoice_date, total,
+         year(timezone('UTC', loaded_at)) * 100 + month(timezone('UTC', loaded_at)) AS delivery
+  FROM invoices
+),
+sold AS (
+  SELECT t, b, n, count(*) AS lines, sum(coalesce(qty * unit_price, 0)) AS revenue
+  FROM (SELECT DISTINCT rtrim(invoice_type) AS t, rtrim(branch) AS b, rtrim(invoice_number) AS n, rtrim(product_id), qty, unit_price FROM invoice_lines)
+  GROUP BY ALL
+)
+SELECT delivery::INT AS delivery, count(*) AS invoices, coalesce(sum(lines), 0)::BIGINT AS lines, coalesce(sum(revenue), 0) AS revenue,
+       count(*) FILTER (abs(total - coalesce(revenue, 0)) > 0.01 OR invoice_date < DATE '2012-01-01') AS invalid,
+       min(year(invoice_date) * 100 + month(invoice_date))::INT AS restated_from
+FROM inv LEFT JOIN sold USING (t, b, n)
+GROUP BY delivery
+"""

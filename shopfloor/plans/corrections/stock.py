@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions import UNITS
-from shopfloor.operators.allocation import deplete
-from shopfloor.sources import Tables, table_operator
+from shopfloor.operators.allocation import deplete, match_ranges
+from shopfloor.operators.replay import deplete_in_order
+from shopfloor.sources import INVOICE_KEY, Tables, table_operator
 
 
 def product_demand(m: Tables) -> DataFrame:
@@ -22,21 +23,54 @@ def product_demand(m: Tables) -> DataFrame:
 
 
 @table_operator
-def deplete_stock(m: Tables, sequential: bool = False) -> DataFrame:
+def deplete_stock(m: Tables) -> DataFrame:
     """Take every product's sold units out of its stock, fullest warehouse first;
     the last warehouse in that order takes whatever remains and may go negative.
 
     Returns one row per stock row of a product with demand: (product_id,
-    warehouse_id, qty after depletion).  Bundles are not split.  Line-by-line
-    replay (``sequential=True``) is what ``shopfloor.streaming.ledger`` does as
-    lines arrive; in batch the summed demand is taken at once.
+    warehouse_id, qty after depletion).  Bundles are not split.  The summed
+    demand is taken at once; ``deplete_stock_sequential`` goes line by line.
     """
-    if sequential:
-        raise ValueError("line-by-line depletion runs as a stream: see shopfloor.streaming.ledger")
     taken = deplete(m.stock_rows.select("product_id", "warehouse_id", "qty"), product_demand(m))
     return taken.select("product_id", "warehouse_id", F.col("qty").cast(UNITS).alias("qty"))
 
 
+@table_operator
+def deplete_stock_sequential(m: Tables) -> DataFrame:
+    """Take each sale line out of stock, one after the other in the order in which
+    invoices were loaded, always from the warehouse that is fullest at that moment.
+
+    What a line still needs when a warehouse is empty comes from the next one;
+    the last one in order also gives what remains and may go negative.  Lines
+    with a qty of 0 or less are ignored, and a null stock qty starts as 0.
+    Returns one row per stock row of a product with such a line: (product_id,
+    warehouse_id, qty after the last line).  ``unmet_demand`` reports the
+    products that have no stock row.
+    """
+    sold = m.lines.filter(F.col("qty") > 0).join(m.invoices_with("loaded_at"), INVOICE_KEY)
+    return deplete_in_order(sold, m.stock_rows)
+
+
+@table_operator
+def stock_transfer_plan(m: Tables) -> DataFrame:
+    """Quantities to move between warehouses so that rows below their reorder point
+    are refilled from what other warehouses hold above theirs.
+
+    Per product, the row that lacks most is served first, from the row that can
+    spare most; ties go to the lowest warehouse_id.  Rows without reorder point
+    take no part, and a null qty counts as 0.  Returns (product_id,
+    from_warehouse_id, to_warehouse_id, qty).
+    """
+    rows = m.stock_rows.filter(F.col("reorder_point").isNotNull())
+    spare = rows.select("product_id", "warehouse_id", (F.coalesce("qty", F.lit(0)) - F.col("reorder_point")).alias("amount"))
+    givers = spare.filter(F.col("amount") > 0).withColumnRenamed("warehouse_id", "from_warehouse_id")
+    takers = spare.filter(F.col("amount") < 0).select("product_id", F.col("warehouse_id").alias("to_warehouse_id"), (-F.col("amount")).alias("amount"))
+    moved = match_ranges(
+        takers, givers, "product_id", [F.desc("amount"), F.col("to_warehouse_id")], [F.desc("amount"), F.col("from_warehouse_id")]
+    )
+    return moved.select("product_id", "from_warehouse_id", "to_warehouse_id", F.col("amount").cast(UNITS).alias("qty"))
+
+
 @table_operator
 def unmet_demand(m: Tables) -> DataFrame:
     """Demand of products that have no stock row at all."""

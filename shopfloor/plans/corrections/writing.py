@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions import key_text
 from shopfloor.plans.corrections import staff, stock
-from shopfloor.sources import Tables
+from shopfloor.sources import Tables, table_operator
 from shopfloor.sources.snapshots import publish
 from shopfloor.sources.tables import SCHEMAS
 
@@ -88,3 +90,49 @@ def publish_correction(m: Tables, job: Callable[..., DataFrame], root: str, *arg
         name, report = REPORTS[job.__name__]
         frames[name] = report(m)
     return publish_tables(frames, root)
+
+
+#: Corrections that are published together: the job, and the column whose values it sets.
+TOGETHER = [
+    (staff.repair_single_root, "boss_id"),
+    (staff.annual_commission_update, "commission"),
+    (staff.reassign_managers_by_zone, "manager_id"),
+    (staff.reassign_customer_sellers, "seller_id"),
+]
+
+
+def changed_values(before: DataFrame, after: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Values of ``columns`` that differ between two versions of ``table``, for rows in both:
+    ``table_name``, ``entity_key``, ``column_name``, ``old_value`` and ``new_value`` as text."""
+    keys = KEYS[table]
+    new = after.select(*keys, *[F.col(c).alias(f"_{c}") for c in columns])
+    each = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("old_value"), F.col(f"_{c}").cast("string").alias("new_value")) for c in columns]
+    values = before.join(new, keys).select(F.lit(table).alias("table_name"), key_text(*keys).alias("entity_key"), F.explode(F.array(*each)).alias("v"))
+    return values.select("table_name", "entity_key", "v.*").filter(~F.equal_null("old_value", "new_value"))
+
+
+def corrected_together(m: Tables) -> dict[str, DataFrame]:
+    """The whole tables after all corrections of ``TOGETHER``, each made from the tables as given."""
+    after: dict[str, DataFrame] = {}
+    for job, column in TOGETHER:
+        table = CORRECTED[job.__name__]
+        base = m.with_table(table, after[table]) if table in after else m
+        after[table] = corrected_table(base, table, job(m).select(*KEYS[table], column))
+    return after
+
+
+@table_operator
+def corrected_values(m: Tables) -> DataFrame:
+    """Every value that changes when bosses, commissions, warehouse managers and customers' sellers are corrected in one run."""
+    after = corrected_together(m)
+    columns = {table: [c for job, c in TOGETHER if CORRECTED[job.__name__] == table] for table in after}
+    return reduce(DataFrame.unionByName, [changed_values(m.raw(table).distinct(), after[table], table, columns[table]) for table in after])
+
+
+def publish_corrected_tables(m: Tables, root: str) -> dict[str, str]:
+    """Publish the tables after all corrections, what changed, and how many employees had no boss.
+
+    Each is a new version under ``root/<name>`` that takes the place of the last one.
+    """
+    frames = {"changed_values": corrected_values(m), "bossless_before": staff.bossless_count(m)}
+    return publish_tables(corrected_together(m) | frames, root)

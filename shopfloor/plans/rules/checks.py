@@ -282,13 +282,15 @@ def rule_single_parent_components(m: Tables) -> DataFrame:
     return violations(bad, "rule_single_parent_components", INVOICE_KEY, F.col("_n"), F.lit(1))
 
 
-@table_operator
-def rule_price_drift(m: Tables, monthly: float = 0.05, yearly: float = 0.5) -> DataFrame:
-    """Reject sale prices outside 0 to ``monthly`` above last month's mean price of
-    the product, or more than ``yearly`` above its mean twelve months back.
-    A missing mean skips its test."""
-    priced = m.sales.filter(F.col("unit_price").isNotNull()).withColumn("_month", month_index("invoice_date"))
-    sums = priced.groupBy("product_id", "_month").agg(F.sum("unit_price").alias("_s"), F.count(F.lit(1)).alias("_n"))
+def price_sums(sales: DataFrame) -> DataFrame:
+    """Per product and month of ``sales``, the sum ``_s`` of its unit prices and their number ``_n``."""
+    priced = sales.filter(F.col("unit_price").isNotNull())
+    return priced.groupBy("product_id", month_index("invoice_date").alias("_month")).agg(F.sum("unit_price").alias("_s"), F.count(F.lit(1)).alias("_n"))
+
+
+def drifting_prices(sales: DataFrame, sums: DataFrame, monthly: float = 0.05, yearly: float = 0.5) -> DataFrame:
+    """The violations of ``rule_price_drift`` among ``sales``, judged by ``price_sums`` of all sales."""
+    priced = sales.filter(F.col("unit_price").isNotNull()).withColumn("_month", month_index("invoice_date"))
     # What each month is compared with: the sum and count of the month before
     # and of twelve months back, so that the sales meet them in one join.
     back = F.explode(F.array(F.lit(1), F.lit(12))).alias("_back")
@@ -312,6 +314,14 @@ def rule_price_drift(m: Tables, monthly: float = 0.05, yearly: float = 0.5) -> D
     return violations(bad, "rule_price_drift", [*INVOICE_KEY, "product_id"], F.col("_p"), allowed)
 
 
+@table_operator
+def rule_price_drift(m: Tables, monthly: float = 0.05, yearly: float = 0.5) -> DataFrame:
+    """Reject sale prices outside 0 to ``monthly`` above last month's mean price of
+    the product, or more than ``yearly`` above its mean twelve months back.
+    A missing mean skips its test."""
+    return drifting_prices(m.sales, price_sums(m.sales), monthly, yearly)
+
+
 @table_operator
 def rule_bundle_same_category(m: Tables) -> DataFrame:
     """Reject bill-of-materials edges joining products of different categories."""
@@ -324,18 +334,23 @@ def rule_bundle_same_category(m: Tables) -> DataFrame:
     return violations(bad, "rule_bundle_same_category", ["parent_id", "component_id"], F.col("_cc"), F.col("_pc"))
 
 
+def seller_counts(invoices: DataFrame) -> DataFrame:
+    """Per customer and seller, their invoices ``_n``."""
+    named = invoices.filter(F.col("seller_id").isNotNull())
+    return named.groupBy("customer_id", "seller_id").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def unusual_sellers(invoices: DataFrame, counts: DataFrame) -> DataFrame:
+    """The violations of ``rule_usual_seller`` among ``invoices``, judged by ``seller_counts`` of all invoices."""
+    usual = counts.groupBy("customer_id").agg(F.min_by("seller_id", F.struct(-F.col("_n"), F.col("seller_id"))).alias("_usual"))
+    bad = invoices.select(*INVOICE_KEY, "customer_id", "seller_id").join(usual, "customer_id").filter(F.col("seller_id") != F.col("_usual"))
+    return violations(bad, "rule_usual_seller", INVOICE_KEY, F.col("seller_id"), F.col("_usual"))
+
+
 @table_operator
 def rule_usual_seller(m: Tables) -> DataFrame:
     """Reject invoices whose seller is not the customer's most frequent seller."""
-    inv = m.invoices.filter(F.col("seller_id").isNotNull()).select(*INVOICE_KEY, "customer_id", "seller_id")
-    usual = (
-        inv.groupBy("customer_id", "seller_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("customer_id")
-        .agg(F.min_by("seller_id", F.struct(-F.col("_n"), F.col("seller_id"))).alias("_usual"))
-    )
-    bad = inv.join(usual, "customer_id").filter(F.col("seller_id") != F.col("_usual"))
-    return violations(bad, "rule_usual_seller", INVOICE_KEY, F.col("seller_id"), F.col("_usual"))
+    return unusual_sellers(m.invoices, seller_counts(m.invoices))
 
 
 @table_operator

@@ -177,3 +177,23 @@ FROM sales s JOIN prod p USING (product_id)
 WHERE p.category_id IN ('0001', '0002')
   AND s.customer_id IN (SELECT rtrim(customer_id) FROM customers WHERE credit_limit < 15000)
 """
+
+# New invoices get the verdict of the audit over everything.
+CHECK_NEW_INVOICES_SQL = f"""
+WITH found AS ({AUDIT_BUSINESS_RULES_SQL}),
+broken AS (
+  SELECT array_to_string(string_split(entity_key, '|')[1:3], '|') AS k,
+         list_sort(list(DISTINCT rule)) AS broken, bool_or(severity = 'reject') AS rejected
+  FROM found
+  WHERE rule NOT IN ('rule_acyclic_bom', 'rule_boss_salary', 'rule_boss_tenure_and_span', 'rule_stock_bounds', 'rule_bundle_same_category')
+  GROUP BY 1
+),
+arrived AS (
+  SELECT DISTINCT rtrim(invoice_type) AS invoice_type, rtrim(branch) AS branch, rtrim(invoice_number) AS invoice_number
+  FROM invoices WHERE loaded_at >= TIMESTAMPTZ '2012-12-01 00:00:00+00'
+)
+SELECT invoice_type, branch, invoice_number,
+       CASE WHEN rejected THEN 'rejected' WHEN broken IS NOT NULL THEN 'warned' ELSE 'accepted' END AS status,
+       coalesce(broken, []::VARCHAR[]) AS broken
+FROM arrived LEFT JOIN broken ON k = invoice_type || '|' || branch || '|' || invoice_number
+"""

@@ -82,3 +82,26 @@ SELECT CAST(row_number() OVER (ORDER BY paths.parent_id, child_id, grandchild_id
 FROM paths LEFT JOIN prod p ON p.product_id = paths.parent_id LEFT JOIN cc ON cc.parent_id = paths.parent_id
 LEFT JOIN gp ON gp.component_id = paths.grandchild_id LEFT JOIN pu ON pu.product_id = paths.parent_id
 """
+
+CUSTOMER_HISTORY_SQL = """
+WITH changes AS (
+  SELECT DISTINCT statement_id, op, changed_at, rtrim(customer_id) AS customer_id, before, after FROM customer_changes
+),
+applied AS (
+  SELECT * FROM changes
+  WHERE statement_id IN (SELECT statement_id FROM changes GROUP BY 1 HAVING count(DISTINCT customer_id) = 1)
+),
+ordered AS (
+  SELECT *, lead(changed_at) OVER w AS next, row_number() OVER w AS number
+  FROM applied WINDOW w AS (PARTITION BY customer_id ORDER BY changed_at, statement_id)
+),
+versions AS (
+  SELECT customer_id, NULL AS valid_from, changed_at AS valid_to, before AS state FROM ordered WHERE number = 1 AND before IS NOT NULL
+  UNION ALL
+  SELECT customer_id, changed_at, next, after FROM ordered WHERE op <> 'delete' AND (next IS NULL OR next > changed_at)
+)
+SELECT customer_id, valid_from, valid_to, state.customer_name, state.phone, state.address, state.credit_limit, state.seller_id FROM versions
+UNION ALL
+SELECT DISTINCT rtrim(customer_id), NULL, NULL, customer_name, phone, address, credit_limit, seller_id
+FROM customers WHERE rtrim(customer_id) NOT IN (SELECT customer_id FROM applied)
+"""

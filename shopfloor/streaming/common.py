@@ -71,10 +71,3 @@ def batch_folders(spark: SparkSession, root: str, schema: StructType) -> DataFra
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
-
-
-def fold_partitions(spark: SparkSession) -> int:
-    """Partitions for a Python fold: the session's shuffle partitions, fixed so
-    that adaptive execution does not merge a CPU-bound stage into a few tasks
-    just because its input is small in bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

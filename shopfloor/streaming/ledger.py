@@ -24,124 +24,30 @@ sequential fold per product.  Each micro-batch is handled in
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.operators.replay import MOVES, QTY, replay_lines
 from shopfloor.sources import INVOICE_KEY
 from shopfloor.sources.snapshots import complete_versions, publish, read_latest
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming.common import (
     batch_folders,
-    fold_partitions,
     new_work_dir,
     run_until_drained,
     table_path,
     table_stream,
 )
 
-QTY = T.DecimalType(22, 2)
-OUT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("warehouse_id", T.StringType()),
-        T.StructField("qty", QTY),
-    ]
-)
-CHANGE_SCHEMA = T.StructType([*OUT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-CENT = Decimal("0.01")
-
-
-def take_line(warehouses: dict[str, Decimal | None], qty: Decimal) -> set[str]:
-    """Take ``qty`` from ``warehouses`` (warehouse_id -> qty, None when unknown)
-    fullest first by their current quantity, null as 0 (ties to the lowest id);
-    the last one takes what remains and may go negative.  Null and negative
-    quantities count as nothing available;
-    a warehouse that gives something starts from 0 if it was null.  Updates
-    ``warehouses`` in place and returns the ids that changed."""
-    def available(w: str) -> Decimal:
-        q = warehouses[w]
-        return max(q, Decimal(0)) if q is not None else Decimal(0)
-
-    order = sorted(warehouses, key=lambda w: (-(warehouses[w] or Decimal(0)), w))
-    changed = set()
-    remaining = qty
-    for i, w in enumerate(order):
-        give = remaining if i == len(order) - 1 else min(available(w), max(remaining, Decimal(0)))
-        if give != 0:
-            warehouses[w] = (warehouses[w] or Decimal(0)) - give
-            changed.add(w)
-        remaining -= give
-    return changed
-
-
-FOLD_ORDER = ["product_id", "seed_rank", "loaded_at", *INVOICE_KEY, "qty_sort"]
-
-
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The per-partition fold: rows arrive sorted by FOLD_ORDER."""
-    columns = OUT_SCHEMA.fieldNames()
-    product, warehouses, changed, unmet = None, {}, set(), Decimal(0)
-    out: list[tuple] = []
-
-    def close() -> None:
-        if product is None:
-            return
-        out.extend(("stock", product, w, warehouses[w].quantize(CENT)) for w in sorted(changed))
-        if unmet != 0:
-            out.append(("unmet", product, None, unmet.quantize(CENT)))
-
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.product_id != product:
-                close()
-                product, warehouses, changed, unmet = row.product_id, {}, set(), Decimal(0)
-            if row.seed_rank == 0:
-                warehouses[row.warehouse_id] = Decimal(row.qty) if isinstance(row.qty, str) else None
-            elif warehouses:
-                changed |= take_line(warehouses, Decimal(row.qty))
-            else:
-                unmet += Decimal(row.qty)
-        if len(out) > 10_000:
-            yield pd.DataFrame(out, columns=columns)
-            out = []
-    close()
-    yield pd.DataFrame(out, columns=columns)
+CHANGE_SCHEMA = T.StructType([*MOVES.fields, T.StructField("batch_id", T.LongType())])
 
 
 def replay_batch(lines: DataFrame, loaded: DataFrame, stock_before: DataFrame) -> DataFrame:
     """Changed stock rows and unplaced demand after replaying ``lines`` (with
     their invoice's loaded_at from ``loaded``) against ``stock_before``."""
-    replay = lines.join(loaded, INVOICE_KEY).select(
-        "product_id",
-        F.lit(1).alias("seed_rank"),
-        "loaded_at",
-        *INVOICE_KEY,
-        F.lit(None).cast("string").alias("warehouse_id"),
-        F.col("qty").cast("string").alias("qty"),
-        F.col("qty").cast(QTY).alias("qty_sort"),
-    )
-    touched = replay.select("product_id").distinct()
-    seeds = stock_before.join(touched, "product_id", "left_semi").select(
-        "product_id",
-        F.lit(0).alias("seed_rank"),
-        F.lit(None).cast("timestamp").alias("loaded_at"),
-        *[F.lit(None).cast("string").alias(c) for c in INVOICE_KEY],
-        "warehouse_id",
-        F.col("qty").cast("string").alias("qty"),
-        F.lit(None).cast(QTY).alias("qty_sort"),
-    )
-    return (
-        replay.unionByName(seeds)
-        .repartition(fold_partitions(lines.sparkSession), "product_id")
-        .sortWithinPartitions(*FOLD_ORDER, "warehouse_id")
-        .mapInPandas(_replay, OUT_SCHEMA)
-    )
+    return replay_lines(lines.join(loaded, INVOICE_KEY), stock_before)
 
 
 def start_stock_ledger(

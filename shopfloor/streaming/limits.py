@@ -34,12 +34,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.operators.replay import fold_partitions
 from shopfloor.sources import INVOICE_KEY
 from shopfloor.sources.snapshots import publish
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming.common import (
     batch_folders,
-    fold_partitions,
     new_work_dir,
     run_until_drained,
     table_path,

@@ -22,3 +22,17 @@ FROM inv i LEFT JOIN li ON li.invoice_type = i.invoice_type AND li.branch = i.br
 STREAM_TOP_PRODUCTS_SQL = TOP_PRODUCTS_BY_YEAR_SQL
 
 STREAM_CUSTOMER_AUDIT_SQL = CUSTOMER_AUDIT_LOG_SQL
+
+STOCK_LEDGER_UNMET_DEMAND_SQL = """
+WITH inv AS (
+  SELECT DISTINCT rtrim(invoice_type) AS t, rtrim(branch) AS b, rtrim(invoice_number) AS n, loaded_at FROM invoices
+),
+lines AS (
+  SELECT DISTINCT rtrim(invoice_type) AS t, rtrim(branch) AS b, rtrim(invoice_number) AS n, rtrim(product_id) AS product_id, qty, unit_price
+  FROM invoice_lines WHERE qty > 0
+)
+SELECT product_id, sum(qty)::DECIMAL(22,2) AS units, count(*) AS lines, min(loaded_at) AS first_loaded_at
+FROM lines JOIN inv USING (t, b, n)
+WHERE product_id NOT IN (SELECT rtrim(product_id) FROM stock)
+GROUP BY product_id
+"""

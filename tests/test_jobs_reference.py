@@ -8,13 +8,13 @@ import tempfile
 
 import pytest
 
-from shopfloor.plans.corrections import lines, staff, stock
+from shopfloor.plans.corrections import deliveries, lines, staff, stock
 from shopfloor.plans.corrections import reference_sql as fix_ref
-from shopfloor.plans.rules import checks, logs
+from shopfloor.plans.rules import arrivals, checks, logs
 from shopfloor.plans.rules import reference_sql as rule_ref
-from shopfloor.plans.structures import catalogue, positions, reporting
+from shopfloor.plans.structures import catalogue, history, positions, reporting
 from shopfloor.plans.structures import reference_sql as struct_ref
-from shopfloor.streaming import audit, gate, top_products
+from shopfloor.streaming import audit, gate, top_products, unplaced
 from shopfloor.streaming import reference_sql as stream_ref
 from tests.reference import assert_same, duck
 
@@ -59,12 +59,16 @@ CASES = {
     "deplete_stock": (stock.deplete_stock, fix_ref.DEPLETE_STOCK_SQL),
     "unmet_demand": (stock.unmet_demand, fix_ref.UNMET_DEMAND_SQL),
     "orphan_invoice_lines": (lines.orphan_invoice_lines, fix_ref.ORPHAN_INVOICE_LINES_SQL),
+    "check_new_invoices": (arrivals.check_new_invoices, rule_ref.CHECK_NEW_INVOICES_SQL),
+    "monthly_deliveries": (deliveries.monthly_deliveries, fix_ref.MONTHLY_DELIVERIES_SQL),
+    "customer_history": (history.customer_history, struct_ref.CUSTOMER_HISTORY_SQL),
     "invoices_with_unknown_parties": (lines.invoices_with_unknown_parties, fix_ref.INVOICES_WITH_UNKNOWN_PARTIES_SQL),
 }
 
 STREAMS = {
     "stream_rule_gate": (gate.stream_rule_gate, stream_ref.STREAM_RULE_GATE_SQL),
     "stream_top_products": (top_products.stream_top_products, stream_ref.STREAM_TOP_PRODUCTS_SQL),
+    "stock_ledger_unmet_demand": (unplaced.stock_ledger_unmet_demand, stream_ref.STOCK_LEDGER_UNMET_DEMAND_SQL),
     "stream_customer_audit": (audit.stream_customer_audit, stream_ref.STREAM_CUSTOMER_AUDIT_SQL),
 }
 

@@ -17,7 +17,7 @@ from shopfloor.operators.allocation import deplete, least_loaded, least_loaded_o
 from shopfloor.operators.hierarchy import cyclic_products, grounded_bundles, leaf_paths, reachable_pairs, rolled_prices, totals_below
 from shopfloor.operators.ranking import numbered, numbered_within
 from shopfloor.operators.running import running_total
-from shopfloor.streaming.ledger import take_line
+from shopfloor.operators.replay import take_line
 
 D = T.DecimalType(12, 2)
 

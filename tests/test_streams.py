@@ -12,6 +12,7 @@ import pytest
 
 from shopfloor.sources.snapshots import read_latest
 from shopfloor.sources.tables import read_table
+from shopfloor.operators.replay import take_line
 from shopfloor.streaming import audit, gate, ledger, limits, top_products
 from shopfloor.streaming.common import run_until_drained, table_stream
 from tests import replays
@@ -163,7 +164,7 @@ def test_stock_ledger_same_for_any_batch_split_and_restart(spark, data_root):
 def test_used_up_stock_goes_to_the_lowest_warehouse():
     """Worked by hand: once nothing is left, the warehouse with the least takes every further line."""
     stock = {"01": Decimal(-50), "02": Decimal(3), "03": None}
-    assert ledger.take_line(stock, Decimal(5)) == {"01", "02"}
+    assert take_line(stock, Decimal(5)) == {"01", "02"}
     assert stock == {"01": Decimal(-52), "02": Decimal(0), "03": None}
-    assert ledger.take_line(stock, Decimal(4)) == {"01"}
+    assert take_line(stock, Decimal(4)) == {"01"}
     assert stock == {"01": Decimal(-56), "02": Decimal(0), "03": None}
