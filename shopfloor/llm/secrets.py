@@ -8,6 +8,7 @@ that rule.  Rules without such trigrams search every document.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,9 @@ BASE_KINDS = ("assign", "access", "hex")
 
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
+#: Matches that are gathered, or cut out, together.
+BLOCK = 200
+
 #: Texts that a part of a pattern may stand for, at most; beyond, its trigrams aren't used.
 _MOST_TEXTS = 64
 
@@ -127,6 +131,31 @@ def _all(conditions: list[Column]) -> Column:
     return out
 
 
+def scan(size: Column, start: Column, none: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step(end, at)`` gives for ``at`` from 0 to ``size`` - 1, at least 1, as the list ``found``, with the last ``end``.
+
+    A step returns a struct of the next ``end`` and ``item``, which is left out if
+    null.  ``none`` is the empty list.  Growing a list copies it, so it grows in
+    blocks, and the time stays in proportion to its length.
+    """
+
+    def grow(so_far: Column, at: Column) -> Column:
+        def add(found: Column) -> Column:
+            longer = F.when(found["item"].isNull(), so_far["found"]).otherwise(F.array_append(so_far["found"], found["item"]))
+            return F.struct(found["end"].alias("end"), longer.alias("found"))
+
+        return once(step(so_far["end"], at), add)
+
+    def block(so_far: Column, number: Column) -> Column:
+        places = F.sequence(number * BLOCK, F.least(number * BLOCK + BLOCK, size) - 1)
+        part = F.aggregate(places, F.struct(so_far["end"].alias("end"), none.alias("found")), grow)
+        return once(part, lambda p: F.struct(p["end"].alias("end"), F.array_append(so_far["blocks"], p["found"]).alias("blocks")))
+
+    first = F.struct(start.alias("end"), F.slice(F.array(none), 1, 0).alias("blocks"))
+    blocks = F.sequence(F.lit(0), F.floor((size - 1) / BLOCK).cast("int"))
+    return F.aggregate(blocks, first, block, lambda all_: F.struct(all_["end"].alias("end"), F.flatten(all_["blocks"]).alias("found")))
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """The rule's matches in ``text`` as structs ``start``, ``order``, ``end``, ``kind``, in code points."""
     pattern = F.lit(rule.pattern)
@@ -138,16 +167,14 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     )
 
     def spans(parts: Column) -> Column:
-        def step(so_far: Column, at: Column) -> Column:
-            start = so_far["end"] + F.char_length(F.get(parts["between"], at))
+        def step(end: Column, at: Column) -> Column:
+            start = end + F.char_length(F.get(parts["between"], at))
             end = start + F.char_length(F.get(parts["matches"], at))
             span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
             long_enough = F.char_length(F.get(parts["checked"], at)) >= rule.least
-            kept = F.when(long_enough, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-            return F.struct(end.alias("end"), kept.alias("spans"))
+            return F.struct(end.alias("end"), F.when(long_enough, span).alias("item"))
 
-        start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(parts["matches"]) - 1), start, step, lambda so_far: so_far["spans"])
+        return scan(F.size(parts["matches"]), F.lit(0), none, step)["found"]
 
     return F.when(text.rlike(rule.pattern), once(parts, spans)).otherwise(none)
 
@@ -192,16 +219,29 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text: str = "text", mark: st
         into += "_"
     body, spans = F.col(f"`{text}`"), F.col(into)
 
-    def step(so_far: Column, s: Column) -> Column:
-        kept = F.substr(body, so_far["end"] + 1, s["start"] - so_far["end"])
-        after = F.struct(s["end"].alias("end"), F.concat(so_far["out"], kept, F.lit(mark)).alias("out"))
-        longer = F.struct(F.greatest(so_far["end"], s["end"]).alias("end"), so_far["out"].alias("out"))
-        return F.when(s["start"] >= so_far["end"], after).otherwise(longer)
+    def step(end: Column, at: Column) -> Column:
+        s = F.get(spans, at)
+        kept = F.struct(end.alias("start"), s["start"].alias("end"))
+        return F.struct(F.greatest(end, s["end"]).alias("end"), F.when(s["start"] >= end, kept).alias("item"))
+
+    def cut(found: Column) -> Column:
+        """The text between the secrets, joined by marks.  Places are counted from the start of a
+        block's own text, as counting from the start of the whole text each time takes too long."""
+        kept = F.concat(found["found"], F.array(F.struct(found["end"].alias("start"), F.char_length(body).alias("end"))))
+
+        def block(number: Column) -> Column:
+            places = F.slice(kept, number * BLOCK + 1, F.lit(BLOCK))
+            first, last = places[0]["start"], F.element_at(places, -1)["end"]
+            own = F.struct(F.substr(body, first + 1, last - first).alias("text"), first.alias("first"), places.alias("places"))
+            return once(own, lambda b: F.transform(b["places"], lambda p: F.substr(b["text"], p["start"] - b["first"] + 1, p["end"] - p["start"])))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(kept) - 1) / BLOCK).cast("int"))
+        return F.array_join(F.flatten(F.transform(numbers, block)), mark)
 
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
-    cut = F.aggregate(spans, start, step, lambda so_far: F.concat(so_far["out"], F.substr(body, so_far["end"] + 1)))
+    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
     rows = with_secrets(docs, id_col=id_col, text=text, into=into)
-    return rows.withColumn(text, F.when(F.size(spans) > 0, cut).otherwise(body)).drop(into)
+    changed = once(scan(F.size(spans), F.lit(0), none, step), cut)
+    return rows.withColumn(text, F.when(F.size(spans) > 0, changed).otherwise(body)).drop(into)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
