@@ -136,3 +136,10 @@ def publish_corrected_tables(m: Tables, root: str) -> dict[str, str]:
     """
     frames = {"changed_values": corrected_values(m), "bossless_before": staff.bossless_count(m)}
     return publish_tables(corrected_together(m) | frames, root)
+
+
+def publish_deletion(m: Tables, requested: DataFrame, root: str) -> dict[str, str]:
+    """Delete the ``requested`` products that hold no stock: publish products, stock and bom without them,
+    and the outcome for each product asked for."""
+    outcomes = stock.delete_unstocked_products(m, requested)
+    return publish_tables(stock.snapshots_after_deletion(m, outcomes) | {"outcomes": outcomes}, root)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.__main__ import batch_jobs, main
-from shopfloor.plans.corrections.writing import CORRECTED, KEYS, publish_correction
+from shopfloor.plans.corrections.writing import CORRECTED, KEYS, publish_correction, publish_deletion
 from shopfloor.sources import Tables
 from shopfloor.sources.snapshots import publish, read_latest, read_log
 from shopfloor.sources.tables import SCHEMAS
@@ -48,6 +48,19 @@ def test_bossless_employees_are_reported(spark, data_root):
     assert spark.read.parquet(written["bossless_before"]).first()[0] == m.employees.filter("boss_id is null").count()
 
 
+def test_deleted_products_leave_all_their_tables(spark, data_root):
+    m = Tables(spark, os.path.join(data_root, "odd"))
+    written = publish_deletion(m, m.products.select("product_id"), tempfile.mkdtemp(prefix="deleted-"))
+    outcomes = {r["product_id"]: r["outcome"] for r in spark.read.parquet(written["outcomes"]).collect()}
+    held = {r["product_id"] for r in m.stock.filter("qty > 0").collect()}
+    assert {p for p, outcome in outcomes.items() if outcome == "refused"} == held & set(outcomes)
+    gone = {p for p, outcome in outcomes.items() if outcome == "deleted"}
+    for table, column in (("products", "product_id"), ("stock", "product_id"), ("bom", "parent_id")):
+        left = [r[column] for r in spark.read.parquet(written[table]).collect()]
+        assert len(left) == sum(r[column] not in gone for r in m.raw(table).collect())
+        assert not gone & set(left)
+
+
 def test_a_repeated_run_adds_nothing_to_a_log(spark):
     root = tempfile.mkdtemp(prefix="log-")
     for run, rows in [(1, 3), (2, 5), (2, 5)]:
