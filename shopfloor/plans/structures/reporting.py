@@ -1,7 +1,7 @@
 """Reporting-line roll-ups: subordinates and their payroll at any depth.
 
 Both come from ``shopfloor.operators.hierarchy.totals_below``, which adds up
-the reporting tree layer by layer.
+the reporting tree.
 """
 
 from __future__ import annotations
