@@ -393,7 +393,10 @@ BATCH_RULES = [
 @table_operator
 def audit_business_rules(m: Tables) -> DataFrame:
     """Audit the whole snapshot under every batch business rule at its default
-    parameters: the union of their violations, one row per rule and entity."""
+    parameters: the union of their violations, one row per rule and entity.
+
+    Invoices and their lines are read and joined once for all rules."""
+    m = m.with_stored_sales()
     return reduce(DataFrame.unionByName, [rule(m) for rule in BATCH_RULES])
 
 

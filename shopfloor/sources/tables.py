@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.session import cut_lineage
+
 MONEY = T.DecimalType(12, 2)
 QTY = T.DecimalType(12, 2)
 
@@ -192,6 +194,18 @@ class Tables:
         out._published_sales = True
         return out
 
+    def with_stored_sales(self) -> Tables:
+        """A copy of the bundle whose invoices and sales are computed once and kept, for
+        jobs that go through them many times."""
+        if self._published_sales:
+            return self
+        once = Tables(self.spark, self.root, self._frames)
+        once._frames["_invoices"] = cut_lineage(self.invoices)
+        once._frames.pop("_sales", None)
+        once._published_sales = True
+        once._frames["_sales"] = cut_lineage(once.sales)
+        return once
+
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A frame derived from this bundle's tables, built once per bundle.
 

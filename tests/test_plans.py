@@ -44,3 +44,9 @@ def test_year_filter_reaches_the_invoice_scan(spark, data_root):
     df = products.products_sold_in_year(spark, os.path.join(data_root, "sf0.001"), year=2012)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(invoice_date,2012-01-01)" in text
+
+
+def test_audit_reads_lines_once_for_all_rules(spark, data_root):
+    """The lines were read before; what is left to run starts from the joined sales."""
+    audit = checks.audit_business_rules(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in audit.inputFiles() if "invoice" in f]
