@@ -185,22 +185,16 @@ def _places(shingles: Column, distinct: Column, size: Column) -> Column:
     return once(windows, lambda found: F.filter(found, lambda w: w["n"] >= least(found)))
 
 
-def _stands_out(match: Column, matches: Column) -> Column:
-    """Whether ``match`` has a place where none of the other ``matches`` has more shingles."""
+def _beaten(place: Column, others: Column) -> Column:
+    """Whether another licence has more shingles at the same place."""
+    rank = lambda p: F.struct(p["n"].alias("n"), p["contained"].alias("contained"), p["license"].alias("license"))
 
-    def beaten(place: Column) -> Column:
-        def by(other: Column) -> Column:
-            def there(p: Column) -> Column:
-                shared = F.least(p["end"], place["end"]) - F.greatest(p["first"], place["first"])
-                same = 2 * shared >= F.least(p["end"] - p["first"], place["end"] - place["first"])
-                rank = lambda m, at: F.struct(at["n"].alias("n"), m["contained"].alias("contained"), m["license"].alias("license"))
-                return same & (rank(other, p) > rank(match, place))
+    def by(other: Column) -> Column:
+        shared = F.least(other["end"], place["end"]) - F.greatest(other["first"], place["first"])
+        same = 2 * shared >= F.least(other["end"] - other["first"], place["end"] - place["first"])
+        return same & (other["license"] != place["license"]) & (rank(other) > rank(place))
 
-            return (other["license"] != match["license"]) & F.exists(other["places"], there)
-
-        return F.exists(matches, by)
-
-    return F.exists(match["places"], lambda place: ~beaten(place))
+    return F.exists(others, by)
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -243,9 +237,16 @@ def license_matches(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id
     contained = F.size(F.array_intersect("distinct", "shingles")) / F.size("distinct")
     pairs = pairs.withColumn("contained", contained).where(F.col("contained") >= CONTAINED)
     pairs = pairs.withColumn("places", _places(F.col("shingles"), F.col("distinct"), F.col("size")))
-    matches = pairs.groupBy("row", "doc_id").agg(F.collect_list(F.struct("license", "contained", "places")).alias("matches"))
-    best = F.filter("matches", lambda match: _stands_out(match, F.col("matches")))
-    best = matches.select("row", "doc_id", F.explode(best).alias("m")).groupBy("row", "doc_id", "m.license")
+    # Places can meet only those that start in the same or a neighbouring block as long
+    # as the longest template, so a text with many notices is compared block by block.
+    length = wanted.agg(F.max("size")).first()[0]
+    places = pairs.select("row", "doc_id", "license", "contained", F.inline("places"))
+    places = places.withColumn("home", F.floor(F.col("first") / length))
+    places = places.withColumn("block", F.explode(F.array(*[F.col("home") + k for k in (-1, 0, 1)])))
+    place = F.struct("n", "contained", "license", "first", "end", "home")
+    blocks = places.groupBy("row", "doc_id", "block").agg(F.collect_list(place).alias("places"))
+    best = F.filter("places", lambda p: (p["home"] == F.col("block")) & ~_beaten(p, F.col("places")))
+    best = blocks.select("row", "doc_id", F.explode(best).alias("m")).groupBy("row", "doc_id", "m.license")
     return best.agg(F.max("m.contained").alias("contained")).drop("row")
 
 

@@ -25,9 +25,10 @@ from shopfloor.llm.storage import bounded, materialized, new_folder, open_file,
 #: The frame type that the .warc.zst format sets aside for the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 * 1024
-#: Records from which the dictionary is built: the first ones of the archive, up to
-#: so many bytes.  It affects only the compressed size.
+#: Records from which the dictionary is built: the first ones of the archive, until they
+#: are so many and have so many bytes.  It affects only the compressed size.
 SAMPLE_BYTES = 4 << 20
+SAMPLE_RECORDS = 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
 
@@ -49,19 +50,28 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, sha1: str,
 
 
 def compressed(records: Iterable[bytes]) -> Iterator[bytes]:
-    """The parts of an archive of ``records``; too few for a dictionary go without."""
+    """The parts of an archive of ``records``: the dictionary, then each record.
+
+    Small archives have a smaller dictionary, an eighth of what it is built from.
+    """
     records, sample, size = iter(records), [], 0
     for record in records:
         sample.append(record)
         size += len(record)
-        if size >= SAMPLE_BYTES:
+        if size >= SAMPLE_BYTES and len(sample) >= SAMPLE_RECORDS:
             break
-    dictionary = None
-    if size >= 8 * DICTIONARY_BYTES and len(sample) >= 16:
-        # Long records count with their start, which is what records share most.
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, [s[:DICTIONARY_BYTES] for s in sample], k=512, d=8)
-        packed = zstandard.compress(dictionary.as_bytes())
-        yield struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed
+    if not sample:
+        return
+    # Long records count with their start, which is what records share most.
+    starts = [s[:DICTIONARY_BYTES] for s in sample]
+    used = sum(map(len, starts))
+    if len(sample) < SAMPLE_RECORDS:  # training needs several samples, so a few records are cut into parts
+        part = max(16, used // 32)
+        starts = [s[at : at + part] for s in starts for at in range(0, len(s), part)]
+    target = max(256, min(DICTIONARY_BYTES, used // 8))
+    dictionary = zstandard.train_dictionary(target, starts, k=min(512, target // 8), d=8)
+    packed = zstandard.compress(dictionary.as_bytes())
+    yield struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed
     compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_checksum=True)
     for record in itertools.chain(sample, records):
         yield compressor.compress(record)

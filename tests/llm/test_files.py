@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import os
 import zlib
 
@@ -115,3 +116,13 @@ def test_archives(spark):
     large = warc.write_archives(frame, new_folder(spark, "warc"), least_bytes=10)
     assert {r["record_type"] for r in warc.read_archives(large).collect() if r["payload_bytes"] < 10} == {"response"}
     assert warc.read_archives(warc.write_archives(frame.limit(0), new_folder(spark, "warc"))).count() == 0
+
+
+def test_archives_of_any_size_have_a_dictionary():
+    for count, size in [(1, 0), (2, 50), (15, 10), (3, 200_000), (18, 300_000)]:
+        payloads = [(f"<p>{i}</p>" * size)[:size].encode() for i in range(count)]
+        records = [warc.warc_record(i, None, p, hashlib.sha1(p).hexdigest(), None, "1970-01-01T00:00:00Z") for i, p in enumerate(payloads)]
+        archive = b"".join(warc.compressed(records))
+        assert int.from_bytes(archive[:4], "little") == warc.DICTIONARY_FRAME
+        assert [block.partition(b"\r\n\r\n")[2] for _, block in warc.read_archive(io.BytesIO(archive))] == payloads
+    assert list(warc.compressed([])) == []
