@@ -182,7 +182,7 @@ def _places(shingles: Column, distinct: Column, size: Column) -> Column:
     held = lambda i: F.size(F.array_intersect(distinct, F.slice(shingles, i + 1, size)))
     windows = F.transform(hits, lambda i: F.struct(held(i).alias("n"), i.alias("first"), (i + size).alias("end")))
     least = lambda found: F.least(CONTAINED * F.size(distinct), F.array_max(found)["n"])
-    return once(windows, lambda found: F.filter(found, lambda w: w["n"] >= least(found)))
+    return once(windows, lambda found: once(least(found), lambda n: F.filter(found, lambda w: w["n"] >= n)))
 
 
 def _beaten(place: Column, others: Column) -> Column:
@@ -220,15 +220,26 @@ def license_matches(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id
 
     rows = with_shingles(docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text}`").alias("text")))
     rows = materialized(rows.where(F.arrays_overlap("shingles", key_array)).withColumn("row", F.monotonically_increasing_id()))
-    near = rows.select("row", "shingles", F.array_intersect("shingles", key_array).alias("own"))
-    places = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda i: F.array_contains("own", F.get(F.col("shingles"), i)))
-    near = near.select("row", "shingles", F.explode(places).alias("place")).withColumn("shingle", F.get("shingles", "place"))
+    # Texts in blocks as long as the longest template, each with its neighbours, so that a
+    # place carries what its windows need and not the whole text.
+    length = wanted.agg(F.max("size")).first()[0]
+
+    def block(b: Column) -> Column:
+        start = F.greatest(F.lit(0), (b - 1) * length)
+        return F.struct(start.alias("start"), (b * length - start).alias("own"), F.slice("shingles", start + 1, (b + 2) * length - start).alias("part"))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("shingles") - 1) / length).cast("int")), block)
+    near = rows.select("row", F.explode(blocks).alias("b")).select("row", "b.*").withColumn("keys", F.array_intersect("part", key_array))
+    places = F.sequence(F.col("own"), F.least(F.col("own") + length, F.size("part")) - 1)
+    places = F.filter(places, lambda i: F.array_contains("keys", F.get(F.col("part"), i)))
+    near = near.select("row", "part", "start", F.explode(places).alias("at"))
+    near = near.select("row", "part", "start", (F.col("start") + F.col("at")).alias("place"), F.get("part", "at").alias("shingle"))
     near = near.join(F.broadcast(sizes), "shingle")
     # All windows of that length over the place, at every STEPS-th part of the length.
     step = F.greatest(F.lit(1), F.floor(F.col("size") / STEPS).cast("int"))
     low = F.greatest(F.lit(0), F.ceil((F.col("place") - F.col("size") + 1) / step).cast("int"))
-    near = near.select("row", "shingles", "size", F.explode(F.sequence(low, F.floor(F.col("place") / step).cast("int"))).alias("k"), step.alias("step"))
-    windows = near.select("row", "size", F.slice("shingles", F.col("k") * F.col("step") + 1, F.col("size")).alias("window"))
+    near = near.select("row", "part", "start", "size", F.explode(F.sequence(low, F.floor(F.col("place") / step).cast("int"))).alias("k"), step.alias("step"))
+    windows = near.select("row", "size", F.slice("part", F.col("k") * F.col("step") - F.col("start") + 1, F.col("size")).alias("window"))
     windows = windows.distinct().select("row", "size", F.explode(signature(F.col("window"))).alias("b"))
     found = windows.select("row", "size", "b.band", "b.least.value").join(F.broadcast(bands), ["size", "band", "value"])
     found = bounded(materialized(found.select("row", "template").distinct()))
@@ -239,7 +250,6 @@ def license_matches(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id
     pairs = pairs.withColumn("places", _places(F.col("shingles"), F.col("distinct"), F.col("size")))
     # Places can meet only those that start in the same or a neighbouring block as long
     # as the longest template, so a text with many notices is compared block by block.
-    length = wanted.agg(F.max("size")).first()[0]
     places = pairs.select("row", "doc_id", "license", "contained", F.inline("places"))
     places = places.withColumn("home", F.floor(F.col("first") / length))
     places = places.withColumn("block", F.explode(F.array(*[F.col("home") + k for k in (-1, 0, 1)])))
