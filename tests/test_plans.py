@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from shopfloor.sources import Tables, tables
 from shopfloor.plans.corrections import catalogue as catalogue_fixes
 from shopfloor.plans.corrections import lines, staff, stock
 from shopfloor.plans.reports import customers, inventory, products
@@ -50,3 +51,12 @@ def test_audit_reads_lines_once_for_all_rules(spark, data_root):
     """The lines were read before; what is left to run starts from the joined sales."""
     audit = checks.audit_business_rules(spark, os.path.join(data_root, "sf0.001"))
     assert not [f for f in audit.inputFiles() if "invoice" in f]
+
+
+def test_sales_tasks_grow_with_the_stored_lines(spark, data_root, monkeypatch):
+    path = os.path.join(data_root, "sf0.001")
+    size = tables.stored_bytes(spark, os.path.join(path, "invoice_lines.parquet"))
+    monkeypatch.setattr(tables, "SALES_TASK_BYTES", size // 40)
+    few = Tables(spark, path).lines.rdd.getNumPartitions()
+    monkeypatch.setattr(tables, "SALES_TASK_BYTES", size // 80)
+    assert 40 <= few <= 41 and 80 <= Tables(spark, path).lines.rdd.getNumPartitions() <= 82
