@@ -206,3 +206,31 @@ def test_bundles_on_a_cycle_are_composed_when_they_use_something_up(spark):
         invoice_lines=[("A", "0001", "00000001", p, Decimal(1), Decimal(7)) for p in "BD"],
     )
     assert [(r["product_id"], r["qty"], r["unit_price"]) for r in lines.compose_bundle_lines(m).collect()] == [("A", Decimal(1), Decimal(7))]
+
+
+def test_composing_stores_only_invoices_with_a_complete_set(spark, monkeypatch):
+    keys = "invoice_type string, branch string, invoice_number string"
+    invoices = [("A", "0001", f"{i:08d}") for i in range(50)]
+    sold = [(*key, product, 1, 5) for key in invoices for product in ("a", "x")] + [(*invoices[0], "b", 1, 5)]
+    m = Tables(
+        spark,
+        None,
+        {
+            "invoices": spark.createDataFrame(invoices, keys),
+            "invoice_lines": spark.createDataFrame(sold, f"{keys}, product_id string, qty int, unit_price int").withColumns(
+                {c: F.col(c).cast("decimal(12,2)") for c in ("qty", "unit_price")}
+            ),
+            "bom": spark.createDataFrame([("s", "a", 1), ("s", "b", 1)], "parent_id string, component_id string, qty int"),
+            "products": spark.createDataFrame([("s", 8)], "product_id string, price int"),
+        },
+    )
+    stored = []
+
+    def keep(df):
+        out = df.persist()
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(lines, "cut_lineage", keep)
+    rows = {(r.invoice_number, r.product_id): r.qty for r in lines.compose_bundle_lines(m).collect()}
+    assert len(rows) == 100 and rows["00000000", "s"] == 1 and max(stored) <= 4  # with what was used up
