@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import StorageLevel
 
 from shopfloor.sources import Tables, tables
 from shopfloor.plans.corrections import catalogue as catalogue_fixes
@@ -60,3 +61,8 @@ def test_sales_tasks_grow_with_the_stored_lines(spark, data_root, monkeypatch):
     few = Tables(spark, path).lines.rdd.getNumPartitions()
     monkeypatch.setattr(tables, "SALES_TASK_BYTES", size // 80)
     assert 40 <= few <= 41 and 80 <= Tables(spark, path).lines.rdd.getNumPartitions() <= 82
+
+
+def test_audit_keeps_the_joined_sales_on_disk_without_checkpoints(spark, data_root):
+    sales = Tables(spark, os.path.join(data_root, "sf0.001")).with_stored_sales().sales
+    assert sales.storageLevel == StorageLevel.DISK_ONLY
