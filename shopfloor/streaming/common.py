@@ -13,12 +13,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shopfloor.session import checkpoint_dir
-from shopfloor.sources.snapshots import complete_versions
-from shopfloor.sources.tables import SCHEMAS, clean_codes
+from shopfloor.sources.snapshots import complete_versions, publish
+from shopfloor.sources.tables import INVOICE_KEY, SCHEMAS, clean_codes
 
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,9 +66,41 @@ def run_until_drained(query: StreamingQuery, timeout_s: float | None = None) ->
         raise query.exception()
 
 
-def batch_folders(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Union of every committed per-batch folder under ``root`` (empty if none)."""
+def batch_folders(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Union of every committed per-batch folder under ``root`` (empty if none), or of
+    those of the batches ``before`` one."""
     paths = complete_versions(spark, root)
+    if before is not None:
+        paths = [p for p in paths if int(os.path.basename(p)[len("version="):].split(".", 1)[0]) < before]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def arriving_sales(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Streaming ``lines`` and ``invoices`` as one stream, for ``new_sales``."""
+    return lines.withColumn("_line", F.lit(True)).unionByName(
+        invoices.withColumn("_line", F.lit(False)), allowMissingColumns=True
+    )
+
+
+def new_sales(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What a batch of ``arriving_sales`` adds: its new invoices, and the lines that
+    have now met their invoice, with the invoice's columns.
+
+    Repeats count once, and each line meets its invoice once, whichever comes
+    first.  New rows are kept as files under ``work_dir/seen``, so a batch costs a
+    few joins instead of a state store entry for every row ever seen.
+    """
+    known, new = {}, {}
+    for name, is_line in (("invoice_lines", True), ("invoices", False)):
+        root, schema = os.path.join(work_dir, "seen", name), SCHEMAS[name]
+        rows = batch.filter(F.col("_line") == is_line).select(*schema.names)
+        known[name] = batch_folders(spark, root, schema, before=batch_id)
+        if is_line:
+            fresh = rows.subtract(known[name])
+        else:
+            fresh = rows.dropDuplicates(INVOICE_KEY).join(known[name], INVOICE_KEY, "left_anti")
+        new[name] = spark.read.schema(schema).parquet(publish(fresh, root, version=batch_id))
+    met = new["invoice_lines"].join(known["invoices"].unionByName(new["invoices"]), INVOICE_KEY)
+    return new["invoices"], met.unionByName(known["invoice_lines"].join(new["invoices"], INVOICE_KEY))

@@ -3,7 +3,7 @@ credit limit and the monthly per-product unit cap.
 
 A rejected invoice consumes nothing, so admission is a fold over a
 customer-month's invoices in order of arrival, not a running sum.  Invoices and
-lines are streams that meet in a stream-stream join.  Each micro-batch:
+lines are streams that meet in ``new_sales``.  Each micro-batch:
 
 1. adds its invoices, and the lines that have met their invoice, to the event
    log under ``work_dir/events``, ordered by month;
@@ -39,7 +39,9 @@ from shopfloor.sources import INVOICE_KEY
 from shopfloor.sources.snapshots import publish
 from shopfloor.sources.tables import read_table
 from shopfloor.streaming.common import (
+    arriving_sales,
     batch_folders,
+    new_sales,
     new_work_dir,
     run_until_drained,
     table_path,
@@ -181,29 +183,25 @@ def start_monthly_limits(
     limits = customers.select("customer_id", "credit_limit")
     events_dir = os.path.join(work_dir, "events")
     deadline = _utc_midnight(F.date_add(F.last_day("invoice_date"), late + 1))
-    heads = invoices.dropDuplicates(INVOICE_KEY).select(
+    head = [
         *INVOICE_KEY,
         "customer_id",
         (F.year("invoice_date") * 100 + F.month("invoice_date")).cast("int").alias("month"),
         "loaded_at",
         F.coalesce(F.col("loaded_at") >= deadline, F.lit(False)).alias("late"),
-        "total",
-    )
+    ]
 
     def amount(column: str):
         return F.coalesce(F.col(column), F.lit(0)).cast(AMOUNT).alias("amount")
 
-    totals = heads.select(
-        *EVENTS.fieldNames()[:7], F.lit(False).alias("is_line"), F.lit(None).cast("string").alias("product_id"), amount("total")
-    )
-    units = lines.dropDuplicates().join(heads, INVOICE_KEY).select(
-        *EVENTS.fieldNames()[:7], F.lit(True).alias("is_line"), "product_id", amount("qty")
-    )
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived, sold = new_sales(spark, batch, batch_id, work_dir)
+        no_product = F.lit(None).cast("string").alias("product_id")
+        totals = arrived.select(*head, F.lit(False).alias("is_line"), no_product, amount("total"))
+        units = sold.select(*head, F.lit(True).alias("is_line"), "product_id", amount("qty"))
         # Ordered by month, so that later batches skip the files of other months.
         new = spark.read.schema(EVENTS).parquet(
-            publish(batch.repartitionByRange(*GROUP, *INVOICE_KEY), events_dir, version=batch_id)
+            publish(totals.unionByName(units).repartitionByRange(*GROUP, *INVOICE_KEY), events_dir, version=batch_id)
         )
         touched = new.select(*GROUP).distinct()
         months = [r.month for r in touched.select("month").distinct().collect()]  # calendar months
@@ -212,7 +210,7 @@ def start_monthly_limits(
         publish(decided.withColumn("batch", F.lit(batch_id).cast("long")), os.path.join(work_dir, "decisions"), version=batch_id)
 
     writer = (
-        totals.unionByName(units)
+        arriving_sales(lines, invoices)
         .writeStream.outputMode("append")
         .foreachBatch(per_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))

@@ -168,3 +168,17 @@ def test_used_up_stock_goes_to_the_lowest_warehouse():
     assert stock == {"01": Decimal(-52), "02": Decimal(0), "03": None}
     assert take_line(stock, Decimal(4)) == {"01"}
     assert stock == {"01": Decimal(-56), "02": Decimal(0), "03": None}
+
+
+@pytest.mark.parametrize("start", [top_products.start_top_products, limits.start_monthly_limits])
+def test_sales_streams_hold_no_state_for_every_row(spark, data_root, start):
+    path = _folder(data_root, "sf0.001")
+    frames = {
+        "invoices": table_stream(spark, os.path.join(path, "invoices.parquet"), "invoices"),
+        "lines": table_stream(spark, os.path.join(path, "invoice_lines.parquet"), "invoice_lines"),
+    }
+    if start is limits.start_monthly_limits:
+        frames["customers"] = read_table(spark, path, "customers")
+    query = start(spark, work_dir=tempfile.mkdtemp(prefix="stateless-"), **frames)
+    run_until_drained(query)
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
