@@ -1,8 +1,8 @@
 """Keep the per-year top products current while sale lines arrive.
 
-Lines and invoices are both streams.  Each is de-duplicated (repeats count
-once) and they meet in a stream-stream inner join on the invoice key, which
-emits every (line, invoice) match exactly once whichever side arrives first.
+Lines and invoices are both streams.  Repeats count once, and every line meets
+its invoice exactly once whichever of them arrives first
+(``shopfloor.streaming.common.new_sales``).
 Each micro-batch adds its units per (year, product) as a delta folder; the
 totals are the sum of all deltas (at most years x products rows), and the
 top-n table is re-ranked from them and published as a new version per batch.
@@ -17,9 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.operators.ranking import rank_within
-from shopfloor.sources import INVOICE_KEY
 from shopfloor.sources.snapshots import publish, read_latest
-from shopfloor.streaming.common import batch_folders, new_work_dir, run_until_drained, table_path, table_stream
+from shopfloor.streaming.common import (
+    arriving_sales,
+    batch_folders,
+    new_sales,
+    new_work_dir,
+    run_until_drained,
+    table_path,
+    table_stream,
+)
 
 UNITS = T.DecimalType(22, 2)
 DELTA_SCHEMA = T.StructType(
@@ -49,16 +56,13 @@ def start_top_products(
 ):
     """Start the stream over ``lines`` and ``invoices`` (streaming frames);
     returns the running query.  Outputs go under ``work_dir``."""
-    distinct_lines = lines.dropDuplicates()
-    distinct_invoices = invoices.dropDuplicates(INVOICE_KEY).select(*INVOICE_KEY, "invoice_date")
-    matched = distinct_lines.join(distinct_invoices, INVOICE_KEY).select(
-        F.year("invoice_date").cast("int").alias("year"), "product_id", "qty"
-    )
     deltas_dir = os.path.join(work_dir, "deltas")
     top_dir = os.path.join(work_dir, "top_products")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("year", "product_id").agg(F.sum("qty").cast(UNITS).alias("units"))
+        _, sold = new_sales(spark, batch, batch_id, work_dir)
+        year = F.year("invoice_date").cast("int").alias("year")
+        delta = sold.groupBy(year, "product_id").agg(F.sum("qty").cast(UNITS).alias("units"))
         publish(delta, deltas_dir, version=batch_id)
         totals = (
             batch_folders(spark, deltas_dir, DELTA_SCHEMA)
@@ -68,7 +72,8 @@ def start_top_products(
         publish(rank_totals(totals, n), top_dir, version=batch_id)
 
     writer = (
-        matched.writeStream.outputMode("append")
+        arriving_sales(lines, invoices)
+        .writeStream.outputMode("append")
         .foreachBatch(per_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .queryName(f"top_products_{os.path.basename(work_dir)}")
