@@ -66,3 +66,10 @@ def test_sales_tasks_grow_with_the_stored_lines(spark, data_root, monkeypatch):
 def test_audit_keeps_the_joined_sales_on_disk_without_checkpoints(spark, data_root):
     sales = Tables(spark, os.path.join(data_root, "sf0.001")).with_stored_sales().sales
     assert sales.storageLevel == StorageLevel.DISK_ONLY
+
+
+def test_rules_on_an_invoices_products_use_as_many_tasks_as_the_sales(spark, data_root, monkeypatch):
+    path = os.path.join(data_root, "sf0.001")
+    size = tables.stored_bytes(spark, os.path.join(path, "invoice_lines.parquet"))
+    monkeypatch.setattr(tables, "SALES_TASK_BYTES", size // 40)
+    assert "REPARTITION_BY_NUM" in _plan(checks.rule_single_family(spark, path))
