@@ -6,15 +6,16 @@ product's warehouses fullest first, so the order of lines matters.  That is a
 sequential fold per product.  Each micro-batch is handled in
 ``foreachBatch``:
 
-1. The batch's new distinct lines (de-duplicated against everything seen, in
-   stream state) get their invoice's loaded_at from the static invoices.
+1. The batch's new distinct lines (without those in the files of earlier
+   batches) are kept as files, and get their invoice's loaded_at from the
+   static invoices.
 2. The stock rows of the touched products, as left by the previous batch
    (the opening stock for the first one), are put in front of them.
 3. Rows are hash-partitioned by product and sorted by stock rows first, then
    loaded_at, invoice key and qty; one ``mapInPandas`` pass walks each
    partition in order, keeping only the current product's warehouse
-   quantities.  A hot product's lines stream through; they are never gathered
-   into one frame.
+   quantities.  Lines loaded after the month that uses up a product's stock
+   are taken as one sum.
 4. The changed stock rows and the unplaced demand are written as folders keyed
    by the batch id, and the full stock snapshot as of the batch is published.
    A replayed batch starts again from the previous batch's snapshot and finds
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from shopfloor.operators.replay import MOVES, QTY, replay_lines
 from shopfloor.sources import INVOICE_KEY
 from shopfloor.sources.snapshots import complete_versions, publish, read_latest
-from shopfloor.sources.tables import read_table
+from shopfloor.sources.tables import SCHEMAS, read_table
 from shopfloor.streaming.common import (
     batch_folders,
     new_work_dir,
@@ -63,12 +64,16 @@ def start_stock_ledger(
     keys = ["product_id", "warehouse_id"]
     loaded = invoices.dropDuplicates(INVOICE_KEY).select(*INVOICE_KEY, "loaded_at")
     opening = stock.dropDuplicates(keys).select(*keys, F.col("qty").cast(QTY).alias("qty"))
+    seen_dir = os.path.join(work_dir, "seen")
     changes_dir = os.path.join(work_dir, "changes")
     snapshot_dir = os.path.join(work_dir, "stock")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         before = _snapshot_before(spark, snapshot_dir, batch_id, opening)
-        moves = replay_batch(batch, loaded, before).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        schema = SCHEMAS["invoice_lines"]
+        fresh = batch.select(*schema.names).subtract(batch_folders(spark, seen_dir, schema, before=batch_id))
+        new = spark.read.schema(schema).parquet(publish(fresh, seen_dir, version=batch_id))
+        moves = replay_batch(new, loaded, before).withColumn("batch_id", F.lit(batch_id).cast("long"))
         path = publish(moves, changes_dir, version=batch_id)
         changed = spark.read.schema(CHANGE_SCHEMA).parquet(path).filter(F.col("kind") == "stock")
         snapshot = before.join(changed.select(*keys, F.col("qty").alias("_new")), keys, "left").select(
@@ -77,8 +82,7 @@ def start_stock_ledger(
         publish(snapshot, snapshot_dir, version=batch_id)
 
     writer = (
-        lines.dropDuplicates()
-        .writeStream.outputMode("append")
+        lines.writeStream.outputMode("append")
         .foreachBatch(per_batch)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
     )

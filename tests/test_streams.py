@@ -3,7 +3,9 @@ do not depend on how the input is split into batches or on restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 from decimal import Decimal
 import tempfile
 
@@ -12,7 +14,7 @@ import pytest
 
 from shopfloor.sources.snapshots import read_latest
 from shopfloor.sources.tables import read_table
-from shopfloor.operators.replay import take_line
+from shopfloor.operators.replay import product_totals, replay_lines, take_line
 from shopfloor.streaming import audit, gate, ledger, limits, top_products
 from shopfloor.streaming.common import run_until_drained, table_stream
 from tests import replays
@@ -170,7 +172,34 @@ def test_used_up_stock_goes_to_the_lowest_warehouse():
     assert stock == {"01": Decimal(-56), "02": Decimal(0), "03": None}
 
 
-@pytest.mark.parametrize("start", [top_products.start_top_products, limits.start_monthly_limits])
+def test_replay_with_returns_equals_every_line_in_turn(spark):
+    """Returned units, in any month, keep a product's lines apart for as long as they matter."""
+    rng = random.Random(7)
+    lines, stock, want, unmet = [], [], {}, {}
+    for p in range(300):
+        held = {f"0{w}": rng.choice([None, Decimal(-4), Decimal(0), Decimal(6), Decimal(15)]) for w in range(rng.randint(0, 3))}
+        stock += [(f"p{p}", w, q) for w, q in held.items()]
+        start, changed = dict(held), set()
+        for n in range(rng.randint(1, 14)):
+            qty = Decimal(rng.choice([-12, -3, 0, 2, 5, 9]))
+            lines.append(("A", "1", f"{n:04}", dt.datetime(2020, 1 + n // 2, 1 + n), f"p{p}", qty))
+            changed |= take_line(start, qty) if held else set()
+            unmet[f"p{p}"] = unmet.get(f"p{p}", 0) + (0 if held else qty)
+        want |= {(f"p{p}", w): start[w] for w in changed}
+    want |= {(p, None): q for p, q in unmet.items() if q}
+    sold = spark.createDataFrame(lines, "invoice_type string, branch string, invoice_number string, loaded_at timestamp, product_id string, qty decimal(12,2)")
+    before = spark.createDataFrame(stock, "product_id string, warehouse_id string, qty decimal(22,2)")
+    assert {(r.product_id, r.warehouse_id): r.qty for r in replay_lines(sold, before).collect()} == want
+
+
+def test_lines_after_used_up_stock_are_one_sum(spark):
+    lines = [("A", "1", f"{m:04}", dt.datetime(2020, m, 1), "p", Decimal(6)) for m in range(1, 13)]
+    sold = spark.createDataFrame(lines, "invoice_type string, branch string, invoice_number string, loaded_at timestamp, product_id string, qty decimal(12,2)")
+    totals = product_totals(sold, spark.createDataFrame([("p", "01", Decimal(10))], "product_id string, warehouse_id string, qty decimal(22,2)")).first()
+    assert (totals["_until"], totals["_rest"], totals["_later"]) == (dt.date(2020, 2, 1), 60, 10)
+
+
+@pytest.mark.parametrize("start", [ledger.start_stock_ledger, top_products.start_top_products, limits.start_monthly_limits])
 def test_sales_streams_hold_no_state_for_every_row(spark, data_root, start):
     path = _folder(data_root, "sf0.001")
     frames = {
@@ -179,6 +208,8 @@ def test_sales_streams_hold_no_state_for_every_row(spark, data_root, start):
     }
     if start is limits.start_monthly_limits:
         frames["customers"] = read_table(spark, path, "customers")
+    if start is ledger.start_stock_ledger:
+        frames |= {name: read_table(spark, path, name) for name in ("invoices", "stock")}
     query = start(spark, work_dir=tempfile.mkdtemp(prefix="stateless-"), **frames)
     run_until_drained(query)
     assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
