@@ -73,3 +73,7 @@ def test_rules_on_an_invoices_products_use_as_many_tasks_as_the_sales(spark, dat
     size = tables.stored_bytes(spark, os.path.join(path, "invoice_lines.parquet"))
     monkeypatch.setattr(tables, "SALES_TASK_BYTES", size // 40)
     assert "REPARTITION_BY_NUM" in _plan(checks.rule_single_family(spark, path))
+
+
+def test_sales_cube_multiplies_its_rows_once(spark, data_root):
+    assert _plan(products.sales_cube(spark, os.path.join(data_root, "sf0.001"))).count("Expand") == 1
