@@ -215,11 +215,10 @@ def monthly_product_yoy(m: Tables) -> DataFrame:
         .groupBy("period", "product_id")
         .agg(units_of().alias("units"), F.count_distinct(*INVOICE_KEY).alias("invoices"))
     )
-    prior = monthly.select(
-        (F.col("period") + 100).alias("period"), "product_id", F.col("units").alias("prior_units")
-    )
+    year_before = Window.partitionBy("product_id").orderBy("period").rangeBetween(-100, -100)
+    known = F.col("product_id").isNotNull() & F.col("period").isNotNull()
     return (
-        monthly.join(prior, ["period", "product_id"], "left")
+        monthly.withColumn("prior_units", F.when(known, F.sum("units").over(year_before)))
         .select(
             F.col("period").cast("int").alias("period"),
             "product_id",

@@ -77,3 +77,8 @@ def test_rules_on_an_invoices_products_use_as_many_tasks_as_the_sales(spark, dat
 
 def test_sales_cube_multiplies_its_rows_once(spark, data_root):
     assert _plan(products.sales_cube(spark, os.path.join(data_root, "sf0.001"))).count("Expand") == 1
+
+
+def test_monthly_sales_are_read_once_for_both_years(spark, data_root):
+    plan = _plan(products.monthly_product_yoy(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("FileScan parquet") == 2  # lines and invoices
