@@ -16,6 +16,7 @@ from shopfloor.functions import AMOUNT, UNITS, in_year, in_years, mean_of, perio
 from shopfloor.functions import ratio as safe_ratio
 from shopfloor.operators.baskets import frequent_pairs
 from shopfloor.operators.ranking import rank_within, top_n, winner, winner_expr
+from shopfloor.session import store_rows
 from shopfloor.sources import INVOICE_KEY, Tables, revenue_of, table_operator
 
 
@@ -488,13 +489,18 @@ def mixed_category_invoices(m: Tables, year: int = 2011) -> DataFrame:
 def product_year_stats(m: Tables) -> DataFrame:
     """Per year and product: units, invoices, distinct sellers and buyers,
     bundles using it and share of the year's revenue."""
-    s = m.sales.withColumn("year", F.year("invoice_date"))
-    per = s.groupBy("year", "product_id").agg(
-        units_of().alias("units"),
-        F.count_distinct(*INVOICE_KEY).alias("invoices"),
-        F.count_distinct("seller_id").alias("sellers"),
-        F.count_distinct("customer_id").alias("buyers"),
-        revenue_of().alias("revenue"),
+    # One row per invoice and product, so that invoices need no distinct count of their own.
+    sold = m.sales.groupBy(F.year("invoice_date").alias("year"), "product_id", *INVOICE_KEY, "seller_id", "customer_id").agg(
+        F.sum("qty").alias("qty"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount")
+    )
+    per = store_rows(
+        sold.groupBy("year", "product_id").agg(
+            units_of().alias("units"),
+            F.count(F.lit(1)).alias("invoices"),
+            F.count_distinct("seller_id").alias("sellers"),
+            F.count_distinct("customer_id").alias("buyers"),
+            revenue_of().alias("revenue"),
+        )
     )
     year_rev = per.groupBy("year").agg(F.sum("revenue").alias("year_revenue"))
     using = m.bom_rows.groupBy(F.col("component_id").alias("product_id")).agg(

@@ -82,3 +82,8 @@ def test_sales_cube_multiplies_its_rows_once(spark, data_root):
 def test_monthly_sales_are_read_once_for_both_years(spark, data_root):
     plan = _plan(products.monthly_product_yoy(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("FileScan parquet") == 2  # lines and invoices
+
+
+def test_product_years_are_summed_once_for_their_shares(spark, data_root):
+    stats = products.product_year_stats(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in stats.inputFiles() if "invoice" in f]
