@@ -87,3 +87,10 @@ def test_monthly_sales_are_read_once_for_both_years(spark, data_root):
 def test_product_years_are_summed_once_for_their_shares(spark, data_root):
     stats = products.product_year_stats(spark, os.path.join(data_root, "sf0.001"))
     assert not [f for f in stats.inputFiles() if "invoice" in f]
+
+
+def test_sales_tasks_grow_with_the_number_of_lines(spark, data_root, monkeypatch):
+    """However small the files are that hold them."""
+    path = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(tables, "SALES_TASK_LINES", spark.read.parquet(os.path.join(path, "invoice_lines.parquet")).count() // 40)
+    assert 40 <= Tables(spark, path).lines.rdd.getNumPartitions() <= 41
