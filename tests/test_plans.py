@@ -94,3 +94,14 @@ def test_sales_tasks_grow_with_the_number_of_lines(spark, data_root, monkeypatch
     path = os.path.join(data_root, "sf0.001")
     monkeypatch.setattr(tables, "SALES_TASK_LINES", spark.read.parquet(os.path.join(path, "invoice_lines.parquet")).count() // 40)
     assert 40 <= Tables(spark, path).lines.rdd.getNumPartitions() <= 41
+
+
+def _line_reads(df) -> int:
+    """How often the plan goes to the files of the invoice lines; stored rows do not count."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(i) for i in range(leaves.length())]
+    return sum(s.nodeName().startswith("LogicalRelation") and "unit_price" in s.toString() for s in sources)
+
+
+def test_exploding_bundles_reads_the_lines_once(spark, data_root):
+    assert _line_reads(lines.explode_bundle_lines(spark, os.path.join(data_root, "sf0.001"))) == 1
