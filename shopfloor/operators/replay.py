@@ -190,5 +190,5 @@ def deplete_in_order(lines: DataFrame, stock: DataFrame) -> DataFrame:
     ``lines`` carry their invoice's loaded_at and have a qty above 0.
     """
     stock = stock.select("product_id", "warehouse_id", F.coalesce("qty", F.lit(0)).cast(QTY).alias("qty"))
-    lines = lines.select(*INVOICE_KEY, "loaded_at", "product_id", "qty")
+    lines = store_rows(lines.select(*INVOICE_KEY, "loaded_at", "product_id", "qty"))  # summed first, then walked
     return _depleted(lines, stock, store_rows(product_totals(lines, stock))).drop("_changed")

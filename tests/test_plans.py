@@ -105,3 +105,8 @@ def _line_reads(df) -> int:
 
 def test_exploding_bundles_reads_the_lines_once(spark, data_root):
     assert _line_reads(lines.explode_bundle_lines(spark, os.path.join(data_root, "sf0.001"))) == 1
+
+
+def test_sequential_depletion_reads_the_lines_once(spark, data_root):
+    left = stock.deplete_stock_sequential(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in left.inputFiles() if "invoice" in f]
