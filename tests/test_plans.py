@@ -13,7 +13,7 @@ from shopfloor.plans.corrections import catalogue as catalogue_fixes
 from shopfloor.plans.corrections import lines, staff, stock
 from shopfloor.plans.reports import customers, inventory, products
 from shopfloor.plans.reports import staff as staff_reports
-from shopfloor.plans.rules import checks, logs
+from shopfloor.plans.rules import arrivals, checks, logs
 from shopfloor.plans.structures import catalogue, positions, reporting
 
 MODULES = [products, inventory, customers, staff_reports, catalogue, positions, reporting, checks, logs, lines, staff, stock, catalogue_fixes]
@@ -107,6 +107,10 @@ def test_exploding_bundles_reads_the_lines_once(spark, data_root):
     assert _line_reads(lines.explode_bundle_lines(spark, os.path.join(data_root, "sf0.001"))) == 1
 
 
+def test_new_invoices_are_read_once_for_all_rules(spark, data_root):
+    assert _line_reads(arrivals.check_new_invoices(spark, os.path.join(data_root, "sf0.001"))) == 0
+
+
 def test_sequential_depletion_reads_the_lines_once(spark, data_root):
     left = stock.deplete_stock_sequential(spark, os.path.join(data_root, "sf0.001"))
     assert not [f for f in left.inputFiles() if "invoice" in f]
