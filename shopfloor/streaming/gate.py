@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.plans.rules.logs import coupon_eligibility, invoice_validation_log
+from shopfloor.session import store_rows
 from shopfloor.sources import INVOICE_KEY, Tables
 from shopfloor.sources.snapshots import publish
 from shopfloor.sources.tables import SCHEMAS, read_table
@@ -148,7 +149,7 @@ def publish_gate_outputs(spark: SparkSession, work_dir: str, products: DataFrame
     tables), the quarantined invoices with their reason, the validation log of
     all invoices and the coupons of the accepted ones.
     """
-    status = gate_status(spark, work_dir)
+    status = store_rows(gate_status(spark, work_dir))  # every output but the validation log needs it
     accepted = status.filter(F.col("status") == "accepted").select(*INVOICE_KEY)
     read = {name: landed(spark, work_dir, name) for name in ("invoices", "invoice_lines")}
     m = Tables(

@@ -213,3 +213,13 @@ def test_sales_streams_hold_no_state_for_every_row(spark, data_root, start):
     query = start(spark, work_dir=tempfile.mkdtemp(prefix="stateless-"), **frames)
     run_until_drained(query)
     assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
+def test_gate_status_is_computed_once_for_all_outputs(spark, data_root, monkeypatch):
+    path, work = _folder(data_root, "sf0.001"), tempfile.mkdtemp(prefix="gate-once-")
+    gate.stream_rule_gate(spark, path, work_dir=work)
+    outputs = {}
+    monkeypatch.setattr(gate, "publish", lambda df, root: outputs.setdefault(os.path.basename(root), df))
+    gate.publish_gate_outputs(spark, work, read_table(spark, path, "products"), read_table(spark, path, "customers"), work)
+    assert not outputs["quarantined_invoices"].inputFiles()
+    assert not [f for f in outputs["coupons"].inputFiles() if "facts" in f]
