@@ -96,6 +96,16 @@ def test_sales_tasks_grow_with_the_number_of_lines(spark, data_root, monkeypatch
     assert 40 <= Tables(spark, path).lines.rdd.getNumPartitions() <= 41
 
 
+def test_sales_are_dealt_to_few_enough_tasks_to_be_written_directly(spark, data_root, monkeypatch):
+    """With over 200 partitions, a scan task would gather all its rows in memory first."""
+    path = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(path, "invoice_lines.parquet")).count()
+    monkeypatch.setattr(tables, "SALES_TASK_LINES", rows // 1000)
+    assert Tables(spark, path).lines.rdd.getNumPartitions() == 200
+    monkeypatch.setattr(tables, "SALES_TASK_LINES", 1)
+    assert Tables(spark, path).lines.rdd.getNumPartitions() == -(-rows // tables.SALES_TASK_GROWTH)
+
+
 def _line_reads(df) -> int:
     """How often the plan goes to the files of the invoice lines; stored rows do not count."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
