@@ -4,6 +4,7 @@ Python UDFs, and year filters pushed into the Parquet scan."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark import StorageLevel
@@ -106,6 +107,15 @@ def test_sales_are_dealt_to_few_enough_tasks_to_be_written_directly(spark, data_
     assert Tables(spark, path).lines.rdd.getNumPartitions() == -(-rows // tables.SALES_TASK_GROWTH)
 
 
+@pytest.mark.parametrize("job", [staff.monthly_commission_update])
+def test_jobs_on_sales_are_written_directly(spark, data_root, monkeypatch, job):
+    """Those that read sales go through the partitions of the sales view, 200 at most for these rows."""
+    path = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(path, "invoice_lines.parquet")).count()
+    monkeypatch.setattr(tables, "SALES_TASK_LINES", rows // 1000)
+    assert set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", _plan(job(spark, path)))) == {"200"}
+
+
 def _line_reads(df) -> int:
     """How often the plan goes to the files of the invoice lines; stored rows do not count."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
