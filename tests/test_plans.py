@@ -107,7 +107,7 @@ def test_sales_are_dealt_to_few_enough_tasks_to_be_written_directly(spark, data_
     assert Tables(spark, path).lines.rdd.getNumPartitions() == -(-rows // tables.SALES_TASK_GROWTH)
 
 
-@pytest.mark.parametrize("job", [staff.monthly_commission_update, products.large_family_product_sales, checks.rule_max_bundles, checks.rule_no_components, products.category_quarter_stats, checks.rule_bundle_price_floor, products.top_bundle_by_year, products.product_pairs, products.family_pairs])
+@pytest.mark.parametrize("job", [staff.monthly_commission_update, products.large_family_product_sales, checks.rule_max_bundles, checks.rule_no_components, products.category_quarter_stats, checks.rule_bundle_price_floor, products.top_bundle_by_year, products.product_pairs, products.family_pairs, products.popular_products])
 def test_jobs_on_sales_are_written_directly(spark, data_root, monkeypatch, job):
     """Those that read sales go through the partitions of the sales view, 200 at most for these rows."""
     path = os.path.join(data_root, "sf0.001")
